@@ -73,7 +73,8 @@ def _age_seconds() -> Column:
     return F.when(created.isNull(), F.lit(None).cast("double")).otherwise(arrived - created)
 
 
-def _decoded(parsed: DataFrame) -> DataFrame:
+def decoded_columns(parsed: DataFrame) -> DataFrame:
+    """Flat decoded columns of routed rows whose image has been parsed into ``_image``."""
     return parsed.select(
         "event_id",
         "athlete_id",
@@ -99,7 +100,7 @@ def cdc_decode(changes: DataFrame, entities: list[str] | None = None) -> DataFra
     if entities is not None:
         routed = routed.filter(F.col("entity").isin(entities))
     parsed = _with_chosen_image(routed)
-    return _decoded(parsed.filter(image_is_wellformed(F.col("_image"))))
+    return decoded_columns(parsed.filter(image_is_wellformed(F.col("_image"))))
 
 
 def classify(changes: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def cdc_dead_letter(changes: DataFrame) -> DataFrame:
 
 def landable(changes: DataFrame) -> DataFrame:
     """Decoded records that pass quarantine: what the bronze layer receives."""
-    return _decoded(classify(changes).filter(F.col("reason").isNull()))
+    return decoded_columns(classify(changes).filter(F.col("reason").isNull()))
 
 
 def sequence_order() -> list[Column]:

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake.operators import analytics, cdc, quality, training, views
+from liftlake.plans import refresh
 from liftlake.plans.lake import MODELS, Lake
+from liftlake.plans.workspace import new_run_folder
+from liftlake.sources import bronze
 
 
 def data_today(lake: Lake) -> dt.date:
@@ -311,3 +314,54 @@ def plan_detail(spark: SparkSession, root: str, active_only: bool = False) -> Da
     """One nested row per plan."""
     lake = Lake(spark, root)
     return views.plan_detail(lake.plans_now, lake.plan_days_now, active_only)
+
+
+# --- landing, publishing and the daily refresh --------------------------------------
+def cdc_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land every routed change record in bronze; records per entity and ingest day."""
+    run = new_run_folder(spark, "cdc_bronze_ingest")
+    return refresh.ingest_changes(Lake(spark, root).changes, f"{run}/bronze", f"{run}/dead_letter")
+
+
+def wearable_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land wearable sync pages in bronze; records per kind and sync."""
+    lake = Lake(spark, root)
+    run = new_run_folder(spark, "wearable_ingest")
+    return refresh.ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), f"{run}/bronze")
+
+
+def bronze_scan(spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None) -> DataFrame:
+    """Land the change log, then read the landed sets back under their fixed schema."""
+    run = new_run_folder(spark, "bronze_scan")
+    refresh.ingest_changes(Lake(spark, root).changes, f"{run}/bronze", f"{run}/dead_letter").collect()
+    return bronze.bronze_sets(spark, f"{run}/bronze", date_from, date_to)
+
+
+def lake_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the 16 models as Parquet tables; one row per table with its row count."""
+    run = new_run_folder(spark, "lake_publish")
+    return refresh.publish_report(refresh.publish(Lake(spark, root), f"{run}/lake"))
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily refresh from bronze to published gold, with every data test."""
+    return refresh.refresh(Lake(spark, root), new_run_folder(spark, "warehouse_refresh"))
+
+
+def current_state_merge(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Upsert the changes that arrived from ``cutoff`` on into a snapshot of everything before it.
+
+    The default cutoff is 30 days before the newest arrival.  Both snapshots are written
+    as tables; the result is read back from the new one.
+    """
+    lake = Lake(spark, root)
+    if cutoff is None:
+        cutoff = lake.changes.agg(F.max("arrived_at").alias("t")).first()["t"] - dt.timedelta(days=30)
+    run = new_run_folder(spark, "current_state_merge")
+    decoded = lake.decoded()
+    earlier = cdc.snapshot(decoded.filter(F.col("arrived_at") < F.lit(cutoff)))
+    earlier.write.mode("overwrite").parquet(f"{run}/snapshot-0")
+    merged = cdc.merge_snapshot(spark.read.parquet(f"{run}/snapshot-0"),
+                                decoded.filter(F.col("arrived_at") >= F.lit(cutoff)))
+    merged.write.mode("overwrite").parquet(f"{run}/snapshot-1")
+    return cdc.live(spark.read.parquet(f"{run}/snapshot-1"))
