@@ -6,12 +6,17 @@ so the join strategy is left to Spark's size checks and adaptive execution.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.timefmt import parse_instant
 from liftlake.functions.training import EFFECTIVE_TYPES
 
+# The weekly progression stated as DuckDB SQL over the raw change log, used to check the Spark plan.
+AGG_EXERCISE_PROGRESSION_SQL = (Path(__file__).parent / "sql" / "agg_exercise_progression.sql").read_text()
+
 # Set fields a correction may change.
 CORRECTABLE_FIELDS = ["weight_kg", "reps", "rir"]
 

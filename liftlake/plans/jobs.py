@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.operators import analytics, cdc, quality, training, views
+from liftlake.operators import analytics, cdc, changes, quality, training, views
 from liftlake.plans import refresh
 from liftlake.plans.lake import MODELS, Lake
 from liftlake.plans.workspace import new_run_folder
@@ -365,3 +365,79 @@ def current_state_merge(spark: SparkSession, root: str, cutoff: dt.datetime | No
                                 decoded.filter(F.col("arrived_at") >= F.lit(cutoff)))
     merged.write.mode("overwrite").parquet(f"{run}/snapshot-1")
     return cdc.live(spark.read.parquet(f"{run}/snapshot-1"))
+
+
+# --- bulk request application ---------------------------------------------------------
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every create request checked against its entity's rules."""
+    return changes.validate_records(Lake(spark, root).table("api_requests"))
+
+
+def exercise_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """New exercises whose name clashes with an existing one, ignoring case."""
+    lake = Lake(spark, root)
+    return changes.exercise_name_conflicts(lake.table("api_requests"), lake.exercises_now)
+
+
+def apply_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Partial updates of equipment, exercises and plans."""
+    lake = Lake(spark, root)
+    return changes.apply_patches(lake.table("api_requests"), lake.current_state("equipment", "exercises", "plans"))
+
+
+def archive_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Archive requests of equipment and exercises."""
+    lake = Lake(spark, root)
+    return changes.archive_entities(lake.table("api_requests"), lake.current_state("equipment", "exercises"))
+
+
+def session_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts admitted or refused."""
+    lake = Lake(spark, root)
+    return changes.session_admission(lake.table("api_requests"), lake.sessions_now, lake.plan_days_now)
+
+
+def session_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Complete, delete and note commands on sessions."""
+    lake = Lake(spark, root)
+    return changes.session_transitions(lake.table("api_requests"), lake.sessions_now)
+
+
+def set_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Set additions and deletions admitted or refused."""
+    lake = Lake(spark, root)
+    return changes.set_admission(lake.table("api_requests"), lake.sets_now, lake.sessions_now)
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections applied to logged sets."""
+    lake = Lake(spark, root)
+    return changes.apply_corrections(lake.table("api_requests"), lake.sets_now)
+
+
+def replace_plan_days(spark: SparkSession, root: str) -> DataFrame:
+    """New day lists of plans from update requests."""
+    lake = Lake(spark, root)
+    return changes.replace_plan_days(lake.table("api_requests"), lake.plans_now)
+
+
+def delete_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Plan deletions with the days they remove."""
+    lake = Lake(spark, root)
+    return changes.delete_plans(lake.table("api_requests"), lake.plans_now, lake.plan_days_now)
+
+
+def activate_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Plans whose active flag or update time changed."""
+    lake = Lake(spark, root)
+    return changes.activate_plans(lake.table("api_requests"), lake.plans_now)
+
+
+def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
+    """Starter catalog items for every athlete without equipment."""
+    lake = Lake(spark, root)
+    catalog = lake.table("starter_catalog")
+    bounds = catalog.agg(F.min("position").alias("lo"), F.max("position").alias("hi")).first()
+    if bounds["lo"] is None:
+        return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, 1, 0).limit(0)
+    return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, bounds["lo"], bounds["hi"])

@@ -18,28 +18,29 @@ from pyspark.sql import functions as F
 
 from liftlake.operators import cdc, gold, quality, silver
 from liftlake.plans.lake import GOLD_MODELS, SILVER_MODELS, Lake
+from liftlake.plans.workspace import shared_root
 from liftlake.sources import bronze
 
 
 def ingest_changes(changes: DataFrame, bronze_root: str, dead_letter_root: str) -> DataFrame:
     """Land routed, decoded change records in bronze and quarantine the rest.
 
-    Returns records per entity and ingest-day partition, counted from the landed files.
-    The classified rows are persisted so the two sinks share one decoding pass.
+    Returns records per entity and ingest-day partition.  The classified rows are
+    persisted, so both sinks and the counts share one decoding pass.
     """
-    spark = changes.sparkSession
     classified = cdc.classify(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = cdc.decoded_columns(classified.filter(F.col("reason").isNull()))
-        bronze.write_cdc(bronze.cdc_records(good), bronze_root)
-        (
-            classified.filter(F.col("reason").isNotNull())
-            .select("event_id", "athlete_id", "arrived_at", "reason", "age_seconds")
-            .write.mode("append").parquet(dead_letter_root)
-        )
-    finally:
-        classified.unpersist()
-    return bronze.landed_counts(spark, bronze_root)
+    records = bronze.cdc_records(cdc.decoded_columns(classified.filter(F.col("reason").isNull())))
+    bronze.write_cdc(records, bronze_root)
+    (
+        classified.filter(F.col("reason").isNotNull())
+        .select("event_id", "athlete_id", "arrived_at", "reason", "age_seconds")
+        .write.mode("append").parquet(dead_letter_root)
+    )
+    counts = records.groupBy("entity", *bronze.PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
+    shared_root(changes.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    classified.unpersist()
+    return counts
 
 
 def ingest_wearable(recovery_pages: DataFrame, sleep_pages: DataFrame, bronze_root: str) -> DataFrame:

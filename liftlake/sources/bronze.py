@@ -45,9 +45,13 @@ def cdc_records(decoded: DataFrame) -> DataFrame:
 
 
 def write_cdc(records: DataFrame, bronze_root: str) -> None:
-    """Append bronze lines as gzip text, one folder per entity and ingest day."""
+    """Append bronze lines as gzip text, one folder per entity and ingest day.
+
+    A rebalance on the partition columns groups each folder's lines into few tasks
+    (few files per folder) while adaptive execution splits a hot day across tasks.
+    """
     (
-        records.write.mode("append")
+        records.hint("rebalance", "entity", *PARTITIONS).write.mode("append")
         .partitionBy("entity", *PARTITIONS)
         .option("compression", "gzip")
         .text(bronze_root)
@@ -130,9 +134,9 @@ def wearable_records(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def write_wearable(records: DataFrame, bronze_root: str, kind: str) -> None:
-    """Append wearable records of one kind as gzip JSON Lines by sync day."""
+    """Append wearable records of one kind as gzip JSON Lines by sync day (rebalanced as :func:`write_cdc`)."""
     (
-        records.drop("kind", "synced_at").write.mode("append")
+        records.drop("kind", "synced_at").hint("rebalance", *PARTITIONS).write.mode("append")
         .partitionBy(*PARTITIONS)
         .option("compression", "gzip")
         .json(f"{bronze_root}/{kind}")
