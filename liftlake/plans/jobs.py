@@ -8,6 +8,7 @@ take the day of the newest change record, so reruns over the same input agree.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from liftlake.plans import refresh
 from liftlake.plans.lake import MODELS, Lake
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources import bronze
+from liftlake.sources.tables import table_path
+from liftlake.streaming import alarms, cdc_stream, pr_stream
 
 
 def data_today(lake: Lake) -> dt.date:
@@ -441,3 +444,59 @@ def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
     if bounds["lo"] is None:
         return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, 1, 0).limit(0)
     return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, bounds["lo"], bounds["hi"])
+
+
+# --- streaming ------------------------------------------------------------------------
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw table read as a stream: its folder of files, or the single file under ``root``."""
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return cdc_stream.file_stream(spark, path, "*.parquet")
+    return cdc_stream.file_stream(spark, root, f"{name}.parquet")
+
+
+def _drain(*queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
+def stream_cdc_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the change stream in bronze until drained; records per entity and ingest day."""
+    Lake(spark, root)
+    run = new_run_folder(spark, "stream_cdc_ingest")
+    _drain(*cdc_stream.run_ingest(_stream_of(spark, root, "change_records"), run))
+    return cdc_stream.landed(spark, run)
+
+
+def stream_dead_letter(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed and over-age records of the change stream until drained."""
+    Lake(spark, root)
+    run = new_run_folder(spark, "stream_dead_letter")
+    _drain(*cdc_stream.run_ingest(_stream_of(spark, root, "change_records"), run))
+    return cdc_stream.quarantined(spark, run)
+
+
+def stream_pr_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Record flags of sets judged as they arrive, until the stream is drained."""
+    Lake(spark, root)
+    run = new_run_folder(spark, "stream_pr_detection")
+    _drain(pr_stream.start_pr_stream(_stream_of(spark, root, "change_records"), f"{run}/flags", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/flags")
+
+
+def _alarms(spark: SparkSession, root: str, job: str, build, keys: list[str]) -> DataFrame:
+    Lake(spark, root)
+    run = new_run_folder(spark, job)
+    counts = build(_stream_of(spark, root, "invocations"))
+    _drain(alarms.start_alarm_stream(counts, f"{run}/alarms", f"{run}/checkpoint"))
+    return alarms.current_alarms(spark, f"{run}/alarms", keys)
+
+
+def stream_error_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute windows with at least one error per function, after draining the log stream."""
+    return _alarms(spark, root, "stream_error_alarms", alarms.error_alarms, ["function_name", "window_start"])
+
+
+def stream_throttle_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute windows with at least one throttled call, after draining the log stream."""
+    return _alarms(spark, root, "stream_throttle_alarms", alarms.throttle_alarms, ["window_start"])

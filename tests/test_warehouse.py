@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from conftest import as_multiset, duckdb_rows
 
+from liftlake.operators import gold
 from liftlake.plans import jobs
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "liftlake" / "operators" / "sql"
-
-
 def test_weekly_progression_matches_sql(spark, sf001):
-    sql = (SQL_DIR / "agg_exercise_progression.sql").read_text()
+    sql = gold.AGG_EXERCISE_PROGRESSION_SQL
     expected = duckdb_rows(sf001, sql, ["change_records"])
     got = [tuple(r) for r in jobs.agg_exercise_progression(spark, sf001).collect()]
     assert len(got) > 100
