@@ -89,18 +89,50 @@ def decoded_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
+def entity_filter(entities: list[str]) -> Column:
+    """Rows of the given entities, as plain key-prefix predicates that reach the Parquet scan.
+
+    The rules are mutually exclusive, so matching one rule is the same as being labelled by it.
+    """
+    pk, sk = _pk(), _sk()
+    cond = None
+    for entity, pk_prefix, sk_prefix, exact in ENTITY_RULES:
+        if entity in entities:
+            rule = pk.startswith(pk_prefix) & ((sk == sk_prefix) if exact else sk.startswith(sk_prefix))
+            cond = rule if cond is None else (cond | rule)
+    return cond if cond is not None else F.lit(False)
+
+
 def cdc_decode(changes: DataFrame, entities: list[str] | None = None) -> DataFrame:
     """Routed changes as flat records: untagged ``fields`` of the chosen image plus event name,
     ISO change time and sequence number.  Malformed images are excluded (see :func:`cdc_dead_letter`).
 
     ``entities`` restricts the work to some entities; the restriction is a key-prefix
-    filter that reaches the Parquet scan before any image is parsed.
+    filter that reaches the Parquet scan before any image is parsed.  Each image is
+    parsed once: the well-formedness check and the untagging read the same parsed
+    value inside one generator, which no optimizer rule splits apart.
     """
-    routed = with_entity(changes)
-    if entities is not None:
-        routed = routed.filter(F.col("entity").isin(entities))
-    parsed = _with_chosen_image(routed)
-    return decoded_columns(parsed.filter(image_is_wellformed(F.col("_image"))))
+    source = changes if entities is None else changes.filter(entity_filter(entities))
+    parsed = _with_chosen_image(with_entity(source))
+    checked = F.filter(
+        F.array(F.struct(
+            image_is_wellformed(F.col("_image")).alias("_ok"), untag_image(F.col("_image")).alias("fields")
+        )),
+        lambda d: d["_ok"],
+    )
+    keep = [c for c in parsed.columns if c != "_image"]
+    return parsed.select(*keep, F.inline(checked)).select(
+        "event_id",
+        "athlete_id",
+        "arrived_at",
+        "entity",
+        "event_name",
+        _pk().alias("pk"),
+        _sk().alias("sk"),
+        "fields",
+        epoch_to_iso(F.col("dynamodb.ApproximateCreationDateTime")).alias("cdc_timestamp"),
+        F.col("dynamodb.SequenceNumber").alias("cdc_sequence_number"),
+    )
 
 
 def classify(changes: DataFrame) -> DataFrame:
