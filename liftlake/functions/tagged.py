@@ -3,7 +3,9 @@
 An image is a JSON object whose every value is a one-key tag object:
 ``{"S": text}``, ``{"N": "digits"}``, ``{"BOOL": b}``, ``{"NULL": true}``,
 ``{"L": [...]}`` or ``{"M": {...}}``.  Everything here is a native Spark
-expression, so decoding runs inside whole-stage code generation.
+expression, so decoding runs inside whole-stage code generation.  The larger
+expressions are written as SQL text and parsed by Spark once, instead of being
+assembled from many small column objects.
 """
 
 from __future__ import annotations
@@ -30,13 +32,11 @@ _LEAF_RULES = [
     (r'\{"BOOL":(true|false)\}', "$1"),
     (r'\{"NULL":true\}', "null"),
 ]
-# Innermost list and map wrappers become sentinel-delimited plain containers.
-# JSON text never holds raw control characters, so the sentinels are safe.
-_OPEN_L, _CLOSE_L, _OPEN_M, _CLOSE_M = "\u0001", "\u0002", "\u0003", "\u0004"
-_WRAP_RULES = [
-    (r'\{"L":\[(' + _FLAT + r')\]\}', _OPEN_L + "$1" + _CLOSE_L),
-    (r'\{"M":\{(' + _FLAT + r')\}\}', _OPEN_M + "$1" + _CLOSE_M),
-]
+# Innermost list and map wrappers become containers delimited by control characters
+# that remember their tag (chr(1) L ... chr(2) L for a list, M for a map).  JSON text
+# never holds raw control characters, so these delimiters are safe.
+_WRAP_PATTERN = r'\{"(L|M)":[\[{](' + _FLAT + r')[\]}]\}'
+_DELIMITERS = [("chr(1)", "L", "["), ("chr(2)", "L", "]"), ("chr(1)", "M", "{"), ("chr(2)", "M", "}")]
 # Nesting depth removed; anything deeper keeps its tags.
 UNTAG_DEPTH = 8
 
@@ -46,46 +46,54 @@ def parse_image(image: Column) -> Column:
     return F.from_json(image, IMAGE_SCHEMA)
 
 
-def image_is_wellformed(parsed: Column) -> Column:
-    """True when the parsed image is an object whose values all carry exactly one known tag."""
-    return parsed.isNotNull() & F.forall(
-        F.map_values(parsed),
-        lambda v: v.isNotNull()
-        & (F.size(v) == 1)
-        & F.try_element_at(F.map_keys(v), F.lit(1)).isin(TAGS),
+def wellformed_sql(parsed: str) -> str:
+    """SQL: the parsed image is an object whose values all carry exactly one known tag."""
+    tags = ", ".join(f"'{t}'" for t in TAGS)
+    return (
+        f"({parsed} IS NOT NULL AND forall(map_values({parsed}), v -> v IS NOT NULL AND size(v) = 1 "
+        f"AND try_element_at(map_keys(v), 1) IN ({tags})))"
     )
 
 
-def untag_json(raw: Column) -> Column:
-    """Remove type tags at every depth from a tagged JSON text (list or map content)."""
+def untag_json_sql(raw: str) -> str:
+    """SQL: remove type tags at every depth from a tagged JSON text (list or map content)."""
     out = raw
     for pattern, repl in _LEAF_RULES:
-        out = F.regexp_replace(out, pattern, repl)
+        out = f"regexp_replace({out}, r'{pattern}', '{repl}')"
     for _ in range(UNTAG_DEPTH):
-        for pattern, repl in _WRAP_RULES:
-            out = F.regexp_replace(out, pattern, repl)
-    return F.translate(out, _OPEN_L + _CLOSE_L + _OPEN_M + _CLOSE_M, "[]{}")
+        out = f"regexp_replace({out}, r'{_WRAP_PATTERN}', concat(chr(1), '$1$2', chr(2), '$1'))"
+    for delimiter, tag, bracket in _DELIMITERS:
+        out = f"replace({out}, concat({delimiter}, '{tag}'), '{bracket}')"
+    return out
 
 
-def untag_value(tagged: Column) -> Column:
-    """One tagged attribute (``MAP<tag, raw>``) as text: S as is, N digits, BOOL true/false, NULL null,
-    L and M as untagged JSON."""
+def untag_value_sql(tagged: str) -> str:
+    """SQL: one tagged attribute (``MAP<tag, raw>``) as text: S as is, N digits, BOOL true/false,
+    NULL null, L and M as untagged JSON."""
+    nested = untag_json_sql(f"coalesce(try_element_at({tagged}, 'L'), try_element_at({tagged}, 'M'))")
     return (
-        F.when(F.map_contains_key(tagged, "S"), tagged["S"])
-        .when(F.map_contains_key(tagged, "N"), tagged["N"])
-        .when(F.map_contains_key(tagged, "BOOL"), tagged["BOOL"])
-        .when(F.map_contains_key(tagged, "L"), untag_json(tagged["L"]))
-        .when(F.map_contains_key(tagged, "M"), untag_json(tagged["M"]))
+        f"CASE WHEN map_contains_key({tagged}, 'S') THEN try_element_at({tagged}, 'S') "
+        f"WHEN map_contains_key({tagged}, 'N') THEN try_element_at({tagged}, 'N') "
+        f"WHEN map_contains_key({tagged}, 'BOOL') THEN try_element_at({tagged}, 'BOOL') "
+        f"WHEN map_contains_key({tagged}, 'L') OR map_contains_key({tagged}, 'M') THEN {nested} END"
     )
 
 
-def untag_image(parsed: Column) -> Column:
-    """Parsed image to ``MAP<STRING, STRING>`` of untagged attribute texts."""
-    return F.transform_values(parsed, lambda _k, v: untag_value(v))
+def image_is_wellformed(parsed_column: str) -> Column:
+    """True when the parsed image column is an object whose values all carry exactly one known tag."""
+    return F.expr(wellformed_sql(f"`{parsed_column}`"))
+
 
+def untag_image(parsed_column: str) -> Column:
+    """The parsed image column as ``MAP<STRING, STRING>`` of untagged attribute texts."""
+    return F.expr(f"transform_values(`{parsed_column}`, (k, v) -> {untag_value_sql('v')})")
 
-def attr(fields: Column, name: str, dtype: str | None = None) -> Column:
-    """An attribute of an untagged ``fields`` map; cast with ``try_cast`` when a type is given."""
+
+def attr(fields: Column | str, name: str, dtype: str | None = None) -> Column:
+    """An attribute of an untagged ``fields`` map (a column or a column name); cast with
+    ``try_cast`` when a type is given."""
+    if isinstance(fields, str):
+        value = f"try_element_at(`{fields}`, '{name}')"
+        return F.expr(f"try_cast({value} AS {dtype})" if dtype else value)
     value = F.try_element_at(fields, F.lit(name))
     return value.try_cast(dtype) if dtype else value
-

@@ -17,24 +17,27 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def epoch_to_iso(epoch_seconds: Column) -> Column:
-    """Epoch seconds (double) as ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00``; the fraction only when non-zero.
+def epoch_to_iso_sql(epoch_seconds: str) -> str:
+    """SQL: epoch seconds (double) as ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00``; null stays null.
 
-    Microseconds are the fraction rounded half to even, as a standard-library
-    conversion gives them; null stays null.
+    Microseconds are the fraction rounded half to even, as a standard-library conversion
+    gives them; the fraction is written only when it is not zero.
     """
-    whole = F.floor(epoch_seconds).cast("long")
-    micros = F.bround((epoch_seconds - whole) * F.lit(1_000_000.0), 0).cast("long")
-    carry = micros >= 1_000_000
-    seconds = F.when(carry, whole + 1).otherwise(whole)
-    micros = F.when(carry, F.lit(0)).otherwise(micros)
-    base = F.date_format(F.timestamp_seconds(seconds), _SECONDS_FORMAT)
-    fraction = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    return F.when(epoch_seconds.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(base, fraction, F.lit("+00:00"))
+    e = epoch_seconds
+    micros = f"CAST(bround(({e} - floor({e})) * 1000000D, 0) AS BIGINT)"
+    return (
+        f"CASE WHEN {e} IS NULL THEN NULL ELSE concat("
+        f"date_format(timestamp_micros(CAST(floor({e}) AS BIGINT) * 1000000 + {micros}), \"yyyy-MM-dd'T'HH:mm:ss\"), "
+        f"CASE WHEN {micros} % 1000000 = 0 THEN '' ELSE concat('.', lpad(CAST({micros} % 1000000 AS STRING), 6, '0')) END, "
+        f"'+00:00') END"
     )
 
 
+def epoch_to_iso(epoch_seconds: str) -> Column:
+    """The epoch-seconds column named ``epoch_seconds`` as ISO text (see :func:`epoch_to_iso_sql`)."""
+    return F.expr(epoch_to_iso_sql(epoch_seconds))
+
+
 def timestamp_to_iso(ts: Column) -> Column:
     """A timestamp as ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00`` (the fraction only when non-zero)."""
     micros = (F.unix_micros(ts) % F.lit(1_000_000)).cast("long")

@@ -43,18 +43,26 @@ def _sk() -> Column:
     return F.col("dynamodb.Keys.SK.S")
 
 
-def entity_of(pk: Column, sk: Column) -> Column:
-    """The entity a key pair denotes, or null when no rule matches."""
-    expr = None
-    for entity, pk_prefix, sk_prefix, exact in ENTITY_RULES:
-        cond = pk.startswith(pk_prefix) & ((sk == sk_prefix) if exact else sk.startswith(sk_prefix))
-        expr = F.when(cond, F.lit(entity)) if expr is None else expr.when(cond, F.lit(entity))
-    return expr
+def _rule_sql(pk_prefix: str, sk_prefix: str, exact: bool) -> str:
+    pk, sk = "dynamodb.Keys.PK.S", "dynamodb.Keys.SK.S"
+    sk_test = f"{sk} = '{sk_prefix}'" if exact else f"startswith({sk}, '{sk_prefix}')"
+    return f"(startswith({pk}, '{pk_prefix}') AND {sk_test})"
+
+
+# The routing rules as one SQL CASE expression over the change record's keys.
+ENTITY_SQL = "CASE " + " ".join(
+    f"WHEN {_rule_sql(pk, sk, exact)} THEN '{entity}'" for entity, pk, sk, exact in ENTITY_RULES
+) + " END"
+
+
+def entity_of() -> Column:
+    """The entity a change record's keys denote, or null when no rule matches."""
+    return F.expr(ENTITY_SQL)
 
 
 def with_entity(changes: DataFrame) -> DataFrame:
     """Change rows with their ``entity`` label; unmatched rows dropped, repeats kept."""
-    return changes.withColumn("entity", entity_of(_pk(), _sk())).filter(F.col("entity").isNotNull())
+    return changes.withColumn("entity", entity_of()).filter(F.col("entity").isNotNull())
 
 
 def cdc_route(changes: DataFrame) -> DataFrame:
@@ -83,8 +91,8 @@ def decoded_columns(parsed: DataFrame) -> DataFrame:
         "event_name",
         _pk().alias("pk"),
         _sk().alias("sk"),
-        untag_image(F.col("_image")).alias("fields"),
-        epoch_to_iso(F.col("dynamodb.ApproximateCreationDateTime")).alias("cdc_timestamp"),
+        untag_image("_image").alias("fields"),
+        epoch_to_iso("dynamodb.ApproximateCreationDateTime").alias("cdc_timestamp"),
         F.col("dynamodb.SequenceNumber").alias("cdc_sequence_number"),
     )
 
@@ -94,13 +102,8 @@ def entity_filter(entities: list[str]) -> Column:
 
     The rules are mutually exclusive, so matching one rule is the same as being labelled by it.
     """
-    pk, sk = _pk(), _sk()
-    cond = None
-    for entity, pk_prefix, sk_prefix, exact in ENTITY_RULES:
-        if entity in entities:
-            rule = pk.startswith(pk_prefix) & ((sk == sk_prefix) if exact else sk.startswith(sk_prefix))
-            cond = rule if cond is None else (cond | rule)
-    return cond if cond is not None else F.lit(False)
+    rules = [_rule_sql(pk, sk, exact) for entity, pk, sk, exact in ENTITY_RULES if entity in entities]
+    return F.expr(" OR ".join(rules)) if rules else F.lit(False)
 
 
 def cdc_decode(changes: DataFrame, entities: list[str] | None = None) -> DataFrame:
@@ -116,7 +119,7 @@ def cdc_decode(changes: DataFrame, entities: list[str] | None = None) -> DataFra
     parsed = _with_chosen_image(with_entity(source))
     checked = F.filter(
         F.array(F.struct(
-            image_is_wellformed(F.col("_image")).alias("_ok"), untag_image(F.col("_image")).alias("fields")
+            image_is_wellformed("_image").alias("_ok"), untag_image("_image").alias("fields")
         )),
         lambda d: d["_ok"],
     )
@@ -130,7 +133,7 @@ def cdc_decode(changes: DataFrame, entities: list[str] | None = None) -> DataFra
         _pk().alias("pk"),
         _sk().alias("sk"),
         "fields",
-        epoch_to_iso(F.col("dynamodb.ApproximateCreationDateTime")).alias("cdc_timestamp"),
+        epoch_to_iso("dynamodb.ApproximateCreationDateTime").alias("cdc_timestamp"),
         F.col("dynamodb.SequenceNumber").alias("cdc_sequence_number"),
     )
 
@@ -142,7 +145,7 @@ def classify(changes: DataFrame) -> DataFrame:
     when the record arrived more than a day after the change.
     """
     parsed = _with_chosen_image(with_entity(changes)).withColumn("age_seconds", _age_seconds())
-    reason = F.when(~image_is_wellformed(F.col("_image")), F.lit("malformed")).when(
+    reason = F.when(~image_is_wellformed("_image"), F.lit("malformed")).when(
         F.col("age_seconds") > MAX_AGE_SECONDS, F.lit("too_old")
     )
     return parsed.withColumn("reason", reason)

@@ -43,7 +43,7 @@ def _silver(decoded: DataFrame, entity: str, key: str, columns: list[Column]) ->
 
 def equipment_columns() -> list[Column]:
     """Typed columns of an equipment record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("pk"), r"^EQ#(.+)$").alias("equipment_id"),
         attr(f, "name").alias("name"),
@@ -64,7 +64,7 @@ def stg_equipment(decoded: DataFrame) -> DataFrame:
 
 def exercises_columns() -> list[Column]:
     """Typed columns of an exercise record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("pk"), r"^EX#(.+)$").alias("exercise_id"),
         attr(f, "name").alias("name"),
@@ -90,7 +90,7 @@ def stg_exercises(decoded: DataFrame) -> DataFrame:
 
 def plans_columns() -> list[Column]:
     """Typed columns of a plan record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("pk"), r"^PLAN#(.+)$").alias("plan_id"),
         attr(f, "name").alias("name"),
@@ -108,7 +108,7 @@ def stg_plans(decoded: DataFrame) -> DataFrame:
 
 def sessions_columns() -> list[Column]:
     """Typed columns of a session record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("pk"), r"^SESSION#(.+)$").alias("session_id"),
         attr(f, "plan_id").alias("plan_id"),
@@ -129,7 +129,7 @@ def stg_sessions(decoded: DataFrame) -> DataFrame:
 
 def sets_columns() -> list[Column]:
     """Typed columns of a set record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("sk"), r"^SET#[0-9]+#(.+)$").alias("set_id"),
         key_after(F.col("pk"), r"^SESSION#(.+)$").alias("session_id"),
@@ -154,7 +154,7 @@ def stg_sets(decoded: DataFrame) -> DataFrame:
 
 def corrections_columns() -> list[Column]:
     """Typed columns of a correction record from ``pk``, ``sk`` and untagged ``fields``."""
-    f = F.col("fields")
+    f = "fields"
     return [
         key_after(F.col("sk"), r"^CORR#(.+)$").alias("correction_id"),
         key_after(F.col("pk"), r"^CORR#(.+)$").alias("set_id"),

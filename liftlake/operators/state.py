@@ -30,7 +30,7 @@ def state_sets(state: DataFrame) -> DataFrame:
 def state_sessions(state: DataFrame) -> DataFrame:
     """Current sessions, typed as the silver sessions are, plus ``deleted_at``."""
     return _of(state, "sessions").select(
-        "athlete_id", *silver.sessions_columns(), attr(F.col("fields"), "deleted_at").alias("deleted_at")
+        "athlete_id", *silver.sessions_columns(), attr("fields", "deleted_at").alias("deleted_at")
     )
 
 
@@ -71,7 +71,7 @@ def parse_slots(text) -> F.Column:
 
 def state_plan_days(state: DataFrame) -> DataFrame:
     """Current plan days with ``plan_id``, ``day_number``, ``day_name`` and the typed slot list."""
-    f = F.col("fields")
+    f = "fields"
     return _of(state, "plan_days").select(
         "athlete_id",
         "sk",
@@ -84,7 +84,7 @@ def state_plan_days(state: DataFrame) -> DataFrame:
 
 def state_notes(state: DataFrame) -> DataFrame:
     """Current exercise notes of sessions."""
-    f = F.col("fields")
+    f = "fields"
     return _of(state, "session_exercise_notes").select(
         "athlete_id",
         silver.key_after(F.col("pk"), r"^SESSION#(.+)$").alias("session_id"),

@@ -564,3 +564,56 @@ def exercise_swap(prescriptions: DataFrame, exercises: DataFrame) -> DataFrame:
         "athlete_id", "session_id", "position", F.col("replacement_position").cast("int").alias("replacement_position"),
         "replacement_exercise_id", "replacement_name", "muscle_group",
     )
+
+
+def set_edit_rescore(requests: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Edits of sets in open sessions, rescored against the exercise's whole stored history.
+
+    Requests are ``PUT /api/sessions/{id}/sets/{sid}`` with a JSON object body; the set must
+    be in that session and the session in progress.  Present fields overwrite (explicit
+    nulls too); each request is judged against the stored rows and the last request of a
+    set gives its row.  A flag needs the new value above every stored effective set of the
+    exercise in sessions that are not deleted, the set's own old row and later sets included.
+    """
+    body = F.from_json(F.col("body"), "MAP<STRING, STRING>")
+    edits = requests.filter(
+        (F.col("http_method") == "PUT") & (F.col("resource") == "/api/sessions/{id}/sets/{sid}")
+    ).select(
+        "request_id", "athlete_id", "received_at", F.col("path_id").alias("session_id"),
+        F.col("path_sid").alias("set_id"), body.alias("_m"),
+    ).filter(F.col("_m").isNotNull())
+    open_sessions = sessions.filter(F.col("status") == "in_progress").select("athlete_id", "session_id")
+    stored = sets.select("athlete_id", "session_id", "set_id", "exercise_id", "weight_kg", "reps", "rir", "set_type")
+    accepted = edits.join(open_sessions, ["athlete_id", "session_id"], "left_semi").join(
+        stored, ["athlete_id", "session_id", "set_id"], "inner"
+    )
+    last = Window.partitionBy("athlete_id", "set_id").orderBy(F.col("received_at").desc(), F.col("request_id").desc())
+    chosen = accepted.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
+
+    def new(field: str, dtype: str | None = None) -> Column:
+        sent = F.try_element_at(F.col("_m"), F.lit(field))
+        sent = sent.try_cast(dtype) if dtype else sent
+        return F.when(F.map_contains_key(F.col("_m"), field), sent).otherwise(F.col(field))
+
+    rows = chosen.select(
+        "athlete_id", "set_id", "request_id", "exercise_id",
+        new("weight_kg", "double").alias("weight_kg"), new("reps", "int").alias("reps"),
+        new("rir", "int").alias("rir"), new("set_type").alias("set_type"),
+    )
+    history = (
+        _with_session(sets, sessions)
+        .filter(is_effective(F.col("set_type")) & _not_deleted(F.col("_status")))
+        .groupBy("athlete_id", "exercise_id")
+        .agg(F.max("weight_kg").alias("_top_w"), F.max("estimated_1rm").alias("_top_e"))
+    )
+    scored = rows.join(history, ["athlete_id", "exercise_id"], "left").withColumn(
+        "estimated_1rm", estimated_1rm(F.col("weight_kg"), F.col("reps"))
+    )
+    eff = is_effective(F.col("set_type"))
+    top_w = F.greatest(F.coalesce("_top_w", F.lit(0.0)), F.lit(0.0))
+    top_e = F.greatest(F.coalesce("_top_e", F.lit(0.0)), F.lit(0.0))
+    return scored.select(
+        "athlete_id", "set_id", "request_id", "weight_kg", "reps", "rir", "set_type", "estimated_1rm",
+        F.coalesce(eff & (F.col("weight_kg") > top_w), F.lit(False)).alias("is_weight_pr"),
+        F.coalesce(eff & (F.col("estimated_1rm") > top_e), F.lit(False)).alias("is_e1rm_pr"),
+    )

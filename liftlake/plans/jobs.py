@@ -500,3 +500,9 @@ def stream_error_alarms(spark: SparkSession, root: str) -> DataFrame:
 def stream_throttle_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows with at least one throttled call, after draining the log stream."""
     return _alarms(spark, root, "stream_throttle_alarms", alarms.throttle_alarms, ["window_start"])
+
+
+def set_edit_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Set edit requests applied to open sessions and rescored against stored history."""
+    lake = Lake(spark, root)
+    return training.set_edit_rescore(lake.table("api_requests"), lake.sets_now, lake.sessions_now)

@@ -47,7 +47,7 @@ def e1rm(weight: float | None, reps: float | None) -> Decimal:
 def stream_rows(changes: DataFrame) -> DataFrame:
     """Set inserts and session changes of the change stream, decoded, in a flat shape."""
     decoded = cdc.cdc_decode(changes, ["sets", "sessions"])
-    f = F.col("fields")
+    f = "fields"
     return decoded.select(
         "athlete_id", "arrived_at", "event_id", "entity", "event_name",
         F.regexp_extract("sk", r"^SET#[0-9]+#(.+)$", 1).alias("set_id"),
