@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from liftlake.operators import analytics, cdc, changes, quality, training, views
 from liftlake.plans import refresh
-from liftlake.plans.lake import MODELS, Lake
+from liftlake.plans.lake import Lake
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources import bronze
 from liftlake.sources.tables import table_path
@@ -164,7 +164,8 @@ def export_json(
 
 # --- data quality -----------------------------------------------------------------
 def _models(lake: Lake) -> dict[str, DataFrame]:
-    return {name: lake.model(name) for name in MODELS}
+    """The 16 models written once as working copies, so each test reads tables, not the change log."""
+    return refresh.publish(lake, new_run_folder(lake.spark, "data_tests"), register=False)
 
 
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -91,14 +91,19 @@ def is_partitioned(name: str) -> bool:
     return name.startswith(("fact_", "agg_"))
 
 
-def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str) -> DataFrame:
-    """Replace one model's table as Snappy Parquet, register it under its layer's schema, read it back."""
+def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str, register: bool = True) -> DataFrame:
+    """Replace one model's table as Snappy Parquet, register it under its layer's schema, read it back.
+
+    With ``register=False`` the table is a plain, unpartitioned working copy.
+    """
     layer = layer_of(name)
     path = f"{lake_root}/{layer}/{name}"
     writer = df.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "static")
-    if is_partitioned(name):
+    if register and is_partitioned(name):
         writer = writer.partitionBy("year", "month")
     writer.parquet(path)
+    if not register:
+        return spark.read.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake_root}/{layer}'")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
@@ -107,12 +112,16 @@ def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str) -
     return spark.read.parquet(path).select(*df.columns)
 
 
-def publish(lake: Lake, lake_root: str) -> dict[str, DataFrame]:
-    """Write all 16 models, each downstream model built from its inputs' published tables."""
+def publish(lake: Lake, lake_root: str, register: bool = True) -> dict[str, DataFrame]:
+    """Write all 16 models, each downstream model built from its inputs' published tables.
+
+    ``register=False`` writes plain working copies (no partitions, no catalog entries),
+    for jobs that read many models at once, such as the data tests.
+    """
     spark = lake.spark
     out: dict[str, DataFrame] = {}
     for name in SILVER_MODELS:
-        out[name] = write_model(spark, lake.model(name), name, lake_root)
+        out[name] = write_model(spark, lake.model(name), name, lake_root, register)
     steps = {
         "dim_equipment": lambda: gold.dim_equipment(out["stg_equipment"]),
         "dim_exercises": lambda: gold.dim_exercises(out["stg_exercises"]),
@@ -126,7 +135,7 @@ def publish(lake: Lake, lake_root: str) -> dict[str, DataFrame]:
         "agg_recovery_performance": lambda: gold.agg_recovery_performance(out["fact_sessions"], out["fact_recovery"]),
     }
     for name in GOLD_MODELS:
-        out[name] = write_model(spark, steps[name](), name, lake_root)
+        out[name] = write_model(spark, steps[name](), name, lake_root, register)
     return out
 
 
