@@ -533,9 +533,123 @@ def onboard_athletes(
         "athlete_id", F.explode(F.sequence(F.lit(first_position), F.lit(last_position))).alias("position")
     )
     items = slots.join(catalog.select("template_id", "kind", "name", "position"), "position")
-    digest = F.sha2(F.concat_ws("/", F.lit("starter"), F.col("athlete_id").cast("string"), F.col("template_id")), 256)
-    item_id = F.concat_ws(
+    item_id = stable_id("starter", F.col("athlete_id"), F.col("template_id"))
+    return items.select("athlete_id", "template_id", "kind", "name", item_id.alias("item_id"))
+
+
+def stable_id(kind: str, *parts: Column) -> Column:
+    """A UUID-shaped id derived from a kind and input columns, so reruns make the same ids."""
+    digest = F.sha2(F.concat_ws("/", F.lit(kind), *[p.cast("string") for p in parts]), 256)
+    return F.concat_ws(
         "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
         F.substring(digest, 17, 4), F.substring(digest, 21, 12),
     )
-    return items.select("athlete_id", "template_id", "kind", "name", item_id.alias("item_id"))
+
+
+SET_COLUMNS = ["athlete_id", "set_id", "session_id", "exercise_id", "set_type", "set_order", "weight_kg", "reps", "rir"]
+
+
+def sets_after_admission(requests: DataFrame, sets: DataFrame, report: DataFrame) -> DataFrame:
+    """The set table after accepted additions (new ids from the request) and hard deletions."""
+    accepted = report.filter("accepted").select("request_id", "action")
+    reqs = requests.join(accepted, "request_id")
+    deleted = reqs.filter(F.col("action") == "delete").select(
+        "athlete_id", F.col("path_id").alias("session_id"), F.col("path_sid").alias("set_id")
+    )
+    m = body_map()
+    added = reqs.filter(F.col("action") == "add").select(
+        "athlete_id",
+        stable_id("set", F.col("request_id")).alias("set_id"),
+        F.col("path_id").alias("session_id"),
+        _val(m, "exercise_id").alias("exercise_id"),
+        _val(m, "set_type").alias("set_type"),
+        _val(m, "set_order").try_cast("int").alias("set_order"),
+        _val(m, "weight_kg").try_cast("double").alias("weight_kg"),
+        _val(m, "reps").try_cast("int").alias("reps"),
+        _val(m, "rir").try_cast("int").alias("rir"),
+    )
+    kept = sets.select(*SET_COLUMNS).join(deleted, ["athlete_id", "session_id", "set_id"], "left_anti")
+    return kept.unionByName(added)
+
+
+def correction_audit(requests: DataFrame, report: DataFrame) -> DataFrame:
+    """One audit record per applied correction, values as sent, stamped with the request time."""
+    applied = report.filter(F.col("outcome") == "applied").select("request_id")
+    m = body_map()
+    return requests.join(applied, "request_id").select(
+        "athlete_id",
+        stable_id("correction", F.col("request_id")).alias("correction_id"),
+        _val(m, "set_id").alias("set_id"), _val(m, "session_id").alias("session_id"),
+        _val(m, "field").alias("field"), _val(m, "old_value").alias("old_value"),
+        _val(m, "new_value").alias("new_value"), _val(m, "reason").alias("reason"),
+        timestamp_to_iso(F.col("received_at")).alias("created_at"),
+    )
+
+
+DAY_COLUMNS = ["athlete_id", "plan_id", "day_number", "day_name", "exercises"]
+
+
+def plan_days_after(plan_days: DataFrame, replaced: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Plan days after day-list replacements and plan deletions: replaced plans get their new
+    lists, deleted plans lose all days, other plans keep theirs."""
+    gone = replaced.select("athlete_id", "plan_id").unionByName(
+        deleted.filter("found").select("athlete_id", "plan_id")
+    ).distinct()
+    kept = plan_days.select(*DAY_COLUMNS).join(gone, ["athlete_id", "plan_id"], "left_anti")
+    fresh = replaced.join(deleted.filter("found").select("athlete_id", "plan_id"), ["athlete_id", "plan_id"], "left_anti")
+    return kept.unionByName(fresh.select(*DAY_COLUMNS))
+
+
+def onboarding_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The new items of onboarding with their attributes, names resolved to the athlete's new ids.
+
+    An exercise's default bar and replacements and a plan day's slots name other templates;
+    each name becomes the new id of the same-named template item of that athlete (null
+    when nothing matches).  The starter plan is active.
+    """
+    names = items.select("athlete_id", F.col("name").alias("_ref"), F.col("item_id").alias("_ref_id"))
+    bodies = items.join(catalog.select("template_id", "body"), "template_id")
+    exercises = bodies.filter(F.col("kind") == "exercise").select(
+        "athlete_id", "item_id", F.get_json_object("body", "$.default_bar").alias("_bar"),
+        F.posexplode_outer(F.from_json(F.get_json_object("body", "$.replacements"), "ARRAY<STRING>")).alias("_pos", "_ref"),
+    )
+    resolved_refs = exercises.join(names, ["athlete_id", "_ref"], "left").groupBy("athlete_id", "item_id", "_bar").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_ref_id")))).alias("_repl")
+    )
+    bars = names.select("athlete_id", F.col("_ref").alias("_bar"), F.col("_ref_id").alias("default_bar_id"))
+    exercise_refs = resolved_refs.join(bars, ["athlete_id", "_bar"], "left").select(
+        "athlete_id", "item_id", "default_bar_id",
+        F.transform("_repl", lambda x: x["_ref_id"]).alias("replacement_exercise_ids"),
+    )
+    days = bodies.filter(F.col("kind") == "plan").select(
+        "athlete_id", "item_id",
+        F.posexplode(F.from_json(F.get_json_object("body", "$.days"), "ARRAY<MAP<STRING, STRING>>")).alias("_d", "_day"),
+    ).select(
+        "athlete_id", "item_id", (F.col("_d") + 1).cast("int").alias("day_number"),
+        _val(F.col("_day"), "day_name").alias("day_name"),
+        F.posexplode(F.from_json(_val(F.col("_day"), "exercises"), "ARRAY<MAP<STRING, STRING>>")).alias("_s", "_slot"),
+    ).select(
+        "athlete_id", "item_id", "day_number", "day_name", "_s",
+        _val(F.col("_slot"), "exercise").alias("_ref"),
+        _val(F.col("_slot"), "target_sets").try_cast("int").alias("target_sets"),
+        _val(F.col("_slot"), "target_reps").alias("target_reps"),
+    ).join(names, ["athlete_id", "_ref"], "left")
+    day_lists = days.groupBy("athlete_id", "item_id", "day_number", "day_name").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "_s", F.col("_ref_id").alias("exercise_id"), (F.col("_s") + 1).cast("int").alias("order"),
+            "target_sets", "target_reps", F.lit("working").alias("set_type"),
+        ))).alias("_slots")
+    ).select(
+        "athlete_id", "item_id",
+        F.struct("day_number", "day_name", F.transform("_slots", lambda s: s.dropFields("_s")).alias("exercises"))
+        .alias("_day"),
+    ).groupBy("athlete_id", "item_id").agg(F.sort_array(F.collect_list("_day")).alias("days"))
+    return (
+        bodies.join(exercise_refs, ["athlete_id", "item_id"], "left")
+        .join(day_lists, ["athlete_id", "item_id"], "left")
+        .select(
+            "athlete_id", "item_id", "template_id", "kind", "name", "body", "default_bar_id",
+            "replacement_exercise_ids", "days",
+            (F.col("kind") == "plan").alias("is_active"),
+        )
+    )

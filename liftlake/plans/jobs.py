@@ -407,28 +407,55 @@ def session_transitions(spark: SparkSession, root: str) -> DataFrame:
     return changes.session_transitions(lake.table("api_requests"), lake.sessions_now)
 
 
+def _write(df: DataFrame, job: str, name: str) -> str:
+    """Write a table produced by a job into a new run folder; returns its path."""
+    path = f"{new_run_folder(df.sparkSession, job)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def set_admission(spark: SparkSession, root: str) -> DataFrame:
-    """Set additions and deletions admitted or refused."""
+    """Set additions and deletions admitted or refused; the resulting set table is written."""
     lake = Lake(spark, root)
-    return changes.set_admission(lake.table("api_requests"), lake.sets_now, lake.sessions_now)
+    requests = lake.table("api_requests")
+    report = changes.set_admission(requests, lake.sets_now, lake.sessions_now)
+    _write(changes.sets_after_admission(requests, lake.sets_now, report), "set_admission", "sets")
+    return report
 
 
 def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Corrections applied to logged sets."""
+    """Corrections applied to logged sets; an audit record per applied request is written."""
     lake = Lake(spark, root)
-    return changes.apply_corrections(lake.table("api_requests"), lake.sets_now)
+    requests = lake.table("api_requests")
+    report = changes.apply_corrections(requests, lake.sets_now)
+    _write(changes.correction_audit(requests, report), "apply_corrections", "corrections")
+    return report
+
+
+def _plan_changes(lake: Lake) -> tuple[DataFrame, DataFrame]:
+    requests = lake.table("api_requests")
+    replaced = changes.replace_plan_days(requests, lake.plans_now)
+    deleted = changes.delete_plans(requests, lake.plans_now, lake.plan_days_now)
+    return replaced, deleted
 
 
 def replace_plan_days(spark: SparkSession, root: str) -> DataFrame:
-    """New day lists of plans from update requests."""
+    """New day lists of plans from update requests; the resulting plan-day table is written."""
     lake = Lake(spark, root)
-    return changes.replace_plan_days(lake.table("api_requests"), lake.plans_now)
+    replaced, deleted = _plan_changes(lake)
+    _write(changes.plan_days_after(lake.plan_days_now, replaced, deleted), "replace_plan_days", "plan_days")
+    return replaced
 
 
 def delete_plans(spark: SparkSession, root: str) -> DataFrame:
-    """Plan deletions with the days they remove."""
+    """Plan deletions with the days they remove; the remaining plans and days are written."""
     lake = Lake(spark, root)
-    return changes.delete_plans(lake.table("api_requests"), lake.plans_now, lake.plan_days_now)
+    replaced, deleted = _plan_changes(lake)
+    run = new_run_folder(spark, "delete_plans")
+    gone = deleted.filter("found").select("athlete_id", "plan_id")
+    lake.plans_now.join(gone, ["athlete_id", "plan_id"], "left_anti").write.parquet(f"{run}/plans")
+    changes.plan_days_after(lake.plan_days_now, replaced, deleted).write.parquet(f"{run}/plan_days")
+    return deleted
 
 
 def activate_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -442,9 +469,10 @@ def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     catalog = lake.table("starter_catalog")
     bounds = catalog.agg(F.min("position").alias("lo"), F.max("position").alias("hi")).first()
-    if bounds["lo"] is None:
-        return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, 1, 0).limit(0)
-    return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, bounds["lo"], bounds["hi"])
+    lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (1, 0)
+    items = changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, lo, hi)
+    _write(changes.onboarding_items(items, catalog), "onboard_athletes", "items")
+    return items
 
 
 # --- streaming ------------------------------------------------------------------------
