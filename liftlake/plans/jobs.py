@@ -154,12 +154,16 @@ def export_json(
     spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None,
     today: dt.date | None = None,
 ) -> DataFrame:
-    """One JSON export document per athlete."""
+    """One JSON export document per athlete, written to an export folder and read back."""
     lake = Lake(spark, root)
     start, end = _export_args(lake, date_from, date_to, today)
     ses = analytics.export_sessions(lake.fact_sessions, start, end)
     sets = analytics.export_sets(lake.fact_sets, lake.dim_exercises, lake.fact_sessions, start, end)
-    return analytics.export_json(lake.table("athletes"), ses, sets, start, end)
+    documents = analytics.export_json(lake.table("athletes"), ses, sets, start, end)
+    # One JSON document per line, one line per athlete, in the export folder.
+    folder = f"{new_run_folder(spark, 'export_json')}/exports"
+    documents.write.mode("overwrite").json(folder)
+    return spark.read.schema(documents.schema).json(folder)
 
 
 # --- data quality -----------------------------------------------------------------
