@@ -153,3 +153,39 @@ def read_wearable(spark: SparkSession, bronze_root: str, kind: str, element_sche
     )
     rows = spark.read.schema(schema).json(f"{bronze_root}/{kind}")
     return rows.withColumn("synced_at", F.to_timestamp("_sync_timestamp"))
+
+
+def bronze_table(
+    spark: SparkSession, bronze_root: str, entity: str, date_from: str | None = None, date_to: str | None = None
+) -> DataFrame:
+    """Landed records of any change entity, typed as the silver models type them.
+
+    Keeps the keys, the change envelope and the ingest-day partition; ``date_from`` and
+    ``date_to`` bound the ingest day inclusively through the partition columns.
+    """
+    from liftlake.operators import silver
+
+    columns = {
+        "equipment": silver.equipment_columns, "exercises": silver.exercises_columns, "plans": silver.plans_columns,
+        "sessions": silver.sessions_columns, "sets": silver.sets_columns, "corrections": silver.corrections_columns,
+    }
+    lines = read_lines(spark, bronze_root, [entity])
+    day = F.concat_ws("-", *PARTITIONS)
+    if date_from is not None:
+        lines = lines.filter(day >= date_from)
+    if date_to is not None:
+        lines = lines.filter(day <= date_to)
+    m = F.from_json(F.col("value"), "MAP<STRING, STRING>")
+    rows = lines.select(m.alias("_m"), *PARTITIONS).select(
+        F.col("_m")["athlete_id"].cast("long").alias("athlete_id"),
+        F.col("_m")["PK"].alias("pk"), F.col("_m")["SK"].alias("sk"),
+        F.map_filter("_m", lambda k, _v: ~k.isin(ENVELOPE)).alias("fields"),
+        F.col("_m")["_cdc_event_name"].alias("_cdc_event_name"),
+        F.col("_m")["_cdc_timestamp"].alias("_cdc_timestamp"),
+        F.col("_m")["_cdc_sequence_number"].alias("_cdc_sequence_number"),
+        *PARTITIONS,
+    )
+    typed = columns[entity]() if entity in columns else [F.col("fields")]
+    return rows.select(
+        "athlete_id", "pk", "sk", *typed, "_cdc_event_name", "_cdc_timestamp", "_cdc_sequence_number", *PARTITIONS
+    )
