@@ -1,7 +1,7 @@
 """Bulk application of write requests against the store's current state.
 
 The app applies one request at a time.  Here a whole table of requests is
-judged at once: each athlete's requests are ordered by ``(received_at,
+handled at once: each athlete's requests are ordered by ``(received_at,
 request_id)``, sequential effects are expressed with ordered windows over the
 requests of one item (few rows each), and every request ends either applied or
 refused with a reason.  Ids and clocks are input columns, so reruns agree.
@@ -274,7 +274,7 @@ def session_admission(requests: DataFrame, sessions: DataFrame, plan_days: DataF
     days = plan_days.select("athlete_id", "plan_id", "day_number", F.lit(True).alias("_day_found")).dropDuplicates(
         ["athlete_id", "plan_id", "day_number"]
     )
-    judged = (
+    checked = (
         starts.join(open_stored.select("athlete_id", "_best", "_open_id"), "athlete_id", "left")
         .join(days, ["athlete_id", "plan_id", "day_number"], "left")
     )
@@ -283,11 +283,11 @@ def session_admission(requests: DataFrame, sessions: DataFrame, plan_days: DataF
         .when(F.col("_best").isNotNull(), F.lit("session_in_progress"))
         .when(F.col("_day_found").isNull(), F.lit("plan_day_not_found"))
     )
-    judged = judged.withColumn("_base", base_reason)
+    checked = checked.withColumn("_base", base_reason)
     # A session opened on day d ranks among the newest ten unless ten stored sessions are
     # dated after d, i.e. unless the tenth newest stored date is after d.
     tenth = recent.filter(F.col("_r") == RECENT_SESSIONS).select("athlete_id", F.col("date").alias("_tenth"))
-    judged = judged.join(tenth, "athlete_id", "left").withColumn(
+    checked = checked.join(tenth, "athlete_id", "left").withColumn(
         "_newer", F.when(F.col("_tenth") > F.date_format("_day", "yyyy-MM-dd"), F.lit(RECENT_SESSIONS)).otherwise(F.lit(0))
     )
     ordered = Window.partitionBy("athlete_id").orderBy(*request_order()).rowsBetween(Window.unboundedPreceding, -1)
@@ -300,7 +300,7 @@ def session_admission(requests: DataFrame, sessions: DataFrame, plan_days: DataF
         .when(blocking_before.isNotNull(), F.lit("session_in_progress"))
         .when(F.col("_day_found").isNull(), F.lit("plan_day_not_found"))
     )
-    out = judged.withColumn("_reason", reason)
+    out = checked.withColumn("_reason", reason)
     return out.select(
         "request_id", "athlete_id", F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"),
         F.when(F.col("_reason") == "session_in_progress", F.col("_open_id")).alias("open_session_id"),

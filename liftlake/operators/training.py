@@ -246,7 +246,7 @@ def last_working_set_asof(
     each exercise's set stream as probes.  A probe takes the last eligible set before it
     (``last(ignorenulls)``) and the running count of sets tells whether that set is among
     the ``scan`` newest before the start.  Both scans run per monthly chunk plus a small
-    prefix over chunk summaries.  Session status is judged as it is now.
+    prefix over chunk summaries.  Session status is taken as it is now.
     """
     probes = (
         session_slots(sessions.select("athlete_id", "session_id", "plan_id", "plan_day_number", "started_at"),
@@ -571,7 +571,7 @@ def set_edit_rescore(requests: DataFrame, sets: DataFrame, sessions: DataFrame)
 
     Requests are ``PUT /api/sessions/{id}/sets/{sid}`` with a JSON object body; the set must
     be in that session and the session in progress.  Present fields overwrite (explicit
-    nulls too); each request is judged against the stored rows and the last request of a
+    nulls too); each request is evaluated against the stored rows and the last request of a
     set gives its row.  A flag needs the new value above every stored effective set of the
     exercise in sessions that are not deleted, the set's own old row and later sets included.
     """

@@ -209,7 +209,7 @@ def dq_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- training logic ---------------------------------------------------------------
 def pr_detection(spark: SparkSession, root: str) -> DataFrame:
-    """e1RM and record flags of every current set, as judged when it was logged."""
+    """e1RM and record flags of every current set, as decided when it was logged."""
     lake = Lake(spark, root)
     return training.pr_detection(lake.sets_now, lake.sessions_now)
 
@@ -510,7 +510,7 @@ def stream_dead_letter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_pr_detection(spark: SparkSession, root: str) -> DataFrame:
-    """Record flags of sets judged as they arrive, until the stream is drained."""
+    """Record flags of sets scored as they arrive, until the stream is drained."""
     Lake(spark, root)
     run = new_run_folder(spark, "stream_pr_detection")
     _drain(pr_stream.start_pr_stream(_stream_of(spark, root, "change_records"), f"{run}/flags", f"{run}/checkpoint"))

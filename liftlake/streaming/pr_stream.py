@@ -1,10 +1,10 @@
-"""Record detection as sets arrive, the way the app judged them when they were logged.
+"""Record detection as sets arrive, the way the app decided them when they were logged.
 
 Changes are grouped by athlete and processed with ``applyInPandasWithState`` in
 ``(arrived_at, event_id)`` order.  The state of an athlete keeps the best weight
 and e1RM per exercise and session (so a session deleted later can be withdrawn
 from comparisons), the sessions currently deleted, and the set ids already
-judged.  State lives in the query's checkpoint and survives restarts.
+scored.  State lives in the query's checkpoint and survives restarts.
 """
 
 from __future__ import annotations
@@ -63,11 +63,11 @@ def stream_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge one athlete's newly arrived sets against that athlete's state."""
+def score_new_sets(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Score one athlete's newly arrived sets against that athlete's state."""
     (athlete_id,) = key
-    st = json.loads(state.get[0]) if state.exists else {"judged": [], "deleted": [], "best": {}}
-    judged, deleted, best = set(st["judged"]), set(st["deleted"]), st["best"]
+    st = json.loads(state.get[0]) if state.exists else {"scored": [], "deleted": [], "best": {}}
+    scored, deleted, best = set(st["scored"]), set(st["deleted"]), st["best"]
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["arrived_at", "event_id"], kind="stable")
     out = []
     for r in rows.itertuples(index=False):
@@ -77,9 +77,9 @@ def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             else:
                 deleted.discard(r.session_id)
             continue
-        if r.set_id in judged:
+        if r.set_id in scored:
             continue
-        judged.add(r.set_id)
+        scored.add(r.set_id)
         score = e1rm(r.weight_kg, r.reps)
         effective = r.set_type in EFFECTIVE_TYPES
         weight = None if r.weight_kg is None or pd.isna(r.weight_kg) else Decimal(str(r.weight_kg))
@@ -95,26 +95,26 @@ def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             new_w = old[0] if weight is None else str(max(weight, Decimal(old[0])) if old[0] is not None else weight)
             by_session[r.session_id] = [new_w, str(max(score, Decimal(old[1])))]
         out.append((athlete_id, r.set_id, r.exercise_id, float(score), weight_pr, e1rm_pr))
-    state.update((json.dumps({"judged": sorted(judged), "deleted": sorted(deleted), "best": best}),))
+    state.update((json.dumps({"scored": sorted(scored), "deleted": sorted(deleted), "best": best}),))
     yield pd.DataFrame(out, columns=["athlete_id", "set_id", "exercise_id", "estimated_1rm", "is_weight_pr", "is_e1rm_pr"])
 
 
 def record_flags(changes: DataFrame) -> DataFrame:
-    """The streaming plan: one output row per newly judged set.
+    """The streaming plan: one output row per newly scored set.
 
     The judging function is shipped to the executors by value, so they need not have
     this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return stream_rows(changes).groupBy("athlete_id").applyInPandasWithState(
-        judge, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        score_new_sets, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def start_pr_stream(
     changes: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, interval: str = "60 seconds"
 ) -> StreamingQuery:
-    """Write judged sets to a Parquet table (file sink, exactly-once across restarts)."""
+    """Write scored sets to a Parquet table (file sink, exactly-once across restarts)."""
     writer = (
         record_flags(changes).writeStream.format("parquet")
         .option("path", out_root)
