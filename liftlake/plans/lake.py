@@ -17,6 +17,19 @@ from liftlake.sources import wearable
 from liftlake.sources.tables import read_table
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Decoding the change log is CPU-bound; a log stored in a few large files would
+    otherwise be decoded by a few tasks.  A large log already has many partitions
+    and is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 class Lake:
     """Silver, gold and current-state models over the raw tables under ``root``."""
 
@@ -31,7 +44,7 @@ class Lake:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return self.table("change_records")
+        return spread(self.table("change_records"))
 
     def decoded(self, *entities: str) -> DataFrame:
         """Decoded change records of the given entities (all when none are given)."""
