@@ -1,5 +1,9 @@
 """Typed views of the store's current state, one per entity.
 
+Each view takes current-state rows, or decoded change rows together with ``keep``
+(the key and ordering columns), so a caller can type the columns before picking
+the latest change per key and shuffle typed columns instead of attribute maps.
+
 The input is :func:`liftlake.operators.cdc.current_state` (or a live snapshot):
 one row per key with ``athlete_id, entity, pk, sk, fields, cdc_timestamp``.
 Attributes are typed the way the silver models type them.
@@ -22,36 +26,36 @@ def _of(state: DataFrame, entity: str) -> DataFrame:
     return state.filter(F.col("entity") == entity)
 
 
-def state_sets(state: DataFrame) -> DataFrame:
+def state_sets(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current sets, typed as the silver sets are, plus their sort key."""
-    return _of(state, "sets").select("athlete_id", "sk", *silver.sets_columns())
+    return _of(state, "sets").select("athlete_id", "sk", *keep, *silver.sets_columns())
 
 
-def state_sessions(state: DataFrame) -> DataFrame:
+def state_sessions(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current sessions, typed as the silver sessions are, plus ``deleted_at``."""
     return _of(state, "sessions").select(
-        "athlete_id", *silver.sessions_columns(), attr("fields", "deleted_at").alias("deleted_at")
+        "athlete_id", *keep, *silver.sessions_columns(), attr("fields", "deleted_at").alias("deleted_at")
     )
 
 
-def state_exercises(state: DataFrame) -> DataFrame:
+def state_exercises(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current exercises, archived ones included."""
-    return _of(state, "exercises").select("athlete_id", *silver.exercises_columns())
+    return _of(state, "exercises").select("athlete_id", *keep, *silver.exercises_columns())
 
 
-def state_equipment(state: DataFrame) -> DataFrame:
+def state_equipment(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current equipment, archived items included."""
-    return _of(state, "equipment").select("athlete_id", *silver.equipment_columns())
+    return _of(state, "equipment").select("athlete_id", *keep, *silver.equipment_columns())
 
 
-def state_plans(state: DataFrame) -> DataFrame:
+def state_plans(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current plans."""
-    return _of(state, "plans").select("athlete_id", *silver.plans_columns())
+    return _of(state, "plans").select("athlete_id", *keep, *silver.plans_columns())
 
 
-def state_corrections(state: DataFrame) -> DataFrame:
+def state_corrections(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current correction audit records."""
-    return _of(state, "corrections").select("athlete_id", *silver.corrections_columns())
+    return _of(state, "corrections").select("athlete_id", *keep, *silver.corrections_columns())
 
 
 def parse_slots(text) -> F.Column:
@@ -69,12 +73,13 @@ def parse_slots(text) -> F.Column:
     )
 
 
-def state_plan_days(state: DataFrame) -> DataFrame:
+def state_plan_days(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current plan days with ``plan_id``, ``day_number``, ``day_name`` and the typed slot list."""
     f = "fields"
     return _of(state, "plan_days").select(
         "athlete_id",
         "sk",
+        *keep,
         silver.key_after(F.col("pk"), r"^PLAN#(.+)$").alias("plan_id"),
         attr(f, "day_number", "int").alias("day_number"),
         attr(f, "day_name").alias("day_name"),
@@ -82,11 +87,12 @@ def state_plan_days(state: DataFrame) -> DataFrame:
     )
 
 
-def state_notes(state: DataFrame) -> DataFrame:
+def state_notes(state: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Current exercise notes of sessions."""
     f = "fields"
     return _of(state, "session_exercise_notes").select(
         "athlete_id",
+        *keep,
         silver.key_after(F.col("pk"), r"^SESSION#(.+)$").alias("session_id"),
         silver.key_after(F.col("sk"), r"^EXNOTE#(.+)$").alias("exercise_id"),
         attr(f, "note_text").alias("note_text"),

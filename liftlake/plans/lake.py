@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from liftlake.functions.timefmt import use_utc
 from liftlake.operators import cdc, gold, silver, state
@@ -131,37 +132,45 @@ class Lake:
         """What the store holds now for the given entities (all when none are given)."""
         return cdc.current_state(self.decoded(*entities))
 
+    def _now(self, entity: str, view) -> DataFrame:
+        """The current rows of one entity, typed before the latest change per key is picked."""
+        keep = ["_pk", "_sk", "event_name", "cdc_timestamp", "cdc_sequence_number"]
+        rows = self.decoded(entity).withColumn("_pk", F.col("pk")).withColumn("_sk", F.col("sk"))
+        w = Window.partitionBy("athlete_id", "_pk", "_sk").orderBy(*cdc.sequence_order())
+        latest = view(rows, keep).withColumn("_rn", F.row_number().over(w))
+        return latest.filter((F.col("_rn") == 1) & (F.col("event_name") != "REMOVE")).drop("_rn", *keep)
+
     @cached_property
     def sets_now(self) -> DataFrame:
-        return state.state_sets(self.current_state("sets"))
+        return self._now("sets", state.state_sets)
 
     @cached_property
     def sessions_now(self) -> DataFrame:
-        return state.state_sessions(self.current_state("sessions"))
+        return self._now("sessions", state.state_sessions)
 
     @cached_property
     def exercises_now(self) -> DataFrame:
-        return state.state_exercises(self.current_state("exercises"))
+        return self._now("exercises", state.state_exercises)
 
     @cached_property
     def equipment_now(self) -> DataFrame:
-        return state.state_equipment(self.current_state("equipment"))
+        return self._now("equipment", state.state_equipment)
 
     @cached_property
     def plans_now(self) -> DataFrame:
-        return state.state_plans(self.current_state("plans"))
+        return self._now("plans", state.state_plans)
 
     @cached_property
     def plan_days_now(self) -> DataFrame:
-        return state.state_plan_days(self.current_state("plan_days"))
+        return self._now("plan_days", state.state_plan_days)
 
     @cached_property
     def corrections_now(self) -> DataFrame:
-        return state.state_corrections(self.current_state("corrections"))
+        return self._now("corrections", state.state_corrections)
 
     @cached_property
     def notes_now(self) -> DataFrame:
-        return state.state_notes(self.current_state("session_exercise_notes"))
+        return self._now("session_exercise_notes", state.state_notes)
 
 
 # The published models in build order.
