@@ -29,12 +29,6 @@ ENTITIES = [rule[0] for rule in ENTITY_RULES]
 # Changes older than this when they arrive are quarantined.
 MAX_AGE_SECONDS = 86_400
 
-DECODED_COLUMNS = [
-    "event_id", "athlete_id", "arrived_at", "entity", "event_name",
-    "pk", "sk", "fields", "cdc_timestamp", "cdc_sequence_number",
-]
-
-
 def _pk() -> Column:
     return F.col("dynamodb.Keys.PK.S")
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from liftlake.functions.tagged import attr
 from liftlake.operators import silver
 
-# A plan day's slot list, untagged.
-SLOT_SCHEMA = "ARRAY<STRUCT<exercise_id: STRING, `order`: INT, target_sets: INT, target_reps: STRING, set_type: STRING>>"
+# A plan day's slot list as untagged JSON: a list of maps.
 SLOT_TEXT_SCHEMA = "ARRAY<MAP<STRING, STRING>>"
 
 

@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from liftlake.functions.timefmt import timestamp_to_iso, ymd_parts
-from liftlake.operators.cdc import ENTITIES
 
 PARTITIONS = ["year", "month", "day"]
 # Attribute names the bronze record adds beside the item's own attributes.

@@ -43,6 +43,7 @@ def test_decode_untags_every_depth_and_formats_time(spark):
 
 
 def test_malformed_and_over_age_records_are_quarantined(spark):
+    # The cut-short and badly tagged images below are made up for the test.
     late = dt.datetime.fromtimestamp(EPOCH + 90_000, dt.timezone.utc).replace(tzinfo=None)
     rows = [
         change("1", 1, "INSERT", "EQ#a", "EQ#a", EPOCH, "1", '{"PK":{"S":"EQ#a"'),

@@ -27,6 +27,7 @@ def _req(spark, rows):
 
 
 def test_validation_gives_the_first_failing_rule(spark):
+    # Request bodies are made up for the test; the last one is deliberately cut short.
     rows = [
         (1, 1, 0, "POST", "/api/equipment", None, None, {"name": "Bar", "equipment_type": "bar"}),
         (2, 1, 0, "POST", "/api/equipment", None, None, {"name": "", "equipment_type": "band"}),
