@@ -40,8 +40,9 @@ def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_dead_letter(spark: SparkSession, root: str) -> DataFrame:
-    """Routed change records that cannot be landed, with the reason."""
-    return cdc.cdc_dead_letter(Lake(spark, root).changes)
+    """Routed change records that cannot be landed, with the reason, written to a dead-letter table."""
+    quarantined = cdc.cdc_dead_letter(Lake(spark, root).changes)
+    return spark.read.parquet(_write(quarantined, "cdc_dead_letter", "dead_letter"))
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
