@@ -211,13 +211,13 @@ def dq_report(spark: SparkSession, root: str) -> DataFrame:
 # --- training logic ---------------------------------------------------------------
 def pr_detection(spark: SparkSession, root: str) -> DataFrame:
     """e1RM and record flags of every current set, as decided when it was logged."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.pr_detection(lake.sets_now, lake.sessions_now)
 
 
 def pr_restatement(spark: SparkSession, root: str) -> DataFrame:
     """e1RM and record flags of every gold set restated from corrected values."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     deleted_at = lake.sessions_now.select("athlete_id", "session_id", "deleted_at")
     sessions = lake.stg_sessions.select("athlete_id", "session_id", "status").join(
         deleted_at, ["athlete_id", "session_id"], "left"
@@ -233,7 +233,7 @@ def last_working_set(spark: SparkSession, root: str) -> DataFrame:
 
 def last_working_set_asof(spark: SparkSession, root: str) -> DataFrame:
     """Per session and plan-day exercise, the last working set as of the session's start."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.last_working_set_asof(lake.sets_now, lake.sessions_now, lake.plan_days_now)
 
 
@@ -260,30 +260,30 @@ def _prescriptions(lake: Lake) -> DataFrame:
 
 def session_prescription(spark: SparkSession, root: str) -> DataFrame:
     """One prescription per session and plan-day slot."""
-    return _prescriptions(Lake(spark, root))
+    return _prescriptions(Lake(spark, root, pinned=None))
 
 
 def plate_loading(spark: SparkSession, root: str) -> DataFrame:
     """Plates per side for every barbell prescription."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.plate_loading(_prescriptions(lake), lake.exercises_now, lake.equipment_now)
 
 
 def planned_vs_logged(spark: SparkSession, root: str) -> DataFrame:
     """Planned set numbers matched to logged sets, with extras."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.planned_vs_logged(_prescriptions(lake), lake.sets_now)
 
 
 def session_progress(spark: SparkSession, root: str) -> DataFrame:
     """Logged against target sets per prescription slot."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.session_progress(_prescriptions(lake), lake.sets_now)
 
 
 def exercise_swap(spark: SparkSession, root: str) -> DataFrame:
     """Live replacement exercises of every prescription slot."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return training.exercise_swap(_prescriptions(lake), lake.exercises_now)
 
 
@@ -315,7 +315,7 @@ def correction_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:
     """One nested row per session."""
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, pinned=None)
     return views.session_detail(lake.sessions_now, lake.sets_now, lake.notes_now, lake.plans_now, lake.plan_days_now)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.timefmt import use_utc
 from liftlake.operators import cdc, gold, silver, state
+from liftlake.plans.workspace import pin
 from liftlake.sources import wearable
 from liftlake.sources.tables import read_table
 
@@ -31,13 +32,41 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+# Above this much raw change log (bytes on storage), a job that reads several
+# entities in many branches decodes the log once and writes its current-state
+# tables once, instead of parsing the log again in every branch.  Below it one
+# lazily planned job is faster: each written table costs a Spark job, which
+# dominates on a log of a few megabytes (measured 10-20% slower at 5.6 MB).
+PIN_ABOVE_BYTES = 1 << 30
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``; for a plain scan, the bytes of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Lake:
-    """Silver, gold and current-state models over the raw tables under ``root``."""
+    """Silver, gold and current-state models over the raw tables under ``root``.
+
+    With ``pinned=True`` the change log is decoded once, on first use, for every
+    entity and written to a new folder under the shared checkpoint folder,
+    partitioned by entity; each current-state table is then built once from its
+    entity's partition and written too.  Jobs whose plans read several entities
+    in many branches ask for ``pinned=None``: pinned when the log is larger than
+    ``PIN_ABOVE_BYTES``.  The results are the same either way.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pinned: bool | None = False):
         use_utc(spark)
         self.spark = spark
         self.root = root
+        self._pin_request = pinned
+
+    @cached_property
+    def pinned(self) -> bool:
+        if self._pin_request is not None:
+            return self._pin_request
+        return stored_bytes(self.table("change_records")) > PIN_ABOVE_BYTES
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
@@ -49,7 +78,15 @@ class Lake:
 
     def decoded(self, *entities: str) -> DataFrame:
         """Decoded change records of the given entities (all when none are given)."""
-        return cdc.cdc_decode(self.changes, list(entities) if entities else None)
+        if not self.pinned:
+            return cdc.cdc_decode(self.changes, list(entities) if entities else None)
+        rows = self._decoded_once
+        return rows.filter(F.col("entity").isin(*entities)) if entities else rows
+
+    @cached_property
+    def _decoded_once(self) -> DataFrame:
+        rows = cdc.cdc_decode(self.changes)
+        return pin(rows, "decoded", partition_by="entity").select(*rows.columns)
 
     # --- silver -----------------------------------------------------------------
     @cached_property
@@ -138,7 +175,8 @@ class Lake:
         rows = self.decoded(entity).withColumn("_pk", F.col("pk")).withColumn("_sk", F.col("sk"))
         w = Window.partitionBy("athlete_id", "_pk", "_sk").orderBy(*cdc.sequence_order())
         latest = view(rows, keep).withColumn("_rn", F.row_number().over(w))
-        return latest.filter((F.col("_rn") == 1) & (F.col("event_name") != "REMOVE")).drop("_rn", *keep)
+        now = latest.filter((F.col("_rn") == 1) & (F.col("event_name") != "REMOVE")).drop("_rn", *keep)
+        return pin(now, f"{entity}_now") if self.pinned else now
 
     @cached_property
     def sets_now(self) -> DataFrame:

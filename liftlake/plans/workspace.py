@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,20 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/liftlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df: DataFrame, name: str = "pinned", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back, cutting its lineage.
+
+    For an input that a job reads in several branches: Spark does not reuse a
+    sub-plan whose branches prune different columns, so without this each branch
+    would scan and parse the raw change log again.  One pass writes the table;
+    each branch then reads only its columns (and, with ``partition_by``, only its
+    partitions), and the join planner sees the real size.  The table lives on the
+    shared folder, so losing an executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return spark.read.parquet(path)
