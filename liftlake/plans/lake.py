@@ -51,12 +51,12 @@ class Lake:
     With ``pinned=True`` the change log is decoded once, on first use, for every
     entity and written to a new folder under the shared checkpoint folder,
     partitioned by entity; each current-state table is then built once from its
-    entity's partition and written too.  Jobs whose plans read several entities
-    in many branches ask for ``pinned=None``: pinned when the log is larger than
-    ``PIN_ABOVE_BYTES``.  The results are the same either way.
+    entity's partition and written too.  By default (``pinned=None``) a lake is
+    pinned when its log is larger than ``PIN_ABOVE_BYTES``; ``False`` keeps every
+    model lazy.  The results are the same either way.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pinned: bool | None = False):
+    def __init__(self, spark: SparkSession, root: str, pinned: bool | None = None):
         use_utc(spark)
         self.spark = spark
         self.root = root

@@ -57,10 +57,14 @@ def ingest_wearable(recovery_pages: DataFrame, sleep_pages: DataFrame, bronze_ro
 
 
 class BronzeLake(Lake):
-    """The models built from landed bronze instead of the raw tables."""
+    """The models built from landed bronze instead of the raw tables.
+
+    Bronze is already written and split by entity, and the refresh writes every
+    model it builds, so nothing here is pinned.
+    """
 
     def __init__(self, spark: SparkSession, root: str, changes_root: str, wearable_root: str):
-        super().__init__(spark, root)
+        super().__init__(spark, root, pinned=False)
         self.changes_root = changes_root
         self.wearable_root = wearable_root
 

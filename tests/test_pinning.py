@@ -9,7 +9,10 @@ import pytest
 from conftest import as_multiset
 from liftlake.plans import jobs, lake
 
-JOBS = ["pr_detection", "pr_restatement", "plate_loading", "planned_vs_logged", "session_detail"]
+JOBS = [
+    "pr_detection", "pr_restatement", "plate_loading", "planned_vs_logged", "session_detail",
+    "agg_exercise_progression", "export_json",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -21,8 +24,9 @@ def test_pinned_and_lazy_plans_agree(spark, data_dir, monkeypatch, name, tables)
     lazy = job(spark, root)
     monkeypatch.setattr(lake, "PIN_ABOVE_BYTES", -1)
     pinned = job(spark, root)
-    assert "_now-" not in lazy._jdf.queryExecution().executedPlan().toString()
-    assert "_now-" in pinned._jdf.queryExecution().executedPlan().toString()
+    if name != "export_json":
+        assert "/liftlake/" not in lazy._jdf.queryExecution().executedPlan().toString()
+        assert "/liftlake/" in pinned._jdf.queryExecution().executedPlan().toString()
     assert lazy.columns == pinned.columns
     assert as_multiset(pinned.collect()) == as_multiset(lazy.collect())
 
