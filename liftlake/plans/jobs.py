@@ -22,6 +22,18 @@ from liftlake.sources.tables import table_path
 from liftlake.streaming import alarms, cdc_stream, pr_stream
 
 
+# Jobs whose plans read several entities in many branches (record detection,
+# prescriptions and what builds on them, nested session views) decode the log once
+# and write their current-state tables at any size: measured faster even on a
+# 5 MB log, and at scale they would otherwise parse the log once per branch.
+# Other jobs leave the choice to the lake's size check.
+PIN_BRANCHING_JOBS = True
+
+
+def _branching_lake(spark: SparkSession, root: str) -> Lake:
+    return Lake(spark, root, pinned=PIN_BRANCHING_JOBS or None)
+
+
 def data_today(lake: Lake) -> dt.date:
     """The UTC day of the newest change record: the 'today' of a run over these tables."""
     newest = lake.changes.agg(F.max("arrived_at").alias("t")).first()["t"]
@@ -211,13 +223,13 @@ def dq_report(spark: SparkSession, root: str) -> DataFrame:
 # --- training logic ---------------------------------------------------------------
 def pr_detection(spark: SparkSession, root: str) -> DataFrame:
     """e1RM and record flags of every current set, as decided when it was logged."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.pr_detection(lake.sets_now, lake.sessions_now)
 
 
 def pr_restatement(spark: SparkSession, root: str) -> DataFrame:
     """e1RM and record flags of every gold set restated from corrected values."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     deleted_at = lake.sessions_now.select("athlete_id", "session_id", "deleted_at")
     sessions = lake.stg_sessions.select("athlete_id", "session_id", "status").join(
         deleted_at, ["athlete_id", "session_id"], "left"
@@ -233,7 +245,7 @@ def last_working_set(spark: SparkSession, root: str) -> DataFrame:
 
 def last_working_set_asof(spark: SparkSession, root: str) -> DataFrame:
     """Per session and plan-day exercise, the last working set as of the session's start."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.last_working_set_asof(lake.sets_now, lake.sessions_now, lake.plan_days_now)
 
 
@@ -260,30 +272,30 @@ def _prescriptions(lake: Lake) -> DataFrame:
 
 def session_prescription(spark: SparkSession, root: str) -> DataFrame:
     """One prescription per session and plan-day slot."""
-    return _prescriptions(Lake(spark, root))
+    return _prescriptions(_branching_lake(spark, root))
 
 
 def plate_loading(spark: SparkSession, root: str) -> DataFrame:
     """Plates per side for every barbell prescription."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.plate_loading(_prescriptions(lake), lake.exercises_now, lake.equipment_now)
 
 
 def planned_vs_logged(spark: SparkSession, root: str) -> DataFrame:
     """Planned set numbers matched to logged sets, with extras."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.planned_vs_logged(_prescriptions(lake), lake.sets_now)
 
 
 def session_progress(spark: SparkSession, root: str) -> DataFrame:
     """Logged against target sets per prescription slot."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.session_progress(_prescriptions(lake), lake.sets_now)
 
 
 def exercise_swap(spark: SparkSession, root: str) -> DataFrame:
     """Live replacement exercises of every prescription slot."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return training.exercise_swap(_prescriptions(lake), lake.exercises_now)
 
 
@@ -315,7 +327,7 @@ def correction_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def session_detail(spark: SparkSession, root: str) -> DataFrame:
     """One nested row per session."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     return views.session_detail(lake.sessions_now, lake.sets_now, lake.notes_now, lake.plans_now, lake.plan_days_now)
 
 

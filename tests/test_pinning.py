@@ -20,8 +20,10 @@ JOBS = [
 def test_pinned_and_lazy_plans_agree(spark, data_dir, monkeypatch, name, tables):
     root = os.path.join(data_dir, tables)
     job = getattr(jobs, name)
+    monkeypatch.setattr(jobs, "PIN_BRANCHING_JOBS", False)
     monkeypatch.setattr(lake, "PIN_ABOVE_BYTES", 1 << 62)
     lazy = job(spark, root)
+    monkeypatch.setattr(jobs, "PIN_BRANCHING_JOBS", True)
     monkeypatch.setattr(lake, "PIN_ABOVE_BYTES", -1)
     pinned = job(spark, root)
     if name != "export_json":

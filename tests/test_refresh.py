@@ -54,6 +54,6 @@ def test_refresh_from_bronze_equals_models_from_landable_records(spark, sf001, s
     assert sum(1 for k in report if k[0] == "test") == 91
     published = spark.read.parquet(os.path.join(scratch_dir, "lake", "gold", "fact_sets"))
     assert {"year", "month"} <= set(published.columns)
-    assert spark.catalog.tableExists("fact_sets", "gold")
+    assert spark.catalog.tableExists("gold.fact_sets")
     got = spark.table("silver.stg_sets")
     assert _rows(got.select(*sorted(got.columns))) == _rows(direct.stg_sets.select(*sorted(got.columns)))
