@@ -41,8 +41,14 @@ PIN_ABOVE_BYTES = 1 << 30
 
 
 def stored_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; for a plain scan, the bytes of its files."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The optimizer's size estimate of ``df``; for a plain scan, the bytes of its files.
+
+    A session without a JVM handle (Spark Connect) reports 0, which keeps the lazy plan.
+    """
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
+        return 0
+    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 class Lake:
