@@ -44,6 +44,10 @@ def pin(df: DataFrame, name: str = "pinned", partition_by: str | None = None) ->
     """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    # Rebalanced on the partition column before a partitioned write, so each folder gets
+    # a few files of the advisory size: adaptive execution splits a hot value over many
+    # tasks and packs small ones together, instead of every scan task writing a file
+    # into every folder.
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return spark.read.parquet(path)
