@@ -32,11 +32,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-# Above this much raw change log (bytes on storage), a job that reads several
-# entities in many branches decodes the log once and writes its current-state
-# tables once, instead of parsing the log again in every branch.  Below it one
-# lazily planned job is faster: each written table costs a Spark job, which
-# dominates on a log of a few megabytes (measured 10-20% slower at 5.6 MB).
+# Above this much raw change log (bytes on storage), every lake decodes the log
+# once for all entities and writes its current-state tables once, so a job scans
+# the raw log once however many entities and branches it reads.  Below it, a job
+# that reads each entity once is faster lazily: each written table costs a Spark
+# job, which dominates on a log of a few megabytes.
 PIN_ABOVE_BYTES = 1 << 30
 
 
@@ -92,7 +92,7 @@ class Lake:
     @cached_property
     def _decoded_once(self) -> DataFrame:
         rows = cdc.cdc_decode(self.changes)
-        return pin(rows, "decoded", partition_by="entity").select(*rows.columns)
+        return pin(rows, "decoded", partition_by="entity")
 
     # --- silver -----------------------------------------------------------------
     @cached_property

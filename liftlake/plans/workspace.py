@@ -50,4 +50,5 @@ def pin(df: DataFrame, name: str = "pinned", partition_by: str | None = None) ->
     # into every folder.
     writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # Read under the written schema: a partitioned write of no rows leaves no files to infer it from.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import as_multiset
-from liftlake.plans import jobs, lake
+from liftlake.plans import jobs, lake, workspace
 
 JOBS = [
     "pr_detection", "pr_restatement", "plate_loading", "planned_vs_logged", "session_detail",
@@ -36,3 +36,15 @@ def test_pinned_and_lazy_plans_agree(spark, data_dir, monkeypatch, name, tables)
 def test_size_check_reads_the_stored_bytes(spark, sf001):
     size = lake.stored_bytes(spark.read.parquet(os.path.join(sf001, "change_records.parquet")))
     assert size == os.path.getsize(os.path.join(sf001, "change_records.parquet"))
+
+
+@pytest.mark.parametrize("partition_by", [None, "entity"])
+def test_pin_keeps_schema_and_rows_including_empty_input(spark, partition_by):
+    rows = [("sets", 1, None), ("sessions", 2, "x"), ("sets", 1, None)]
+    df = spark.createDataFrame(rows, "entity STRING, n BIGINT, note STRING")
+    back = workspace.pin(df, "pin-test", partition_by=partition_by)
+    assert back.schema == df.schema
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+    empty = workspace.pin(df.filter("n < 0"), "pin-test", partition_by=partition_by)
+    assert empty.schema == df.schema
+    assert empty.count() == 0
