@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftlake.operators import cdc
@@ -42,8 +43,10 @@ def test_stream_landing_survives_a_restart(spark, sf001, scratch_dir):
     assert cdc_stream.quarantined(spark, run).count() == dead.count()
 
 
-def test_record_stream_does_not_depend_on_stops(spark, sf001, scratch_dir):
-    changes = spark.read.parquet(os.path.join(sf001, "change_records.parquet"))
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_record_stream_does_not_depend_on_stops(spark, data_dir, tables, scratch_dir):
+    # The odd tables carry nulls and repeated deliveries of one record.
+    changes = spark.read.parquet(os.path.join(data_dir, tables, "change_records.parquet"))
     middle = changes.agg(F.percentile_approx(F.unix_micros("arrived_at"), 0.5).alias("m")).first()["m"]
     incoming = os.path.join(scratch_dir, "incoming")
     changes.filter(F.unix_micros("arrived_at") < middle).coalesce(1).write.parquet(os.path.join(incoming, "a"))
