@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.llm import line_quality, sharding, source_mixing, warc
+from liftlake.llm import decontamination, license_scan, line_quality, sharding, source_mixing, warc
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources.tables import read_table
 
@@ -39,3 +39,13 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars"
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item and the edits between them."""
+    return decontamination.leaked_items(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The license notices of every document, with their coverage and place; an empty list where there are none."""
+    return license_scan.license_notices(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")

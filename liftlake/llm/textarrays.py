@@ -56,13 +56,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
+#: Everything but ASCII digits, lower-case ASCII letters and the bytes of other characters.
+IS_MARK = np.ones(256, bool)
+IS_MARK[ord("0") : ord("9") + 1] = IS_MARK[ord("a") : ord("z") + 1] = IS_MARK[128:] = False
+
+
 class Chunk:
-    """Some consecutive texts of a column with the byte ranges of their words."""
+    """Some consecutive texts of a column with the byte ranges of their words, which bytes in ``breaks`` end."""
 
-    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = IS_SPACE):
         self.first, self.data, self.offsets = first, data, offsets
         self.texts = len(offsets) - 1
-        inside = ~IS_SPACE[data]
+        inside = ~breaks[data]
         begins, ends = inside.copy(), inside.copy()
         if len(data):
             begins[1:] &= ~inside[:-1]
@@ -95,13 +100,13 @@ class Chunk:
         return self.hasher()(self.starts, self.ends)
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES, breaks: np.ndarray = IS_SPACE) -> Iterator[Chunk]:
     """The column in chunks of about ``size`` bytes of whole texts."""
     data, offsets = text_bytes(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = min(rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1))
-        yield Chunk(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        yield Chunk(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], breaks)
         row = end
 
 
