@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.llm import decontamination, license_scan, line_quality, sharding, source_mixing, warc
+from liftlake.llm import decontamination, license_scan, line_quality, near_duplicates, sharding, source_mixing, warc
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """The license notices of every document, with their coverage and place; an empty list where there are none."""
     return license_scan.license_notices(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its least doc_id."""
+    return near_duplicates.duplicate_groups(read_table(spark, tables, "documents")).drop("text_hash")
