@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.llm import decontamination, license_scan, line_quality, near_duplicates, sharding, source_mixing, warc
+from liftlake.llm import decontamination, language_id, license_scan, line_quality, lm_scoring, near_duplicates, sharding, source_mixing, warc
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources.tables import read_table
 
@@ -54,3 +54,17 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that every document belongs to, named by its least doc_id."""
     return near_duplicates.duplicate_groups(read_table(spark, tables, "documents")).drop("text_hash")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document's text, from a model that never sees a quarter of them (held_out)."""
+    documents = read_table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    marked = documents.withColumn("held_out", held_out)
+    model = language_id.fit_language_model(marked.filter("NOT held_out").select("text", "lang"))
+    return language_id.predict_languages(marked.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is under the n-grams of all others."""
+    return lm_scoring.stupid_backoff(read_table(spark, tables, "documents"))
