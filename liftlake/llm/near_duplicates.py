@@ -222,6 +222,21 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
 
 
+def mostly_linked(texts: DataFrame, linked: DataFrame) -> DataFrame:
+    """Drop most texts whose node isn't in ``linked``, without moving any text.
+
+    A bitmap of 2**24 bits, 2 MB whatever the number of nodes, is broadcast.  It lets some other texts through, so an exact
+    join must follow.
+    """
+    slot = F.pmod(F.xxhash64("node"), F.lit(1 << 24))
+    bits = linked.select(F.bitmap_bucket_number(slot).alias("_bucket"), F.bitmap_bit_position(slot).alias("_bit"))
+    bitmap = F.broadcast(bits.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    placed = texts.withColumn("_bucket", F.bitmap_bucket_number(slot)).withColumn("_bit", F.bitmap_bit_position(slot))
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    is_set = F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1
+    return placed.join(bitmap, "_bucket").filter(is_set).select(*texts.columns)
+
+
 def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """The links (a, b) whose texts have at least the given weighted Jaccard similarity."""
 
@@ -248,7 +263,8 @@ def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, simi
         return pa.array([one(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
     linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    held = texts.join(linked, "node", "left_semi").dropDuplicates(["node"]).select("node", features("text").alias("features"))
+    near = mostly_linked(texts, linked)
+    held = near.join(linked, "node", "left_semi").dropDuplicates(["node"]).select("node", features("text").alias("features"))
     held = pin(held, "features")
     left = links.join(held.select(F.col("node").alias("a"), F.col("features").alias("left")), "a")
     both = left.join(held.select(F.col("node").alias("b"), F.col("features").alias("right")), "b")
