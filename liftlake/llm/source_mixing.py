@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlake.llm.numbering import number_rows
+from liftlake.plans.workspace import pin
 
 #: A run of characters that are not ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,6 +97,7 @@ def mix_sources(
     """
     columns = [c for c in ("doc_id", "source", "text_hash") if c in documents.columns or c == "text_hash"]
     sized = documents.select("doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("text_hash"))
+    sized = pin(sized, "document-sizes")
     lengths = sized.groupBy("source", "size").agg(F.count("*").alias("documents"))
     targets = source_targets(sized.select("source", "size"), list(weights), share, repeats)
     known = targets.select(F.col("source").alias("of"), "source_size", "target")
