@@ -104,7 +104,7 @@ def frequent_lines(documents: DataFrame, max_share: float, min_documents: int) -
     hosts = documents.select(F.xxhash64("source").alias("host"), text_counts("text")["content_key"].alias("content"))
     sizes = hosts.distinct().groupBy("host").agg(F.count("*").alias("of"))
     above = (F.col("n") >= min_documents) & (F.col("n") > F.col("of") * max_share)
-    return seen.filter(F.col("n") >= min_documents).join(sizes, "host").filter(above).groupBy("host").agg(F.collect_list("line").alias("frequent"))
+    return seen.filter(F.col("n") >= min_documents).join(sizes, "host").filter(above).groupBy("host").agg(F.collect_list("line").alias("_frequent"))
 
 
 def judge_documents(
@@ -128,10 +128,10 @@ def judge_documents(
         F.transform(line, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("chars"))).alias("_lines"),
     )
     frequent = frequent_lines(documents, max_share, min_documents).select(
-        F.col("host").alias("_host"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), "frequent"
+        F.col("host").alias("_host"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), "_frequent"
     )
     met = measured.join(frequent, ["_host", "_salt"], "left")
-    is_frequent = lambda key: F.coalesce(F.array_contains("frequent", key), F.lit(False))
+    is_frequent = lambda key: F.coalesce(F.array_contains("_frequent", key), F.lit(False))
     chars = lambda lines: F.coalesce(F.aggregate(lines, F.lit(0).cast("long"), lambda total, x: total + x["chars"]), F.lit(0))
     removed = chars(F.filter("_lines", lambda x: is_frequent(x["key"])))
     judged = met.select(*[c for c in met.columns if c not in ("_counts", *COUNTS)], "_counts.*", removed.alias("removed_chars"), chars(F.col("_lines")).alias("_chars"))
