@@ -264,7 +264,8 @@ def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, simi
 
     linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     near = mostly_linked(texts, linked)
-    held = near.join(linked, "node", "left_semi").dropDuplicates(["node"]).select("node", features("text").alias("features"))
+    # An inner join, as Spark would move a semi join ahead of the bitmap.
+    held = near.join(linked, "node").dropDuplicates(["node"]).select("node", features("text").alias("features"))
     held = pin(held, "features")
     left = links.join(held.select(F.col("node").alias("a"), F.col("features").alias("left")), "a")
     both = left.join(held.select(F.col("node").alias("b"), F.col("features").alias("right")), "b")
