@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from liftlake.llm.textarrays import Chunk, chunks, mix, sums, windows
+from liftlake.plans.workspace import pin
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -88,23 +89,20 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0"))
 
 
-def frequent_lines(documents: DataFrame, max_share: float, min_documents: int) -> DataFrame:
-    """Per host (column source), the keys of the lines found in too many of its distinct documents.
+def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
+    """Per host, the keys of the lines found in too many of its distinct documents: _host and _frequent.
 
-    Copies and near copies count as one document, so the lines of a document copied many times
-    don't look like boilerplate.  A line counts once per document.  The keys of a host
-    number at most its lines per document divided by ``max_share``, whatever its size.
+    ``measured`` has a row per document with _host, _content and _lines.  Copies and near copies count as one
+    document, so the lines of a document copied many times don't look like boilerplate.  A line counts once per
+    document.  The keys of a host number at most its lines per document divided by
+    ``max_share``, whatever its size.
     """
-    lines = documents.select(
-        F.xxhash64("source").alias("host"),
-        text_counts("text")["content_key"].alias("content"),
-        F.explode(F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), line_key))).alias("line"),
-    )
-    seen = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    hosts = documents.select(F.xxhash64("source").alias("host"), text_counts("text")["content_key"].alias("content"))
-    sizes = hosts.distinct().groupBy("host").agg(F.count("*").alias("of"))
-    above = (F.col("n") >= min_documents) & (F.col("n") > F.col("of") * max_share)
-    return seen.filter(F.col("n") >= min_documents).join(sizes, "host").filter(above).groupBy("host").agg(F.collect_list("line").alias("_frequent"))
+    filled = F.filter("_lines", lambda x: x["chars"] > 0)
+    lines = measured.select("_host", "_content", F.explode(F.array_distinct(F.transform(filled, lambda x: x["key"]))).alias("line"))
+    seen = lines.distinct().groupBy("_host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents)
+    sizes = measured.select("_host", "_content").distinct().groupBy("_host").agg(F.count("*").alias("of"))
+    above = seen.join(sizes, "_host").filter(F.col("n") > F.col("of") * max_share)
+    return above.groupBy("_host").agg(F.collect_list("line").alias("_frequent"))
 
 
 def judge_documents(
@@ -127,8 +125,9 @@ def judge_documents(
         text_counts("text").alias("_counts"),
         F.transform(line, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("chars"))).alias("_lines"),
     )
-    frequent = frequent_lines(documents, max_share, min_documents).select(
-        F.col("host").alias("_host"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), "_frequent"
+    measured = pin(measured.withColumn("_content", F.col("_counts.content_key")), "measured")
+    frequent = frequent_lines(measured, max_share, min_documents).select(
+        "_host", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), "_frequent"
     )
     met = measured.join(frequent, ["_host", "_salt"], "left")
     is_frequent = lambda key: F.coalesce(F.array_contains("_frequent", key), F.lit(False))
