@@ -57,7 +57,7 @@ def balance(sizes: np.ndarray, shards: int) -> np.ndarray:
 def text_key(text: str = "text") -> list:
     """Columns that are equal for equal texts: two hashes and the size in bytes plus one."""
     return [
-        F.xxhash64(text).alias("text_hash"),
+        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"),
         F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
     ]
