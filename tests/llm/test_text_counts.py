@@ -78,7 +78,10 @@ def test_quality_counts_match_a_plain_model(documents):
 
 
 def test_shared_lines_are_removed_but_copies_are_not_boilerplate(spark):
-    body = lambda i, n: "\n".join(" ".join(f"b{i}l{k}w{j}" for j in range(12)) for k in range(n))
+    def body(i, lines):
+        words = np.random.default_rng(i).choice(list("abcdefghijklmnop"), (lines, 12, 6))
+        return "\n".join(" ".join("".join(word) for word in line) for line in words)
+
     notice = "Subscribe to our newsletter 42 times for more stories like this one"
     rows = [(i, f"{notice}\n{body(i, 3)}", "news") for i in range(40)]
     rows += [(100 + i, body(999, 4), "news") for i in range(30)]  # copies of one document
