@@ -16,25 +16,25 @@ SNAP_KG = 2.5
 def estimated_1rm(weight_kg: Column, reps: Column) -> Column:
     """Epley e1RM, ``weight × (1 + reps/30)`` to 0.01 kg, as 28-digit decimal arithmetic gives it.
 
-    Worked in integer hundredths ``c``: ``c × (30 + reps) = 30q + m``.  Away from a
-    tie (``m ≠ 15``) this is plain rounding.  At a tie the rounding of ``reps/30``
+    Worked in integer milligrams ``c``, so weights keep six decimals: ``c × (30 + reps) =
+    300000q + m`` with ``q`` in hundredths.  Away from a tie (``m ≠ 150000``) this is plain rounding.  At a tie the rounding of ``reps/30``
     to 28 significant digits tips the product: when ``reps`` is not a multiple of
-    3 and ``2c > 3·10^(digits(q) − 1)`` it rounds up for ``reps ≡ 2 (mod 3)`` and
+    3 and twice the weight in hundredths exceeds ``3·10^(digits(q) − 1)`` it rounds up for ``reps ≡ 2 (mod 3)`` and
     down otherwise; other ties go to even.  Zero when either input is null or ≤ 0.
     """
-    c = F.bround(weight_kg * F.lit(100), 0).cast("long")
+    c = F.bround(weight_kg * F.lit(1_000_000), 0).cast("long")
     r = reps.cast("long")
     n = c * (F.lit(30) + r)
-    q = F.floor(n / F.lit(30)).cast("long")
-    m = n - q * F.lit(30)
+    q = F.floor(n / F.lit(300_000)).cast("long")
+    m = n - q * F.lit(300_000)
     digits = F.length(q.cast("string"))
     scale = F.pow(F.lit(10.0), digits - F.lit(1))
-    tipped = ((r % F.lit(3)) != 0) & ((c * F.lit(2)).cast("double") > F.lit(3.0) * scale)
+    tipped = ((r % F.lit(3)) != 0) & ((c * F.lit(2)).cast("double") > F.lit(30_000.0) * scale)
     tie = (
         F.when(tipped, F.when((r % F.lit(3)) == 2, q + 1).otherwise(q))
         .otherwise(F.when((q % F.lit(2)) == 0, q).otherwise(q + 1))
     )
-    hundredths = F.when(m < 15, q).when(m > 15, q + 1).otherwise(tie)
+    hundredths = F.when(m < 150_000, q).when(m > 150_000, q + 1).otherwise(tie)
     valid = weight_kg.isNotNull() & reps.isNotNull() & (weight_kg > 0) & (reps > 0)
     return F.when(valid, hundredths.cast("double") / F.lit(100.0)).otherwise(F.lit(0.0))
 

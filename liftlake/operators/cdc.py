@@ -181,6 +181,27 @@ def current_state(decoded: DataFrame) -> DataFrame:
     )
 
 
+def item_versions(decoded: DataFrame) -> DataFrame:
+    """Every version of every item with the time span in which it held; replayed records count once.
+
+    Versions of a key are numbered in the order of its changes and go on after a removal, which
+    ends the version before it.
+    """
+    key = ["athlete_id", "pk", "sk"]
+    once = decoded.dropDuplicates([*key, "event_id"])
+    in_order = Window.partitionBy(*key).orderBy(
+        F.col("cdc_timestamp").asc_nulls_first(), F.length("cdc_sequence_number").asc_nulls_first(),
+        F.col("cdc_sequence_number").asc_nulls_first(),
+    )
+    held = (F.col("event_name") != "REMOVE").cast("int")
+    return once.select(
+        "athlete_id", "entity", "pk", "sk", "event_name",
+        F.sum(held).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+        F.col("cdc_timestamp").alias("valid_from"), F.lead("cdc_timestamp").over(in_order).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"), "fields",
+    ).filter(F.col("event_name") != "REMOVE").drop("event_name")
+
+
 SNAPSHOT_COLUMNS = ["athlete_id", "entity", "pk", "sk", "event_name", "fields", "cdc_timestamp", "cdc_sequence_number"]
 
 

@@ -577,7 +577,7 @@ def correction_audit(requests: DataFrame, report: DataFrame) -> DataFrame:
     applied = report.filter(F.col("outcome") == "applied").select("request_id")
     m = body_map()
     return requests.join(applied, "request_id").select(
-        "athlete_id",
+        "request_id", "athlete_id",
         stable_id("correction", F.col("request_id")).alias("correction_id"),
         _val(m, "set_id").alias("set_id"), _val(m, "session_id").alias("session_id"),
         _val(m, "field").alias("field"), _val(m, "old_value").alias("old_value"),

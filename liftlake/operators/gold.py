@@ -169,6 +169,13 @@ def agg_exercise_progression(fact_sets_df: DataFrame, stg_sessions: DataFrame, d
     )
 
 
+def session_volume_by_muscle_group(weekly: DataFrame) -> DataFrame:
+    """Effective sets and load per athlete, muscle group and week, from the weekly progression of its exercises."""
+    return weekly.groupBy("athlete_id", "muscle_group", "week_start").agg(
+        F.sum("total_sets").alias("total_sets"), F.sum("weekly_total_load").alias("weekly_total_load")
+    )
+
+
 def agg_recovery_performance(fact_sessions_df: DataFrame, fact_recovery_df: DataFrame) -> DataFrame:
     """Each completed session paired with the recovery rows of its date (no aggregation)."""
     rec = fact_recovery_df.select("athlete_id", "date", "recovery_score", "hrv_rmssd", "resting_heart_rate")

@@ -8,12 +8,11 @@ take the day of the newest change record, so reruns over the same input agree.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.operators import analytics, cdc, changes, quality, training, views
+from liftlake.operators import analytics, cdc, changes, gold, quality, training, views
 from liftlake.plans import refresh
 from liftlake.plans.lake import Lake
 from liftlake.plans.workspace import new_run_folder
@@ -62,6 +61,11 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).current_state()
 
 
+def item_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The full history of every stored item."""
+    return cdc.item_versions(Lake(spark, root).decoded())
+
+
 def session_notes(spark: SparkSession, root: str) -> DataFrame:
     """Current exercise notes of sessions."""
     return views.session_notes(Lake(spark, root).notes_now)
@@ -100,6 +104,11 @@ def latest_corrections(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).latest_corrections
 
 
+def session_volume_by_muscle_group(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly effective sets and load per muscle group."""
+    return gold.session_volume_by_muscle_group(Lake(spark, root).agg_exercise_progression)
+
+
 # --- analytics --------------------------------------------------------------------
 def progression(spark: SparkSession, root: str, exercise_id: str | None = None) -> DataFrame:
     """Weekly progression of one exercise, or of all."""
@@ -449,6 +458,13 @@ def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def correction_audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The audit record of every applied correction."""
+    lake = Lake(spark, root)
+    requests = lake.table("api_requests")
+    return changes.correction_audit(requests, changes.apply_corrections(requests, lake.sets_now))
+
+
 def _plan_changes(lake: Lake) -> tuple[DataFrame, DataFrame]:
     requests = lake.table("api_requests")
     replaced = changes.replace_plan_days(requests, lake.plans_now)
@@ -496,7 +512,9 @@ def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table read as a stream: its folder of files, or the single file under ``root``."""
     path = table_path(root, name)
-    if os.path.isdir(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(location).isDirectory():
         return cdc_stream.file_stream(spark, path, "*.parquet")
     return cdc_stream.file_stream(spark, root, f"{name}.parquet")
 
@@ -530,22 +548,22 @@ def stream_pr_detection(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/flags")
 
 
-def _alarms(spark: SparkSession, root: str, job: str, build, keys: list[str]) -> DataFrame:
+def _alarms(spark: SparkSession, root: str, job: str, build) -> DataFrame:
     Lake(spark, root)
     run = new_run_folder(spark, job)
-    counts = build(_stream_of(spark, root, "invocations"))
-    _drain(alarms.start_alarm_stream(counts, f"{run}/alarms", f"{run}/checkpoint"))
-    return alarms.current_alarms(spark, f"{run}/alarms", keys)
+    hits = build(_stream_of(spark, root, "invocations"))
+    _drain(alarms.start_alarm_stream(hits, f"{run}/alarms", f"{run}/checkpoint"))
+    return alarms.current_alarms(spark, f"{run}/alarms")
 
 
 def stream_error_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows with at least one error per function, after draining the log stream."""
-    return _alarms(spark, root, "stream_error_alarms", alarms.error_alarms, ["function_name", "window_start"])
+    return _alarms(spark, root, "stream_error_alarms", alarms.error_alarms)
 
 
 def stream_throttle_alarms(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows with at least one throttled call, after draining the log stream."""
-    return _alarms(spark, root, "stream_throttle_alarms", alarms.throttle_alarms, ["window_start"])
+    return _alarms(spark, root, "stream_throttle_alarms", alarms.throttle_alarms)
 
 
 def set_edit_rescore(spark: SparkSession, root: str) -> DataFrame:

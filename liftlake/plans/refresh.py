@@ -107,13 +107,16 @@ def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str, r
         writer = writer.partitionBy("year", "month")
     writer.parquet(path)
     if not register:
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake_root}/{layer}'")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    # The model's own schema: partition values stay zero-padded text, and a model without rows has its columns.
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    partitioned = "PARTITIONED BY (year, month)" if is_partitioned(name) else ""
+    spark.sql(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
     if is_partitioned(name):
         spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish(lake: Lake, lake_root: str, register: bool = True) -> dict[str, DataFrame]:
@@ -162,8 +165,8 @@ def refresh(lake: Lake, run_root: str) -> DataFrame:
     """The daily refresh: land, rebuild every model from bronze, publish, test; report rows and violations."""
     spark = lake.spark
     changes_root, wearable_root = f"{run_root}/bronze/changes", f"{run_root}/bronze/wearable"
-    ingest_changes(lake.changes, changes_root, f"{run_root}/dead_letter").collect()
-    ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), wearable_root).collect()
+    ingest_changes(lake.changes, changes_root, f"{run_root}/dead_letter")
+    ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), wearable_root)
     published = publish(BronzeLake(spark, lake.root, changes_root, wearable_root), f"{run_root}/lake")
     models = publish_report(published).select(
         F.lit("model").alias("kind"), F.col("table_name").alias("name"), F.col("rows").alias("count")

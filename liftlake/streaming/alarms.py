@@ -1,62 +1,61 @@
 """Error and throttle alarms over the function invocation log, in five-minute windows.
 
 Windows are 300-second tumbling intervals of ``started_at`` aligned to the epoch.
-A watermark of three hours bounds the state; log rows arrive at most about two
-hours late, so every late row still reaches its window.  The query runs in
-update mode: each micro-batch appends the windows it changed, with its batch id,
-and the current alarms are the newest version of each window.
+The stream keeps no state and has no watermark: each micro-batch writes its own
+counts under its batch id, and reading adds them up.  So a log row counts however
+late it arrives, and a replayed batch replaces its own counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Alarm window and how late a log row may arrive and still count.
 WINDOW = "5 minutes"
-LATENESS = "3 hours"
 ERROR_OUTCOMES = ["error", "timeout"]
 THROTTLE_OUTCOMES = ["throttled"]
 
 
-def windowed_counts(invocations: DataFrame, outcomes: list[str], by_function: bool, name: str) -> DataFrame:
-    """Counts of matching invocations per window (and function), only windows with at least one."""
-    hits = invocations.filter(F.col("outcome").isin(outcomes)).withWatermark("started_at", LATENESS)
-    keys = [F.window("started_at", WINDOW)] + ([F.col("function_name")] if by_function else [])
-    counted = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    cols = (["function_name"] if by_function else []) + [
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), name,
-    ]
-    return counted.select(*cols).filter(F.col(name) >= 1)
+def windowed_hits(invocations: DataFrame, outcomes: list[str], by_function: bool, name: str) -> DataFrame:
+    """Matching invocations with their window (and function), each counting 1 in the column ``name``."""
+    hits = invocations.filter(F.col("outcome").isin(outcomes)).withColumn("window", F.window("started_at", WINDOW))
+    return hits.select(
+        *(["function_name"] if by_function else []),
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), F.lit(1).cast("long").alias(name),
+    )
+
+
+def add_up(rows: DataFrame) -> DataFrame:
+    """Sum the last column per combination of the others."""
+    *keys, name = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(name).alias(name))
 
 
 def start_alarm_stream(
-    counts: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, interval: str = "60 seconds"
+    hits: DataFrame, out_root: str, checkpoint: str, available_now: bool = True, interval: str = "60 seconds"
 ) -> StreamingQuery:
-    """Append every micro-batch's changed windows with the batch id (exactly-once per batch id)."""
+    """Write the counts of every micro-batch under its batch id (exactly-once per batch id)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The batch id is the folder's partition value; a replayed batch overwrites its own folder.
-        batch.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        add_up(batch).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = hits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
-def current_alarms(spark: SparkSession, out_root: str, keys: list[str]) -> DataFrame:
-    """The newest version of every window written so far."""
-    rows = spark.read.parquet(out_root)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") == 1).drop("_n", "batch_id")
+def current_alarms(spark: SparkSession, out_root: str) -> DataFrame:
+    """The counts of every window over all batches written so far."""
+    return add_up(spark.read.parquet(out_root).drop("batch_id"))
 
 
 def error_alarms(invocations: DataFrame) -> DataFrame:
     """Errors and timeouts per function and five-minute window."""
-    return windowed_counts(invocations, ERROR_OUTCOMES, True, "errors")
+    return windowed_hits(invocations, ERROR_OUTCOMES, True, "errors")
 
 
 def throttle_alarms(invocations: DataFrame) -> DataFrame:
     """Throttled calls across all functions per five-minute window."""
-    return windowed_counts(invocations, THROTTLE_OUTCOMES, False, "throttles")
+    return windowed_hits(invocations, THROTTLE_OUTCOMES, False, "throttles")

@@ -69,7 +69,7 @@ def test_error_alarms_count_every_error_once(spark, sf001, scratch_dir):
     source = cdc_stream.file_stream(spark, sf001, "invocations.parquet")
     q = alarms.start_alarm_stream(alarms.error_alarms(source), os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "c"))
     q.awaitTermination()
-    got = alarms.current_alarms(spark, os.path.join(scratch_dir, "a"), ["function_name", "window_start"])
+    got = alarms.current_alarms(spark, os.path.join(scratch_dir, "a"))
     errors = invocations.filter(F.col("outcome").isin("error", "timeout")).count()
     assert got.agg(F.sum("errors")).first()[0] == errors
     assert got.filter(F.col("errors") < 1).count() == 0
