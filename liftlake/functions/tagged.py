@@ -22,28 +22,43 @@ IMAGE_SCHEMA = "MAP<STRING, MAP<STRING, STRING>>"
 
 # A JSON string literal, matched possessively so long texts never backtrack.
 _STR = r'"(?:[^"\\]|\\.)*+"'
-# Text holding no real bracket or brace outside string literals.
-_FLAT = r'(?:' + _STR + r'|[^"{}\[\]])*+'
-
-# Leaf tags become plain JSON values.
-_LEAF_RULES = [
-    (r'\{"S":(' + _STR + r')\}', "$1"),
-    (r'\{"N":"([^"]*)"\}', "$1"),
-    (r'\{"BOOL":(true|false)\}', "$1"),
-    (r'\{"NULL":true\}', "null"),
-]
-# Innermost list and map wrappers become containers delimited by control characters
-# that remember their tag (chr(1) L ... chr(2) L for a list, M for a map).  JSON text
-# never holds raw control characters, so these delimiters are safe.
-_WRAP_PATTERN = r'\{"(L|M)":[\[{](' + _FLAT + r')[\]}]\}'
-_DELIMITERS = [("chr(1)", "L", "["), ("chr(2)", "L", "]"), ("chr(1)", "M", "{"), ("chr(2)", "M", "}")]
-# Nesting depth removed; anything deeper keeps its tags.
-UNTAG_DEPTH = 8
+# One token of tagged JSON after the other, from the left: a whole leaf value, the opening of
+# a list or map with its tag, a closing bracket with its tag's brace, or a plain string (a map
+# key).  Each replacement keeps the captured part, so tags go at every depth in a single pass,
+# and an attribute that is itself called "N" or "M" is read as a key, never as a tag.
+_TOKENS = "|".join([
+    r'\{"N":"([^"]*)"\}',
+    r'\{"S":(' + _STR + r')\}',
+    r'\{"BOOL":(true|false)\}',
+    r'\{"[LM]":([\[{])',
+    r'([\]}])\}',
+    "(" + _STR + ")",
+])
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """``text`` parsed under a map schema; null unless the whole text is one JSON object.
+
+    Spark's JSON reader stops at the end of the first value and ignores what follows.  So the
+    text is read as the first element of a list, followed by an element keyed by the text's own
+    hash: anything after the object breaks the list or changes its length.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":null}]')), f"ARRAY<{schema}>")
+    # The lambda's variable keeps the parsed list a single evaluation.
+    whole = F.transform(
+        F.array(listed),
+        lambda items: F.when(
+            (F.size(items) == 2) & F.map_contains_key(F.try_element_at(items, F.lit(2)), mark),
+            F.try_element_at(items, F.lit(1)),
+        ),
+    )
+    return whole[0]
 
 
 def parse_image(image: Column) -> Column:
-    """Parse image text into ``MAP<attribute, MAP<tag, raw>>``; null when not an object."""
-    return F.from_json(image, IMAGE_SCHEMA)
+    """Parse image text into ``MAP<attribute, MAP<tag, raw>>``; null when not exactly one object."""
+    return json_object(image, IMAGE_SCHEMA)
 
 
 def wellformed_sql(parsed: str) -> str:
@@ -55,22 +70,16 @@ def wellformed_sql(parsed: str) -> str:
     )
 
 
-def untag_json_sql(raw: str) -> str:
-    """SQL: remove type tags at every depth from a tagged JSON text (list or map content)."""
-    out = raw
-    for pattern, repl in _LEAF_RULES:
-        out = f"regexp_replace({out}, r'{pattern}', '{repl}')"
-    for _ in range(UNTAG_DEPTH):
-        out = f"regexp_replace({out}, r'{_WRAP_PATTERN}', concat(chr(1), '$1$2', chr(2), '$1'))"
-    for delimiter, tag, bracket in _DELIMITERS:
-        out = f"replace({out}, concat({delimiter}, '{tag}'), '{bracket}')"
-    return out
+def untag_json_sql(tagged_json: str) -> str:
+    """SQL: remove type tags at every depth from the JSON text of one tagged value."""
+    nulls = f"""regexp_replace({tagged_json}, r'\\{{"NULL":true\\}}', 'null')"""
+    return f"regexp_replace({nulls}, r'{_TOKENS}', '$1$2$3$4$5$6')"
 
 
 def untag_value_sql(tagged: str) -> str:
     """SQL: one tagged attribute (``MAP<tag, raw>``) as text: S as is, N digits, BOOL true/false,
     NULL null, L and M as untagged JSON."""
-    nested = untag_json_sql(f"coalesce(try_element_at({tagged}, 'L'), try_element_at({tagged}, 'M'))")
+    nested = untag_json_sql(f"""concat('{{"', map_keys({tagged})[0], '":', map_values({tagged})[0], '}}')""")
     return (
         f"CASE WHEN map_contains_key({tagged}, 'S') THEN try_element_at({tagged}, 'S') "
         f"WHEN map_contains_key({tagged}, 'N') THEN try_element_at({tagged}, 'N') "

@@ -75,8 +75,8 @@ def _age_seconds() -> Column:
     return F.when(created.isNull(), F.lit(None).cast("double")).otherwise(arrived - created)
 
 
-def decoded_columns(parsed: DataFrame) -> DataFrame:
-    """Flat decoded columns of routed rows whose image has been parsed into ``_image``."""
+def decoded_columns(parsed: DataFrame, *more: str) -> DataFrame:
+    """Flat decoded columns of routed rows whose image has been parsed into ``_image``, and ``more`` of theirs."""
     return parsed.select(
         "event_id",
         "athlete_id",
@@ -88,6 +88,7 @@ def decoded_columns(parsed: DataFrame) -> DataFrame:
         untag_image("_image").alias("fields"),
         epoch_to_iso("dynamodb.ApproximateCreationDateTime").alias("cdc_timestamp"),
         F.col("dynamodb.SequenceNumber").alias("cdc_sequence_number"),
+        *more,
     )
 
 

@@ -74,53 +74,85 @@ def _prefix_max(rows: DataFrame, keys: list[str], order: list[Column], values: d
     return out
 
 
+# Levels of the day blocks that cover a span of days: blocks of 1, 2, 4, ... 2^20 days.
+BLOCK_LEVELS = 21
+
+
+def _covering_blocks(first: Column, end: Column) -> Column:
+    """The few aligned blocks (level, block number) that together cover the days ``first`` to ``end - 1``."""
+    def at(level: Column) -> Column:
+        size = F.pow(F.lit(2.0), level)
+        lo, hi = F.ceil(first / size).cast("int"), F.floor(end / size).cast("int")
+        left = F.when((lo < hi) & (lo.bitwiseAND(1) == 1), lo)
+        right = F.when((lo < hi) & (hi.bitwiseAND(1) == 1), hi - 1)
+        return F.transform(F.array(left, right), lambda b: F.struct(level.alias("_level"), b.alias("_block")))
+
+    levels = F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))
+    return F.filter(F.flatten(F.transform(levels, at)), lambda b: b["_block"].isNotNull())
+
+
 def _deleted_history(scored: DataFrame) -> DataFrame:
     """Best weight and e1RM per set from effective sets of sessions deleted *after* it was logged.
 
-    A set of a deleted session counted for any later set logged before the deletion.
-    Such sets are bucketed by day: on the days its session spans, each set is compared
-    exactly; on later days up to the deletion, the session contributes one summary row.
-    The join is an equi-join on athlete, exercise and day, so no key's sets are paired
-    with all others.
+    A set of a deleted session counts for every later set logged before the deletion.  That
+    span of time is cut at midnights, so that no set is paired with all sets deleted later:
+
+    * the rest of its own day: a running maximum over the day's sets;
+    * the whole days between: the span's few covering blocks, kept as one maximum per block,
+      which each day with sets looks up;
+    * the day of the deletion: a running maximum over the day's deletions, backwards;
+    * logged and deleted on one day: compared one by one, within that day only.
     """
-    deleted = scored.filter(
-        F.col("_eff") & (F.col("_status") == "deleted") & F.col("_deleted_at").isNotNull()
-    ).select(
-        "athlete_id", "exercise_id", "session_id", "set_id", "_ts", "_deleted_at",
-        F.col("weight_kg").alias("_w"), F.col("_e1rm").alias("_e"),
-    )
-    span = deleted.groupBy("athlete_id", "exercise_id", "session_id").agg(
-        F.max("_ts").alias("_last_ts"), F.max("_w").alias("_w"), F.max("_e").alias("_e"),
-        F.max("_deleted_at").alias("_deleted_at"),
-    )
-    last_day = F.to_date(F.col("_last_ts"))
-    # Per-set rows on every day from the set's own day to the session's last day.
-    per_set = deleted.join(span.select("athlete_id", "exercise_id", "session_id", "_last_ts"),
-                           ["athlete_id", "exercise_id", "session_id"])
-    per_set = per_set.select(
-        "athlete_id", "exercise_id", "_ts", "set_id", "_deleted_at", "_w", "_e",
-        F.explode(F.sequence(F.to_date("_ts"), F.greatest(F.to_date("_ts"), last_day))).alias("_day"),
-    )
-    # Summary rows on the days after the session's last set, up to the deletion day.
-    first_after = F.date_add(last_day, 1)
-    del_day = F.to_date("_deleted_at")
-    summary = span.filter(del_day >= first_after).select(
-        "athlete_id", "exercise_id", F.col("_last_ts").alias("_ts"), F.lit(None).cast("string").alias("set_id"),
-        "_deleted_at", "_w", "_e", F.explode(F.sequence(first_after, del_day)).alias("_day"),
-    )
-    candidates = per_set.unionByName(summary)
-    probes = scored.filter(F.col("_eff") & F.col("_ts").isNotNull()).select(
-        "athlete_id", "exercise_id", F.col("set_id").alias("_probe"), F.col("_ts").alias("_pts"),
-        F.to_date("_ts").alias("_day"),
-    )
-    matched = probes.join(candidates, ["athlete_id", "exercise_id", "_day"]).filter(
-        (F.col("_deleted_at") > F.col("_pts"))
-        & (
-            (F.col("_ts") < F.col("_pts"))
-            | ((F.col("_ts") == F.col("_pts")) & F.col("set_id").isNotNull() & (F.col("set_id") < F.col("_probe")))
-        )
-    )
-    return matched.groupBy("athlete_id", F.col("_probe").alias("set_id")).agg(
+    key = ["athlete_id", "exercise_id"]
+    day_key = [*key, "_day"]
+    sets = scored.filter(F.col("_eff") & F.col("_ts").isNotNull()).select(
+        *key, "set_id", "_ts", F.unix_date(F.to_date("_ts")).alias("_day"), F.col("weight_kg").alias("_w"),
+        F.col("_e1rm").alias("_e"), F.when(F.col("_status") == "deleted", F.col("_deleted_at")).alias("_gone"),
+    ).withColumn("_gone_day", F.unix_date(F.to_date("_gone")))
+    best = [F.max("_w").alias("_w"), F.max("_e").alias("_e")]
+    gone_later = sets.filter(F.col("_gone_day") > F.col("_day"))
+
+    # The set's own day and the day of the deletion: sets and deletions of a day on one time line.
+    outlives = F.col("_gone_day") > F.col("_day")
+    deletions = gone_later.groupBy(*key, F.col("_gone_day").alias("_day"), F.col("_gone").alias("_at")).agg(*best)
+    line = sets.select(
+        *day_key, "set_id", F.col("_ts").alias("_at"), F.lit(0).alias("_deletion"),
+        F.when(outlives, F.col("_w")).alias("_own_w"), F.when(outlives, F.col("_e")).alias("_own_e"),
+    ).unionByName(deletions.select(
+        *day_key, "_at", F.lit(1).alias("_deletion"), F.col("_w").alias("_del_w"), F.col("_e").alias("_del_e"),
+    ), allowMissingColumns=True)
+    before = Window.partitionBy(*day_key).orderBy("_at", "set_id").rowsBetween(*_UNBOUNDED_BEFORE)
+    after = Window.partitionBy(*day_key).orderBy(F.col("_at").desc(), "_deletion").rowsBetween(*_UNBOUNDED_BEFORE)
+    near = line.select(
+        *day_key, "set_id", "_deletion",
+        F.greatest(F.max("_own_w").over(before), F.max("_del_w").over(after)).alias("_w"),
+        F.greatest(F.max("_own_e").over(before), F.max("_del_e").over(after)).alias("_e"),
+    ).filter("_deletion = 0").drop("_deletion")
+
+    # The whole days between.
+    blocks = gone_later.groupBy(*day_key, "_gone_day").agg(*best).select(
+        *key, "_w", "_e", F.inline(_covering_blocks(F.col("_day") + 1, F.col("_gone_day")))
+    ).groupBy(*key, "_level", "_block").agg(*best)
+    days = sets.select(*day_key).distinct().select(
+        *day_key, F.explode(F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))).alias("_level")
+    ).withColumn("_block", F.expr("shiftright(_day, _level)"))
+    between = days.join(blocks, [*key, "_level", "_block"]).groupBy(*day_key).agg(
+        F.max("_w").alias("_between_w"), F.max("_e").alias("_between_e")
+    )
+
+    # Logged and deleted on one day.
+    brief = sets.filter(F.col("_gone_day") == F.col("_day")).select(
+        *day_key, F.col("set_id").alias("_other"), F.col("_ts").alias("_from"), F.col("_gone").alias("_until"), "_w", "_e"
+    )
+    within = sets.select(*day_key, "set_id", "_ts").join(brief, day_key).filter(
+        (F.col("_until") > F.col("_ts"))
+        & ((F.col("_from") < F.col("_ts")) | ((F.col("_from") == F.col("_ts")) & (F.col("_other") < F.col("set_id"))))
+    ).select("athlete_id", "set_id", "_w", "_e")
+
+    found = near.join(between, day_key, "left").select(
+        "athlete_id", "set_id", F.greatest("_w", "_between_w").alias("_w"), F.greatest("_e", "_between_e").alias("_e")
+    ).filter("_w IS NOT NULL OR _e IS NOT NULL")
+    return found.unionByName(within).groupBy("athlete_id", "set_id").agg(
         F.max("_w").alias("_del_w"), F.max("_e").alias("_del_e")
     )
 

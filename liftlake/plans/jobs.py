@@ -8,29 +8,26 @@ take the day of the newest change record, so reruns over the same input agree.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake.operators import analytics, cdc, changes, gold, quality, training, views
 from liftlake.plans import refresh
-from liftlake.plans.lake import Lake
+from liftlake.plans.lake import MODELS, Lake
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources import bronze
 from liftlake.sources.tables import table_path
 from liftlake.streaming import alarms, cdc_stream, pr_stream
 
 
-# Jobs whose plans read several entities in many branches (record detection,
-# prescriptions and what builds on them, nested session views) decode the log once
-# and write their current-state tables at any size: measured faster even on a
-# 5 MB log, and at scale they would otherwise parse the log once per branch.
-# Other jobs leave the choice to the lake's size check.
-PIN_BRANCHING_JOBS = True
-
-
 def _branching_lake(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root, pinned=PIN_BRANCHING_JOBS or None)
+    """A lake for jobs that read several entities in many branches: it decodes the log once.
+
+    Read lazily, such a job would parse the log once for every branch.
+    """
+    return Lake(spark, root, pinned=True)
 
 
 def data_today(lake: Lake) -> dt.date:
@@ -189,29 +186,34 @@ def export_json(
 
 
 # --- data quality -----------------------------------------------------------------
-def _models(lake: Lake) -> dict[str, DataFrame]:
-    """The 16 models written once as working copies, so each test reads tables, not the change log."""
-    return refresh.publish(lake, new_run_folder(lake.spark, "data_tests"), register=False)
+def _models(spark: SparkSession, root: str, only: Iterable[str] = MODELS) -> dict[str, DataFrame]:
+    """The models a test reads, written once as working copies, so it reads tables, not the change log."""
+    lake = _branching_lake(spark, root)
+    return refresh.publish(lake, new_run_folder(spark, "data_tests"), register=False, only=only)
 
 
 def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Nulls in every required column."""
-    return quality.dq_not_null(_models(Lake(spark, root)))
+    return quality.dq_not_null(_models(spark, root))
 
 
 def dq_unique(spark: SparkSession, root: str) -> DataFrame:
     """Duplicated key values."""
-    return quality.dq_unique(_models(Lake(spark, root)))
+    return quality.dq_unique(_models(spark, root))
 
 
 def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the enumerated columns' allowed sets."""
-    return quality.dq_accepted_values(_models(Lake(spark, root)))
+    return quality.dq_accepted_values(
+        _models(spark, root, [table for table, *_ in quality.ACCEPTED_VALUES_RULES])
+    )
 
 
 def dq_relationships(spark: SparkSession, root: str) -> DataFrame:
     """Orphaned references between gold tables."""
-    return quality.dq_relationships(_models(Lake(spark, root)))
+    return quality.dq_relationships(
+        _models(spark, root, [t for _, child, _, parent, *_ in quality.RELATIONSHIP_RULES for t in (child, parent)])
+    )
 
 
 def dq_non_negative_load(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +228,7 @@ def dq_weight_range(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:
     """One line per data test."""
-    return quality.dq_report(_models(Lake(spark, root)))
+    return quality.dq_report(_models(spark, root))
 
 
 # --- training logic ---------------------------------------------------------------
@@ -363,14 +365,14 @@ def wearable_ingest(spark: SparkSession, root: str) -> DataFrame:
 def bronze_scan(spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     """Land the change log, then read the landed sets back under their fixed schema."""
     run = new_run_folder(spark, "bronze_scan")
-    refresh.ingest_changes(Lake(spark, root).changes, f"{run}/bronze", f"{run}/dead_letter").collect()
+    refresh.ingest_changes(Lake(spark, root).changes, f"{run}/bronze", f"{run}/dead_letter")
     return bronze.bronze_sets(spark, f"{run}/bronze", date_from, date_to)
 
 
 def lake_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the 16 models as Parquet tables; one row per table with its row count."""
     run = new_run_folder(spark, "lake_publish")
-    return refresh.publish_report(refresh.publish(Lake(spark, root), f"{run}/lake"))
+    return refresh.publish_report(refresh.publish(_branching_lake(spark, root), f"{run}/lake"))
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:

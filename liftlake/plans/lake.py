@@ -19,60 +19,22 @@ from liftlake.sources import wearable
 from liftlake.sources.tables import read_table
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    Decoding the change log is CPU-bound; a log stored in a few large files would
-    otherwise be decoded by a few tasks.  A large log already has many partitions
-    and is left as it is, so this never adds a shuffle at scale.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
-
-
-# Above this much raw change log (bytes on storage), every lake decodes the log
-# once for all entities and writes its current-state tables once, so a job scans
-# the raw log once however many entities and branches it reads.  Below it, a job
-# that reads each entity once is faster lazily: each written table costs a Spark
-# job, which dominates on a log of a few megabytes.
-PIN_ABOVE_BYTES = 1 << 30
-
-
-def stored_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; for a plain scan, the bytes of its files.
-
-    A session without a JVM handle (Spark Connect) reports 0, which keeps the lazy plan.
-    """
-    jdf = getattr(df, "_jdf", None)
-    if jdf is None:
-        return 0
-    return int(str(jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 class Lake:
     """Silver, gold and current-state models over the raw tables under ``root``.
 
     With ``pinned=True`` the change log is decoded once, on first use, for every
     entity and written to a new folder under the shared checkpoint folder,
     partitioned by entity; each current-state table is then built once from its
-    entity's partition and written too.  By default (``pinned=None``) a lake is
-    pinned when its log is larger than ``PIN_ABOVE_BYTES``; ``False`` keeps every
-    model lazy.  The results are the same either way.
+    entity's partition and written too: for jobs that read several entities or
+    branches.  By default every model is lazy: for jobs that read an entity once.
+    The results are the same either way, whatever the size of the log.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pinned: bool | None = None):
+    def __init__(self, spark: SparkSession, root: str, pinned: bool = False):
         use_utc(spark)
         self.spark = spark
         self.root = root
-        self._pin_request = pinned
-
-    @cached_property
-    def pinned(self) -> bool:
-        if self._pin_request is not None:
-            return self._pin_request
-        return stored_bytes(self.table("change_records")) > PIN_ABOVE_BYTES
+        self.pinned = pinned
 
     def table(self, name: str) -> DataFrame:
         """A raw input table."""
@@ -80,7 +42,7 @@ class Lake:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return spread(self.table("change_records"))
+        return self.table("change_records")
 
     def decoded(self, *entities: str) -> DataFrame:
         """Decoded change records of the given entities (all when none are given)."""

@@ -10,37 +10,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake.operators import cdc, gold, quality, silver
-from liftlake.plans.lake import GOLD_MODELS, SILVER_MODELS, Lake
-from liftlake.plans.workspace import shared_root
+from liftlake.plans.lake import GOLD_MODELS, MODELS, SILVER_MODELS, Lake
+from liftlake.plans.workspace import pin
 from liftlake.sources import bronze
 
 
 def ingest_changes(changes: DataFrame, bronze_root: str, dead_letter_root: str) -> DataFrame:
     """Land routed, decoded change records in bronze and quarantine the rest.
 
-    Returns records per entity and ingest-day partition.  The classified rows are
-    persisted, so both sinks and the counts share one decoding pass.
+    Returns records per entity and ingest-day partition.  The classified rows are written
+    once to the shared folder, so both sinks and the counts share one decoding pass.
     """
-    classified = cdc.classify(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    records = bronze.cdc_records(cdc.decoded_columns(classified.filter(F.col("reason").isNull())))
+    staged = pin(cdc.decoded_columns(cdc.classify(changes), "reason", "age_seconds"), "landing")
+    records = bronze.cdc_records(staged.filter(F.col("reason").isNull()))
     bronze.write_cdc(records, bronze_root)
     (
-        classified.filter(F.col("reason").isNotNull())
+        staged.filter(F.col("reason").isNotNull())
         .select("event_id", "athlete_id", "arrived_at", "reason", "age_seconds")
         .write.mode("append").parquet(dead_letter_root)
     )
-    counts = records.groupBy("entity", *bronze.PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
-    shared_root(changes.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    classified.unpersist()
-    return counts
+    return records.groupBy("entity", *bronze.PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
 
 
 def ingest_wearable(recovery_pages: DataFrame, sleep_pages: DataFrame, bronze_root: str) -> DataFrame:
@@ -64,7 +60,7 @@ class BronzeLake(Lake):
     """
 
     def __init__(self, spark: SparkSession, root: str, changes_root: str, wearable_root: str):
-        super().__init__(spark, root, pinned=False)
+        super().__init__(spark, root)
         self.changes_root = changes_root
         self.wearable_root = wearable_root
 
@@ -119,15 +115,39 @@ def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str, r
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish(lake: Lake, lake_root: str, register: bool = True) -> dict[str, DataFrame]:
-    """Write all 16 models, each downstream model built from its inputs' published tables.
+# What each gold model is built from.
+BUILT_FROM = {
+    "dim_equipment": ["stg_equipment"],
+    "dim_exercises": ["stg_exercises"],
+    "dim_plans": ["stg_plans"],
+    "fact_sets": ["stg_sets", "stg_corrections"],
+    "fact_sessions": ["stg_sessions", "fact_sets"],
+    "fact_recovery": ["stg_recovery", "stg_sleep"],
+    "agg_exercise_progression": ["fact_sets", "stg_sessions", "dim_exercises"],
+    "agg_recovery_performance": ["fact_sessions", "fact_recovery"],
+}
+
+
+def with_inputs(names: Iterable[str]) -> set[str]:
+    """The named models and every model they are built from."""
+    out: set[str] = set()
+    for name in names:
+        out |= {name} | with_inputs(BUILT_FROM.get(name, []))
+    return out
+
+
+def publish(
+    lake: Lake, lake_root: str, register: bool = True, only: Iterable[str] = MODELS
+) -> dict[str, DataFrame]:
+    """Write all 16 models (or ``only`` some and their inputs), each downstream model built from its inputs' published tables.
 
     ``register=False`` writes plain working copies (no partitions, no catalog entries),
     for jobs that read many models at once, such as the data tests.
     """
     spark = lake.spark
     out: dict[str, DataFrame] = {}
-    for name in SILVER_MODELS:
+    wanted = with_inputs(only)
+    for name in filter(wanted.__contains__, SILVER_MODELS):
         out[name] = write_model(spark, lake.model(name), name, lake_root, register)
     steps = {
         "dim_equipment": lambda: gold.dim_equipment(out["stg_equipment"]),
@@ -141,7 +161,7 @@ def publish(lake: Lake, lake_root: str, register: bool = True) -> dict[str, Data
         ),
         "agg_recovery_performance": lambda: gold.agg_recovery_performance(out["fact_sessions"], out["fact_recovery"]),
     }
-    for name in GOLD_MODELS:
+    for name in filter(wanted.__contains__, GOLD_MODELS):
         out[name] = write_model(spark, steps[name](), name, lake_root, register)
     return out
 

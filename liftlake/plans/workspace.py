@@ -1,8 +1,9 @@
 """Where jobs write their tables when no output folder is given.
 
 Jobs that land or publish data write under the shared folder the cluster
-names in ``spark.checkpoint.dir``.  Only when that setting is unset (a local
-session, a test) is a private folder created and set as the checkpoint folder.
+names in ``spark.checkpoint.dir``.  Only when that setting is unset in a local
+session is a private folder created and set as the checkpoint folder; on a
+cluster it must be set, as executors cannot read one another's local disks.
 Every run takes a new sub-folder, so runs never overwrite one another.
 """
 
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new private folder only when unset."""
+    """The session's shared checkpoint folder, set to a new private folder only when unset in a local session."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="liftlake-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -17,7 +17,7 @@ from liftlake.operators import cdc
 from liftlake.sources import bronze
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A streaming read of the Parquet files in ``folder`` matching ``file_glob``, oldest first.
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files, so landing files

@@ -20,11 +20,10 @@ JOBS = [
 def test_pinned_and_lazy_plans_agree(spark, data_dir, monkeypatch, name, tables):
     root = os.path.join(data_dir, tables)
     job = getattr(jobs, name)
-    monkeypatch.setattr(jobs, "PIN_BRANCHING_JOBS", False)
-    monkeypatch.setattr(lake, "PIN_ABOVE_BYTES", 1 << 62)
+    monkeypatch.setattr(jobs, "_branching_lake", lambda spark, root: lake.Lake(spark, root))
     lazy = job(spark, root)
-    monkeypatch.setattr(jobs, "PIN_BRANCHING_JOBS", True)
-    monkeypatch.setattr(lake, "PIN_ABOVE_BYTES", -1)
+    monkeypatch.setattr(jobs, "_branching_lake", lambda spark, root: lake.Lake(spark, root, pinned=True))
+    monkeypatch.setattr(jobs, "Lake", lambda spark, root: lake.Lake(spark, root, pinned=True))
     pinned = job(spark, root)
     if name != "export_json":
         assert "/liftlake/" not in lazy._jdf.queryExecution().executedPlan().toString()
@@ -33,11 +32,6 @@ def test_pinned_and_lazy_plans_agree(spark, data_dir, monkeypatch, name, tables)
     assert as_multiset(pinned.collect()) == as_multiset(lazy.collect())
 
 
-def test_size_check_reads_the_stored_bytes(spark, sf001):
-    size = lake.stored_bytes(spark.read.parquet(os.path.join(sf001, "change_records.parquet")))
-    assert size == os.path.getsize(os.path.join(sf001, "change_records.parquet"))
-
-
 @pytest.mark.parametrize("partition_by", [None, "entity"])
 def test_pin_keeps_schema_and_rows_including_empty_input(spark, partition_by):
     rows = [("sets", 1, None), ("sessions", 2, "x"), ("sets", 1, None)]
