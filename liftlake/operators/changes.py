@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlake.functions.tagged import json_object
 from liftlake.functions.timefmt import timestamp_to_iso
 from liftlake.functions.training import EFFECTIVE_TYPES, WARMUP_TYPES, estimated_1rm
 
@@ -24,6 +25,8 @@ REST_SECONDS = ["60", "120", "180"]
 WEAK_SIDES = ["left", "right"]
 SET_TYPES = WARMUP_TYPES + EFFECTIVE_TYPES
 CORRECTION_FIELDS = ["weight_kg", "reps", "rir"]
+# Text that reads as a finite decimal number.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Create routes and the entity each one creates.
 CREATE_ROUTES = {
@@ -58,7 +61,7 @@ def request_order() -> list[Column]:
 
 def body_map() -> Column:
     """The request body as ``MAP<key, raw text>``; null when it is not a JSON object."""
-    return F.from_json(F.col("body"), BODY)
+    return json_object(F.col("body"), BODY)
 
 
 def _has(m: Column, key: str) -> Column:
@@ -100,11 +103,14 @@ def validation_reason(entity: Column, m: Column) -> Column:
         return ok, f"{key}_invalid"
 
     days = F.from_json(_val(m, "days"), "ARRAY<STRING>")
+    # A rest time sent as text is refused: the typed read gives null for it.
+    rest_is_number = F.from_json(F.col("body"), "rest_timer_seconds DOUBLE")["rest_timer_seconds"].isNotNull()
     rules = {
         "equipment": [required("name"), one_of("equipment_type", EQUIPMENT_TYPES)],
         "exercises": [
             required("name"), one_of("muscle_group", MUSCLE_GROUPS),
             one_of("rest_timer_seconds", REST_SECONDS, absent_ok=True),
+            (rest_is_number | ~_has(m, "rest_timer_seconds"), "rest_timer_seconds_invalid"),
             one_of("weak_side", WEAK_SIDES, absent_ok=True, null_ok=True),
         ],
         "plans": [required("name"), (F.coalesce(F.size(days), F.lit(0)) > 0, "days_required")],
@@ -405,7 +411,7 @@ def apply_corrections(requests: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("rir").alias("_i0"), F.col("estimated_1rm").alias("_e0"), F.lit(True).alias("_found"),
     )
     rows = creates.join(stored, ["athlete_id", "session_id", "set_id"], "left")
-    number = F.col("_new").try_cast("double")
+    number = F.when(F.col("_new").rlike(NUMBER), F.col("_new").try_cast("double"))
     whole = number.isNotNull() & (number == F.floor(number))
     valid = F.when(F.col("field") == "weight_kg", number.isNotNull()).otherwise(whole)
     outcome = (
@@ -436,18 +442,20 @@ def apply_corrections(requests: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 SLOT_BODY = "ARRAY<MAP<STRING, STRING>>"
+SLOTS = "ARRAY<STRUCT<exercise_id: STRING, `order`: INT, target_sets: INT, target_reps: STRING, set_type: STRING>>"
 
 
-def replace_plan_days(requests: DataFrame, plans: DataFrame) -> DataFrame:
-    """The complete new day list of every plan whose last update request carries a days list."""
-    reqs = requests.filter((F.col("http_method") == "PUT") & (F.col("resource") == "/api/plans/{id}")).select(
-        "request_id", "athlete_id", "received_at", F.col("path_id").alias("plan_id"),
-        F.from_json(F.get_json_object("body", "$.days"), SLOT_BODY).alias("_days"),
-    ).filter(F.col("_days").isNotNull())
-    reqs = reqs.join(plans.select("athlete_id", "plan_id"), ["athlete_id", "plan_id"], "left_semi")
-    last = Window.partitionBy("athlete_id", "plan_id").orderBy(F.col("received_at").desc(), F.col("request_id").desc())
-    chosen = reqs.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
-    days = chosen.select("athlete_id", "plan_id", F.posexplode("_days").alias("_pos", "_day"))
+DAY_COLUMNS = ["athlete_id", "plan_id", "day_number", "request_id", "day_name", "exercises"]
+
+
+def _with_days(requests: DataFrame) -> DataFrame:
+    """Requests with their body's list of plan days in ``_days`` (null when there is none)."""
+    return requests.withColumn("_days", F.from_json(F.get_json_object("body", "$.days"), SLOT_BODY))
+
+
+def _day_rows(plans: DataFrame) -> DataFrame:
+    """One row per day in ``_days``: numbered by position, slots without an exercise dropped."""
+    days = plans.select("athlete_id", "plan_id", "request_id", F.posexplode("_days").alias("_pos", "_day"))
     slots = F.filter(
         F.from_json(_val(F.col("_day"), "exercises"), SLOT_BODY),
         lambda s: F.coalesce(F.length(_val(s, "exercise_id")) > 0, F.lit(False)),
@@ -461,14 +469,51 @@ def replace_plan_days(requests: DataFrame, plans: DataFrame) -> DataFrame:
     ))
     n = (F.col("_pos") + 1).cast("int")
     return days.select(
-        "athlete_id", "plan_id", n.alias("day_number"),
+        "athlete_id", "plan_id", n.alias("day_number"), "request_id",
         F.coalesce(_val(F.col("_day"), "day_name"), F.concat(F.lit("Day "), n.cast("string"))).alias("day_name"),
-        F.coalesce(numbered, F.array().cast(
-            "ARRAY<STRUCT<exercise_id: STRING, `order`: INT, target_sets: INT, target_reps: STRING, set_type: STRING>>"
-        )).alias("exercises"),
+        F.coalesce(numbered, F.array().cast(SLOTS)).alias("exercises"),
     )
 
 
+def _last_day_lists(requests: DataFrame, plans: DataFrame) -> DataFrame:
+    """The last update request of every known plan that carries a days list, an empty one included."""
+    updates = requests.filter((F.col("http_method") == "PUT") & (F.col("resource") == "/api/plans/{id}"))
+    updates = _with_days(updates.withColumn("plan_id", F.col("path_id"))).filter(F.col("_days").isNotNull())
+    updates = updates.join(plans.select("athlete_id", "plan_id"), ["athlete_id", "plan_id"], "left_semi")
+    last = Window.partitionBy("athlete_id", "plan_id").orderBy(F.col("received_at").desc(), F.col("request_id").desc())
+    return updates.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
+
+
+def replace_plan_days(requests: DataFrame, plans: DataFrame) -> DataFrame:
+    """The complete new day list of every plan whose last update request carries a days list."""
+    return _day_rows(_last_day_lists(requests, plans)).drop("request_id")
+
+
+def plan_days_after_requests(requests: DataFrame, plans: DataFrame, plan_days: DataFrame) -> DataFrame:
+    """All plan days after plans are created, given new days or deleted on request.
+
+    A deleted plan loses its days whatever else was asked for it; another plan that got a days
+    list has the last one, which may be empty; all other stored days stay as they are.
+    ``request_id`` is the request that wrote the day, null for stored days.
+    """
+    deletes = requests.filter((F.col("http_method") == "DELETE") & (F.col("resource") == "/api/plans/{id}"))
+    deleted = deletes.select("athlete_id", F.col("path_id").alias("plan_id")).distinct().join(
+        plans.select("athlete_id", "plan_id"), ["athlete_id", "plan_id"], "left_semi"
+    )
+    replaced = _last_day_lists(requests, plans)
+    touched = deleted.unionByName(replaced.select("athlete_id", "plan_id"))
+    kept = plan_days.join(touched, ["athlete_id", "plan_id"], "left_anti").select(
+        "athlete_id", "plan_id", F.regexp_extract("sk", r"^DAY#(\d+)$", 1).try_cast("int").alias("day_number"),
+        F.lit(None).cast("long").alias("request_id"), "day_name",
+        F.coalesce("exercises", F.array().cast(SLOTS)).alias("exercises"),
+    )
+    created = _with_days(_accepted_creates(requests, "/api/plans").filter("accepted")).withColumn(
+        "plan_id", stable_id("plan", F.col("request_id"))
+    )
+    written = _day_rows(replaced.join(deleted, ["athlete_id", "plan_id"], "left_anti")).unionByName(_day_rows(created))
+    return kept.unionByName(written).select(*DAY_COLUMNS)
+
+
 def delete_plans(requests: DataFrame, plans: DataFrame, plan_days: DataFrame) -> DataFrame:
     """Plan deletions: the first request for an existing plan removes it and its days."""
     reqs = requests.filter((F.col("http_method") == "DELETE") & (F.col("resource") == "/api/plans/{id}")).select(
@@ -546,30 +591,69 @@ def stable_id(kind: str, *parts: Column) -> Column:
     )
 
 
-SET_COLUMNS = ["athlete_id", "set_id", "session_id", "exercise_id", "set_type", "set_order", "weight_kg", "reps", "rir"]
+SET_COLUMNS = [
+    "athlete_id", "set_id", "request_id", "session_id", "exercise_id", "original_exercise_id", "set_type", "set_order",
+    "weight_kg", "reps", "rir", "is_weight_pr", "is_e1rm_pr", "estimated_1rm", "timestamp",
+]
+
 
+def sets_after_admission(requests: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The whole set table after accepted additions and hard deletions, added sets scored and stamped.
 
-def sets_after_admission(requests: DataFrame, sets: DataFrame, report: DataFrame) -> DataFrame:
-    """The set table after accepted additions (new ids from the request) and hard deletions."""
-    accepted = report.filter("accepted").select("request_id", "action")
-    reqs = requests.join(accepted, "request_id")
-    deleted = reqs.filter(F.col("action") == "delete").select(
+    An added working or back-off set is a record when it beats every such set of its exercise
+    that the table holds at that moment, sessions deleted meanwhile left out.  Those sets are:
+    the stored ones that no request deletes (one maximum per exercise), the stored ones deleted
+    only later, and the sets added earlier (two running maxima over the requests alone).
+    ``request_id`` is the adding request, null for stored sets.
+    """
+    report = set_admission(requests, sets, sessions).filter("accepted").select("request_id", "action")
+    accepted = requests.join(report, "request_id").withColumn("_at", F.struct("received_at", "request_id"))
+    removed = accepted.filter(F.col("action") == "delete").groupBy(
         "athlete_id", F.col("path_id").alias("session_id"), F.col("path_sid").alias("set_id")
-    )
-    m = body_map()
-    added = reqs.filter(F.col("action") == "add").select(
-        "athlete_id",
-        stable_id("set", F.col("request_id")).alias("set_id"),
-        F.col("path_id").alias("session_id"),
-        _val(m, "exercise_id").alias("exercise_id"),
-        _val(m, "set_type").alias("set_type"),
+    ).agg(F.min("_at").alias("_at"))
+    m = F.col("_m")
+    added = accepted.filter(F.col("action") == "add").withColumn("_m", body_map()).select(
+        "athlete_id", stable_id("set", F.col("request_id")).alias("set_id"), "request_id",
+        F.col("path_id").alias("session_id"), _val(m, "exercise_id").alias("exercise_id"),
+        _val(m, "original_exercise_id").alias("original_exercise_id"), _val(m, "set_type").alias("set_type"),
         _val(m, "set_order").try_cast("int").alias("set_order"),
         _val(m, "weight_kg").try_cast("double").alias("weight_kg"),
-        _val(m, "reps").try_cast("int").alias("reps"),
-        _val(m, "rir").try_cast("int").alias("rir"),
-    )
-    kept = sets.select(*SET_COLUMNS).join(deleted, ["athlete_id", "session_id", "set_id"], "left_anti")
-    return kept.unionByName(added)
+        _val(m, "reps").try_cast("int").alias("reps"), _val(m, "rir").try_cast("int").alias("rir"),
+        timestamp_to_iso(F.col("received_at")).alias("timestamp"), "_at",
+    ).withColumn("estimated_1rm", estimated_1rm(F.col("weight_kg"), F.col("reps")))
+
+    key = ["athlete_id", "exercise_id"]
+    effective = F.col("set_type").isin(EFFECTIVE_TYPES)
+    stored = sets.join(removed, ["athlete_id", "session_id", "set_id"], "left")
+    gone = sessions.filter(F.col("status") == "deleted").select("athlete_id", "session_id")
+    rivals = stored.filter(effective).join(gone, ["athlete_id", "session_id"], "left_anti").select(
+        *key, "_at", F.col("weight_kg").alias("_w"), F.coalesce("estimated_1rm", F.lit(0.0)).alias("_e")
+    )
+    lasting = rivals.filter(F.col("_at").isNull()).groupBy(*key).agg(F.max("_w").alias("_w"), F.max("_e").alias("_e"))
+    line = added.select(
+        *key, "_at", "set_id", F.when(effective, F.col("weight_kg")).alias("_new_w"),
+        F.when(effective, F.col("estimated_1rm")).alias("_new_e"),
+    ).unionByName(rivals.filter(F.col("_at").isNotNull()).select(
+        *key, "_at", F.col("_w").alias("_old_w"), F.col("_e").alias("_old_e")
+    ), allowMissingColumns=True)
+    earlier = Window.partitionBy(*key).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*key).orderBy(F.col("_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    moments = line.select(
+        "athlete_id", "set_id",
+        F.greatest(F.max("_new_w").over(earlier), F.max("_old_w").over(later)).alias("_then_w"),
+        F.greatest(F.max("_new_e").over(earlier), F.max("_old_e").over(later)).alias("_then_e"),
+    ).filter(F.col("set_id").isNotNull())
+    scored = added.join(moments, ["athlete_id", "set_id"]).join(lasting, key, "left")
+
+    def beats(value: str, *others: str) -> Column:
+        record = effective & (F.col(value) > F.greatest(F.lit(0.0), *others))
+        return F.coalesce(record, F.lit(False))
+
+    scored = scored.withColumn("is_weight_pr", beats("weight_kg", "_w", "_then_w")).withColumn(
+        "is_e1rm_pr", beats("estimated_1rm", "_e", "_then_e")
+    )
+    kept = stored.filter(F.col("_at").isNull()).withColumn("request_id", F.lit(None).cast("long"))
+    return kept.select(*SET_COLUMNS).unionByName(scored.select(*SET_COLUMNS))
 
 
 def correction_audit(requests: DataFrame, report: DataFrame) -> DataFrame:
@@ -586,70 +670,79 @@ def correction_audit(requests: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-DAY_COLUMNS = ["athlete_id", "plan_id", "day_number", "day_name", "exercises"]
+def _template_named(catalog: DataFrame, kind: str, target: str) -> DataFrame:
+    """The template each name of a kind stands for; of equal names the last position counts."""
+    return catalog.filter(F.col("kind") == kind).groupBy(F.col("name").alias("_ref")).agg(
+        F.max_by("template_id", "position").alias(target)
+    )
 
 
-def plan_days_after(plan_days: DataFrame, replaced: DataFrame, deleted: DataFrame) -> DataFrame:
-    """Plan days after day-list replacements and plan deletions: replaced plans get their new
-    lists, deleted plans lose all days, other plans keep theirs."""
-    gone = replaced.select("athlete_id", "plan_id").unionByName(
-        deleted.filter("found").select("athlete_id", "plan_id")
-    ).distinct()
-    kept = plan_days.select(*DAY_COLUMNS).join(gone, ["athlete_id", "plan_id"], "left_anti")
-    fresh = replaced.join(deleted.filter("found").select("athlete_id", "plan_id"), ["athlete_id", "plan_id"], "left_anti")
-    return kept.unionByName(fresh.select(*DAY_COLUMNS))
+def _starter_items(catalog: DataFrame) -> DataFrame:
+    """The catalog's items and plan days with typed attributes, names resolved to template ids."""
+    def body(name: str) -> Column:
+        return F.get_json_object("body", f"$.{name}")
 
+    exercise = _template_named(catalog, "exercise", "_template")
+    replacements = catalog.filter(F.col("kind") == "exercise").select(
+        "template_id", F.posexplode(F.from_json(body("replacements"), "ARRAY<STRING>")).alias("_pos", "_ref")
+    ).join(exercise, "_ref", "left").groupBy("template_id").agg(
+        F.sort_array(F.collect_list(F.struct("_pos", "_template"))).alias("_replacements")
+    )
+    bars = _template_named(catalog, "equipment", "_bar")
+    is_exercise, is_plan = F.col("kind") == "exercise", F.col("kind") == "plan"
 
-def onboarding_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The new items of onboarding with their attributes, names resolved to the athlete's new ids.
+    def flag(name: str) -> Column:
+        return F.coalesce(body(name).try_cast("boolean"), F.when(is_exercise, F.lit(False)))
 
-    An exercise's default bar and replacements and a plan day's slots name other templates;
-    each name becomes the new id of the same-named template item of that athlete (null
-    when nothing matches).  The starter plan is active.
-    """
-    names = items.select("athlete_id", F.col("name").alias("_ref"), F.col("item_id").alias("_ref_id"))
-    bodies = items.join(catalog.select("template_id", "body"), "template_id")
-    exercises = bodies.filter(F.col("kind") == "exercise").select(
-        "athlete_id", "item_id", F.get_json_object("body", "$.default_bar").alias("_bar"),
-        F.posexplode_outer(F.from_json(F.get_json_object("body", "$.replacements"), "ARRAY<STRING>")).alias("_pos", "_ref"),
-    )
-    resolved_refs = exercises.join(names, ["athlete_id", "_ref"], "left").groupBy("athlete_id", "item_id", "_bar").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_ref_id")))).alias("_repl")
-    )
-    bars = names.select("athlete_id", F.col("_ref").alias("_bar"), F.col("_ref_id").alias("default_bar_id"))
-    exercise_refs = resolved_refs.join(bars, ["athlete_id", "_bar"], "left").select(
-        "athlete_id", "item_id", "default_bar_id",
-        F.transform("_repl", lambda x: x["_ref_id"]).alias("replacement_exercise_ids"),
-    )
-    days = bodies.filter(F.col("kind") == "plan").select(
-        "athlete_id", "item_id",
-        F.posexplode(F.from_json(F.get_json_object("body", "$.days"), "ARRAY<MAP<STRING, STRING>>")).alias("_d", "_day"),
+    items = catalog.withColumn("_ref", F.when(is_exercise, body("default_bar"))).join(bars, "_ref", "left").join(
+        replacements, "template_id", "left"
     ).select(
-        "athlete_id", "item_id", (F.col("_d") + 1).cast("int").alias("day_number"),
-        _val(F.col("_day"), "day_name").alias("day_name"),
-        F.posexplode(F.from_json(_val(F.col("_day"), "exercises"), "ARRAY<MAP<STRING, STRING>>")).alias("_s", "_slot"),
+        "template_id", "kind", F.lit(0).alias("day_number"), "name", body("equipment_type").alias("equipment_type"),
+        body("weight_kg").try_cast("double").alias("weight_kg"), body("quantity").try_cast("int").alias("quantity"),
+        body("settings_schema").alias("settings_schema"), body("muscle_group").alias("muscle_group"), "_bar",
+        flag("has_plate_calculator").alias("has_plate_calculator"), flag("is_unilateral").alias("is_unilateral"),
+        body("weak_side").alias("weak_side"), body("rest_timer_seconds").try_cast("int").alias("rest_timer_seconds"),
+        F.when(is_exercise, F.coalesce(
+            F.transform("_replacements", lambda r: r["_template"]), F.array().cast("array<string>")
+        )).alias("_replacements"),
+        body("split_type").alias("split_type"), F.when(is_plan, F.lit(True)).alias("is_active"),
+        F.when(~is_plan, F.lit(False)).alias("is_archived"),
+    )
+    days = catalog.filter(is_plan).select(
+        "template_id", F.posexplode(F.from_json(body("days"), SLOT_BODY)).alias("_day_pos", "_day")
     ).select(
-        "athlete_id", "item_id", "day_number", "day_name", "_s",
-        _val(F.col("_slot"), "exercise").alias("_ref"),
+        "template_id", (F.col("_day_pos") + 1).cast("int").alias("day_number"), _val(F.col("_day"), "day_name").alias("name"),
+        F.posexplode_outer(F.from_json(_val(F.col("_day"), "exercises"), SLOT_BODY)).alias("_pos", "_slot"),
+    ).withColumn("_ref", _val(F.col("_slot"), "exercise")).join(exercise, "_ref", "left")
+    slot = F.struct(
+        (F.col("_pos") + 1).cast("int").alias("order"), F.col("_template").alias("template_id"),
         _val(F.col("_slot"), "target_sets").try_cast("int").alias("target_sets"),
         _val(F.col("_slot"), "target_reps").alias("target_reps"),
-    ).join(names, ["athlete_id", "_ref"], "left")
-    day_lists = days.groupBy("athlete_id", "item_id", "day_number", "day_name").agg(
-        F.sort_array(F.collect_list(F.struct(
-            "_s", F.col("_ref_id").alias("exercise_id"), (F.col("_s") + 1).cast("int").alias("order"),
-            "target_sets", "target_reps", F.lit("working").alias("set_type"),
-        ))).alias("_slots")
-    ).select(
-        "athlete_id", "item_id",
-        F.struct("day_number", "day_name", F.transform("_slots", lambda s: s.dropFields("_s")).alias("exercises"))
-        .alias("_day"),
-    ).groupBy("athlete_id", "item_id").agg(F.sort_array(F.collect_list("_day")).alias("days"))
-    return (
-        bodies.join(exercise_refs, ["athlete_id", "item_id"], "left")
-        .join(day_lists, ["athlete_id", "item_id"], "left")
-        .select(
-            "athlete_id", "item_id", "template_id", "kind", "name", "body", "default_bar_id",
-            "replacement_exercise_ids", "days",
-            (F.col("kind") == "plan").alias("is_active"),
-        )
+        F.coalesce(_val(F.col("_slot"), "set_type"), F.lit("working")).alias("set_type"),
+    )
+    day_items = days.groupBy("template_id", "day_number", "name").agg(
+        F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), slot))).alias("_slots")
+    ).withColumn("kind", F.lit("plan_day"))
+    return items.unionByName(day_items, allowMissingColumns=True)
+
+
+def onboarding_items(served: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The complete items and plan days that onboarding writes for the athletes it serves.
+
+    An exercise's default bar and replacements and a day's slots name other templates.  Names are
+    resolved once, within the small catalog; each athlete's ids follow from the template ids.
+    """
+    def own(template: Column) -> Column:
+        return F.when(template.isNotNull(), stable_id("starter", F.col("athlete_id"), template))
+
+    rows = served.select("athlete_id", "template_id", "item_id").join(_starter_items(catalog), "template_id")
+    return rows.select(
+        "athlete_id", "template_id", "kind", "day_number", "item_id", "name", "equipment_type", "weight_kg", "quantity",
+        "settings_schema", "muscle_group", own(F.col("_bar")).alias("default_bar_id"), "has_plate_calculator",
+        "is_unilateral", "weak_side", "rest_timer_seconds",
+        F.transform("_replacements", own).alias("replacement_exercise_ids"), "split_type", "is_active", "is_archived",
+        F.transform("_slots", lambda s: F.struct(
+            own(s["template_id"]).alias("exercise_id"), s["order"].alias("order"), s["target_sets"].alias("target_sets"),
+            s["target_reps"].alias("target_reps"), s["set_type"].alias("set_type"),
+        )).alias("exercises"),
     )

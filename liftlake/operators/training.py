@@ -598,6 +598,34 @@ def exercise_swap(prescriptions: DataFrame, exercises: DataFrame) -> DataFrame:
     )
 
 
+def apply_exercise_swaps(prescriptions: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Each available replacement put into its prescription slot, one row per slot and replacement.
+
+    The exercise's own attributes come from the replacement; targets, warm-up, suggested load and
+    machine settings stay the slot's.
+    """
+    slots = prescriptions.select(
+        "athlete_id", "session_id", "position", F.col("exercise_id").alias("original_exercise_id"), "order",
+        "target_sets", "target_reps", "set_type", "warmup", "last_working_weight_kg", "suggested_weight_kg",
+        "suggested_reps", "machine_settings",
+        F.posexplode("replacement_exercise_ids").alias("replacement_position", "exercise_id"),
+    )
+    live = exercises.filter(~F.coalesce(F.col("is_archived"), F.lit(False))).select(
+        "athlete_id", "exercise_id", F.coalesce("name", F.lit("")).alias("name"),
+        F.coalesce("is_unilateral", F.lit(False)).alias("is_unilateral"), "weak_side",
+        F.coalesce("has_plate_calculator", F.lit(False)).alias("has_plate_calculator"),
+        F.coalesce("rest_timer_seconds", F.lit(DEFAULT_REST_SECONDS)).alias("rest_timer_seconds"),
+        F.when(F.col("notes") != "", F.col("notes")).alias("notes"),
+        F.coalesce("replacement_exercise_ids", F.array().cast("array<string>")).alias("replacement_exercise_ids"),
+    )
+    return slots.join(live, ["athlete_id", "exercise_id"]).select(
+        "athlete_id", "session_id", "position", "replacement_position", "original_exercise_id", "exercise_id", "name",
+        "order", "target_sets", "target_reps", "set_type", "is_unilateral", "weak_side", "has_plate_calculator",
+        "rest_timer_seconds", "notes", "warmup", "last_working_weight_kg", "suggested_weight_kg", "suggested_reps",
+        "machine_settings", "replacement_exercise_ids",
+    )
+
+
 def set_edit_rescore(requests: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
     """Edits of sets in open sessions, rescored against the exercise's whole stored history.
 

@@ -310,6 +310,12 @@ def exercise_swap(spark: SparkSession, root: str) -> DataFrame:
     return training.exercise_swap(_prescriptions(lake), lake.exercises_now)
 
 
+def apply_exercise_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Every available replacement exercise put into its prescription slot."""
+    lake = _branching_lake(spark, root)
+    return training.apply_exercise_swaps(_prescriptions(lake), lake.exercises_now)
+
+
 # --- listings and nested views ----------------------------------------------------
 def session_listing(spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     """Sessions that are not deleted, by date."""
@@ -444,11 +450,16 @@ def _write(df: DataFrame, job: str, name: str) -> str:
 
 def set_admission(spark: SparkSession, root: str) -> DataFrame:
     """Set additions and deletions admitted or refused; the resulting set table is written."""
-    lake = Lake(spark, root)
+    lake = _branching_lake(spark, root)
     requests = lake.table("api_requests")
-    report = changes.set_admission(requests, lake.sets_now, lake.sessions_now)
-    _write(changes.sets_after_admission(requests, lake.sets_now, report), "set_admission", "sets")
-    return report
+    _write(changes.sets_after_admission(requests, lake.sets_now, lake.sessions_now), "set_admission", "sets")
+    return changes.set_admission(requests, lake.sets_now, lake.sessions_now)
+
+
+def set_table_after_admission(spark: SparkSession, root: str) -> DataFrame:
+    """The whole set table after accepted additions and deletions, added sets scored."""
+    lake = _branching_lake(spark, root)
+    return changes.sets_after_admission(lake.table("api_requests"), lake.sets_now, lake.sessions_now)
 
 
 def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
@@ -467,29 +478,31 @@ def correction_audit_rows(spark: SparkSession, root: str) -> DataFrame:
     return changes.correction_audit(requests, changes.apply_corrections(requests, lake.sets_now))
 
 
-def _plan_changes(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    requests = lake.table("api_requests")
-    replaced = changes.replace_plan_days(requests, lake.plans_now)
-    deleted = changes.delete_plans(requests, lake.plans_now, lake.plan_days_now)
-    return replaced, deleted
+def plan_days_after_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All plan days after plans are created, given new days or deleted on request."""
+    lake = _branching_lake(spark, root)
+    return changes.plan_days_after_requests(lake.table("api_requests"), lake.plans_now, lake.plan_days_now)
 
 
 def replace_plan_days(spark: SparkSession, root: str) -> DataFrame:
     """New day lists of plans from update requests; the resulting plan-day table is written."""
-    lake = Lake(spark, root)
-    replaced, deleted = _plan_changes(lake)
-    _write(changes.plan_days_after(lake.plan_days_now, replaced, deleted), "replace_plan_days", "plan_days")
-    return replaced
+    lake = _branching_lake(spark, root)
+    requests = lake.table("api_requests")
+    days = changes.plan_days_after_requests(requests, lake.plans_now, lake.plan_days_now)
+    _write(days, "replace_plan_days", "plan_days")
+    return changes.replace_plan_days(requests, lake.plans_now)
 
 
 def delete_plans(spark: SparkSession, root: str) -> DataFrame:
     """Plan deletions with the days they remove; the remaining plans and days are written."""
-    lake = Lake(spark, root)
-    replaced, deleted = _plan_changes(lake)
+    lake = _branching_lake(spark, root)
+    requests = lake.table("api_requests")
+    deleted = changes.delete_plans(requests, lake.plans_now, lake.plan_days_now)
     run = new_run_folder(spark, "delete_plans")
     gone = deleted.filter("found").select("athlete_id", "plan_id")
     lake.plans_now.join(gone, ["athlete_id", "plan_id"], "left_anti").write.parquet(f"{run}/plans")
-    changes.plan_days_after(lake.plan_days_now, replaced, deleted).write.parquet(f"{run}/plan_days")
+    days = changes.plan_days_after_requests(requests, lake.plans_now, lake.plan_days_now)
+    days.write.parquet(f"{run}/plan_days")
     return deleted
 
 
@@ -499,15 +512,25 @@ def activate_plans(spark: SparkSession, root: str) -> DataFrame:
     return changes.activate_plans(lake.table("api_requests"), lake.plans_now)
 
 
-def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
-    """Starter catalog items for every athlete without equipment."""
-    lake = Lake(spark, root)
+def _onboarded(lake: Lake) -> DataFrame:
     catalog = lake.table("starter_catalog")
     bounds = catalog.agg(F.min("position").alias("lo"), F.max("position").alias("hi")).first()
     lo, hi = (bounds["lo"], bounds["hi"]) if bounds["lo"] is not None else (1, 0)
-    items = changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, lo, hi)
-    _write(changes.onboarding_items(items, catalog), "onboard_athletes", "items")
-    return items
+    return changes.onboard_athletes(lake.table("athletes"), catalog, lake.equipment_now, lo, hi)
+
+
+def onboard_athletes(spark: SparkSession, root: str) -> DataFrame:
+    """Starter catalog items for every athlete without equipment; the complete items are written."""
+    lake = Lake(spark, root)
+    served = _onboarded(lake)
+    _write(changes.onboarding_items(served, lake.table("starter_catalog")), "onboard_athletes", "items")
+    return served
+
+
+def onboard_items(spark: SparkSession, root: str) -> DataFrame:
+    """The complete equipment, exercises, plan and plan days that onboarding writes."""
+    lake = Lake(spark, root)
+    return changes.onboarding_items(_onboarded(lake), lake.table("starter_catalog"))
 
 
 # --- streaming ------------------------------------------------------------------------

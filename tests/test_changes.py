@@ -133,6 +133,7 @@ def test_onboarding_is_stable_and_resolves_names(spark, sf001):
     flat = detail.filter(F.col("name") == "Flat press").first()
     assert flat.default_bar_id == ids["Straight bar"]
     assert flat.replacement_exercise_ids == [ids["Incline press"], ids["Dumbbell fly"]]
-    plan = detail.filter(F.col("kind") == "plan").first()
-    assert plan.is_active is True
-    assert plan.days[0].exercises[0].exercise_id == ids["Flat press"]
+    assert detail.filter(F.col("kind") == "plan").first().is_active is True
+    day = detail.filter((F.col("kind") == "plan_day") & (F.col("day_number") == 1)).first()
+    assert day.name == "Upper 1"
+    assert (day.exercises[0].exercise_id, day.exercises[0].order) == (ids["Flat press"], 1)

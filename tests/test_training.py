@@ -169,6 +169,23 @@ def test_record_flags_match_brute_force_on_random_history(spark):
     assert _flags(spark, sets, sessions) == brute_force_flags(sets, sessions)
 
 
+def test_record_flags_match_brute_force_when_many_sessions_go_on_one_day(spark):
+    import random
+
+    rnd = random.Random(11)
+    sets, sessions = [], []
+    for k in range(40):
+        gone = rnd.choice(["2025-07-01T18:00:00+00:00", "2025-07-01T18:30:00+00:00", "2025-05-20T10:05:00+00:00", None])
+        sessions.append((1, f"s{k}", "deleted" if gone else "completed", gone, None))
+        day = dt.date(2025, 3, 1) + dt.timedelta(days=rnd.randrange(123))
+        for j in range(3):
+            ts = f"{day}T{rnd.choice([10, 18])}:{rnd.choice([0, 5, 20, 40]):02d}:00+00:00"
+            sets.append(_set(f"x{k}_{j}", f"s{k}", ts, rnd.choice([60.0, 70.0, 80.0, 90.0]), rnd.choice([1, 5, 8])))
+    for j, minute in enumerate([0, 15, 30, 45]):
+        sets.append(_set(f"y{j}", "s0", f"2025-07-01T18:{minute:02d}:00+00:00", 85.0 + j, 5))
+    assert _flags(spark, sets, sessions) == brute_force_flags(sets, sessions)
+
+
 def test_last_working_set_is_hidden_by_twenty_newer_warmups(spark):
     sets = [_set("w0", "s1", "2025-03-01T09:00:00+00:00", 100.0, 5)]
     sets += [_set(f"u{i}", "s1", f"2025-03-01T10:{i:02d}:00+00:00", 40.0, 5, "warmup_50") for i in range(20)]
