@@ -163,15 +163,18 @@ def _sessions_in_range(fact_sessions: DataFrame, start: str, end: str) -> DataFr
     )
 
 
+def sessions_to_export(fact_sessions: DataFrame, start: str, end: str) -> DataFrame:
+    """Completed sessions dated within an inclusive, already checked range, in no order."""
+    return _sessions_in_range(fact_sessions, start, end).select("athlete_id", *EXPORT_SESSION_COLUMNS)
+
+
 def export_sessions(fact_sessions: DataFrame, start: str, end: str) -> DataFrame:
     """Completed sessions dated within an inclusive, already checked range, by date."""
-    return _sessions_in_range(fact_sessions, start, end).select("athlete_id", *EXPORT_SESSION_COLUMNS).orderBy(
-        "athlete_id", "date"
-    )
+    return sessions_to_export(fact_sessions, start, end).orderBy("athlete_id", "date")
 
 
-def export_sets(fact_sets: DataFrame, dim_exercises: DataFrame, fact_sessions: DataFrame, start: str, end: str) -> DataFrame:
-    """Sets of completed sessions dated within the range, with exercise names, by timestamp.
+def sets_to_export(fact_sets: DataFrame, dim_exercises: DataFrame, fact_sessions: DataFrame, start: str, end: str) -> DataFrame:
+    """Sets of completed sessions dated within the range, with exercise names, in no order.
 
     Only the sessions are bounded by date: a set's own timestamp may fall outside the range.
     """
@@ -180,7 +183,12 @@ def export_sets(fact_sets: DataFrame, dim_exercises: DataFrame, fact_sessions: D
     kept = fact_sets.join(sessions, ["athlete_id", "session_id"], "left_semi").join(
         names, ["athlete_id", "exercise_id"], "inner"
     )
-    return kept.select("athlete_id", *EXPORT_SET_COLUMNS).orderBy("athlete_id", "timestamp")
+    return kept.select("athlete_id", *EXPORT_SET_COLUMNS)
+
+
+def export_sets(fact_sets: DataFrame, dim_exercises: DataFrame, fact_sessions: DataFrame, start: str, end: str) -> DataFrame:
+    """Sets of completed sessions dated within the range, with exercise names, by timestamp."""
+    return sets_to_export(fact_sets, dim_exercises, fact_sessions, start, end).orderBy("athlete_id", "timestamp")
 
 
 def _as_text_struct(columns: list[str]) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlake.functions.tagged import json_object
+from liftlake.functions.tagged import NUMBER, json_object
 from liftlake.functions.timefmt import timestamp_to_iso
 from liftlake.functions.training import EFFECTIVE_TYPES, WARMUP_TYPES, estimated_1rm
 
@@ -25,8 +25,6 @@ REST_SECONDS = ["60", "120", "180"]
 WEAK_SIDES = ["left", "right"]
 SET_TYPES = WARMUP_TYPES + EFFECTIVE_TYPES
 CORRECTION_FIELDS = ["weight_kg", "reps", "rir"]
-# Text that reads as a finite decimal number.
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Create routes and the entity each one creates.
 CREATE_ROUTES = {

@@ -240,18 +240,27 @@ def _newest_first() -> list[Column]:
     return [F.col("_ts").desc_nulls_last(), F.col("set_id").desc()]
 
 
+def _newest_sets(sets: DataFrame, scan: int | None) -> DataFrame:
+    """The ``scan`` newest sets of every exercise (all for None), with their instant in ``_ts``.
+
+    The rank filter lets Spark keep only the top rows of each key before the shuffle.
+    """
+    rows = sets.withColumn("_ts", parse_instant(F.col("timestamp")))
+    if scan is None:
+        return rows
+    w = Window.partitionBy("athlete_id", "exercise_id").orderBy(*_newest_first())
+    return rows.withColumn("_scan", F.row_number().over(w)).filter(F.col("_scan") <= scan)
+
+
 def last_working_set(sets: DataFrame, sessions: DataFrame, scan: int | None = LAST_SET_SCAN) -> DataFrame:
     """Per exercise, the newest effective set outside deleted sessions among its ``scan`` newest sets.
 
     Newer warm-ups count towards the scan, so enough of them hide a working set;
-    ``scan=None`` lifts the limit.  The rank filter lets Spark keep only the top rows
-    of each key before the shuffle.
+    ``scan=None`` lifts the limit.  Only the sets within the scan are joined to their sessions.
     """
-    rows = _with_session(sets, sessions).withColumn("_ts", parse_instant(F.col("timestamp")))
-    if scan is not None:
-        w = Window.partitionBy("athlete_id", "exercise_id").orderBy(*_newest_first())
-        rows = rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= scan)
-    eligible = rows.filter(is_effective(F.col("set_type")) & _not_deleted(F.col("_status")))
+    effective = is_effective(F.col("set_type"))
+    rows = _newest_sets(sets, scan).filter(effective)
+    eligible = _with_session(rows, sessions).filter(_not_deleted(F.col("_status")))
     w2 = Window.partitionBy("athlete_id", "exercise_id").orderBy(*_newest_first())
     return eligible.withColumn("_pick", F.row_number().over(w2)).filter(F.col("_pick") == 1).select(
         "athlete_id", "exercise_id", "set_id", "session_id", "weight_kg", "reps", "timestamp"
@@ -358,10 +367,10 @@ def last_working_set_asof(
 
 def exercise_history(sets: DataFrame, sessions: DataFrame, scan: int = HISTORY_SCAN, keep: int = HISTORY_KEEP) -> DataFrame:
     """Recent history per exercise: of its ``scan`` newest sets, drop warm-ups and deleted sessions, keep ``keep``."""
-    rows = _with_session(sets, sessions).withColumn("_ts", parse_instant(F.col("timestamp")))
+    working = ~F.coalesce(F.col("set_type").isin(WARMUP_TYPES), F.lit(False))
+    top = _newest_sets(sets, scan).filter(working)
+    kept = _with_session(top, sessions).filter(_not_deleted(F.col("_status")))
     w = Window.partitionBy("athlete_id", "exercise_id").orderBy(*_newest_first())
-    top = rows.withColumn("_scan", F.row_number().over(w)).filter(F.col("_scan") <= scan)
-    kept = top.filter(~F.coalesce(F.col("set_type").isin(WARMUP_TYPES), F.lit(False)) & _not_deleted(F.col("_status")))
     ranked = kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= keep)
     return ranked.select(
         "athlete_id", "exercise_id", F.col("rank").cast("int").alias("rank"), "set_id", "session_id", "weight_kg",

@@ -94,9 +94,10 @@ def session_detail(
     note_lists = notes.groupBy("athlete_id", "session_id").agg(
         F.sort_array(F.collect_list(F.struct("exercise_id", "note_text"))).alias("_notes")
     )
-    day_names = plan_days.select(
-        "athlete_id", "plan_id", F.col("day_number").alias("plan_day_number"), "day_name"
-    ).dropDuplicates(["athlete_id", "plan_id", "plan_day_number"])
+    # Two stored days can share a number; the one with the least key names the session.
+    day_names = plan_days.groupBy("athlete_id", "plan_id", F.col("day_number").alias("plan_day_number")).agg(
+        F.min_by("day_name", "sk").alias("day_name")
+    )
     plan_names = plans.select("athlete_id", "plan_id", F.col("name").alias("_plan_name"))
     rows = (
         sessions.join(set_lists, ["athlete_id", "session_id"], "left")

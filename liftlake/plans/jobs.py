@@ -176,8 +176,8 @@ def export_json(
     """One JSON export document per athlete, written to an export folder and read back."""
     lake = Lake(spark, root)
     start, end = _export_args(lake, date_from, date_to, today)
-    ses = analytics.export_sessions(lake.fact_sessions, start, end)
-    sets = analytics.export_sets(lake.fact_sets, lake.dim_exercises, lake.fact_sessions, start, end)
+    ses = analytics.sessions_to_export(lake.fact_sessions, start, end)
+    sets = analytics.sets_to_export(lake.fact_sets, lake.dim_exercises, lake.fact_sessions, start, end)
     documents = analytics.export_json(lake.table("athletes"), ses, sets, start, end)
     # One JSON document per line, one line per athlete, in the export folder.
     folder = f"{new_run_folder(spark, 'export_json')}/exports"
@@ -375,6 +375,23 @@ def bronze_scan(spark: SparkSession, root: str, date_from: str | None = None, da
     return bronze.bronze_sets(spark, f"{run}/bronze", date_from, date_to)
 
 
+def bronze_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Land everything, then report how many values of every bronze column are filled or don't read as their type."""
+    lake = Lake(spark, root)
+    run = new_run_folder(spark, "bronze_catalog")
+    refresh.ingest_changes(lake.changes, f"{run}/changes", f"{run}/dead_letter")
+    refresh.ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), f"{run}/wearable")
+    return bronze.catalog(spark, f"{run}/changes", f"{run}/wearable")
+
+
+def dead_letter_redrive(spark: SparkSession, root: str) -> DataFrame:
+    """Land the quarantined changes that only came late; every stored item that bronze had wrong or missing."""
+    lake = Lake(spark, root)
+    run = new_run_folder(spark, "dead_letter_redrive")
+    refresh.ingest_changes(lake.changes, f"{run}/bronze", f"{run}/dead_letter")
+    return refresh.redrive(lake.changes, f"{run}/bronze", f"{run}/dead_letter", f"{run}/dead_letter_left")
+
+
 def lake_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the 16 models as Parquet tables; one row per table with its row count."""
     run = new_run_folder(spark, "lake_publish")
@@ -386,21 +403,24 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh(Lake(spark, root), new_run_folder(spark, "warehouse_refresh"))
 
 
-def current_state_merge(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
+def current_state_merge(
+    spark: SparkSession, root: str, cutoff: dt.datetime | None = None, snapshot: str | None = None
+) -> DataFrame:
     """Upsert the changes that arrived from ``cutoff`` on into a snapshot of everything before it.
 
-    The default cutoff is 30 days before the newest arrival.  Both snapshots are written
-    as tables; the result is read back from the new one.
+    ``snapshot`` is the table that an earlier run wrote; without one, as on the first run, it is
+    built from the log.  The default cutoff is 30 days before the newest arrival.  The new snapshot
+    is written as a table of its own, from which the result is read back.
     """
     lake = Lake(spark, root)
     if cutoff is None:
         cutoff = lake.changes.agg(F.max("arrived_at").alias("t")).first()["t"] - dt.timedelta(days=30)
     run = new_run_folder(spark, "current_state_merge")
     decoded = lake.decoded()
-    earlier = cdc.snapshot(decoded.filter(F.col("arrived_at") < F.lit(cutoff)))
-    earlier.write.mode("overwrite").parquet(f"{run}/snapshot-0")
-    merged = cdc.merge_snapshot(spark.read.parquet(f"{run}/snapshot-0"),
-                                decoded.filter(F.col("arrived_at") >= F.lit(cutoff)))
+    if snapshot is None:
+        snapshot = f"{run}/snapshot-0"
+        cdc.snapshot(decoded.filter(F.col("arrived_at") < F.lit(cutoff))).write.parquet(snapshot)
+    merged = cdc.merge_snapshot(spark.read.parquet(snapshot), decoded.filter(F.col("arrived_at") >= F.lit(cutoff)))
     merged.write.mode("overwrite").parquet(f"{run}/snapshot-1")
     return cdc.live(spark.read.parquet(f"{run}/snapshot-1"))
 

@@ -39,6 +39,40 @@ def ingest_changes(changes: DataFrame, bronze_root: str, dead_letter_root: str)
     return records.groupBy("entity", *bronze.PARTITIONS).agg(F.count(F.lit(1)).alias("records"))
 
 
+def redrive(changes: DataFrame, bronze_root: str, dead_letter_root: str, left_root: str) -> DataFrame:
+    """Land the quarantined changes that are sound but came late; report the items this puts right.
+
+    Changes more than a day old on arrival are landed under the day they arrived; malformed ones stay in
+    quarantine, in a new table under ``left_root``.  Returns a row per item whose current state was
+    wrong or missing in bronze: ``added``, ``removed`` or ``changed``.  Running again with the new
+    quarantine table lands nothing.
+    """
+    spark = changes.sparkSession
+    quarantined = spark.read.parquet(dead_letter_root)
+    late = quarantined.filter("reason = 'too_old'").select("event_id", "arrived_at").distinct()
+    found = cdc.classify(changes.join(late, ["event_id", "arrived_at"], "left_semi")).filter("reason = 'too_old'")
+    sound = pin(cdc.decoded_columns(found), "redriven")
+    key = ["athlete_id", "pk", "sk"]
+    touched = sound.select(*key).distinct()
+    landed = bronze.read_cdc_decoded(spark, bronze_root).join(touched, key, "left_semi")
+    before = pin(cdc.snapshot(landed), "before")
+    bronze.write_cdc(bronze.cdc_records(sound), bronze_root)
+    quarantined.filter("reason <> 'too_old'").write.parquet(left_root)
+
+    live = F.col("event_name") != "REMOVE"
+    # Maps can't be compared; their sorted entries can.
+    state = F.when(live, F.struct(F.array_sort(F.map_entries("fields")).alias("fields"), F.col("cdc_timestamp").alias("at")))
+    old = before.select(*key, state.alias("_old"))
+    new = cdc.merge_snapshot(before, sound).select(*key, "entity", "cdc_timestamp", state.alias("_new"))
+    effect = (
+        F.when(F.col("_old").isNull() & F.col("_new").isNotNull(), F.lit("added"))
+        .when(F.col("_old").isNotNull() & F.col("_new").isNull(), F.lit("removed"))
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("changed"))
+    )
+    compared = new.join(old, key, "left").withColumn("effect", effect).filter("effect IS NOT NULL")
+    return compared.select("athlete_id", "entity", "pk", "sk", "effect", "cdc_timestamp")
+
+
 def ingest_wearable(recovery_pages: DataFrame, sleep_pages: DataFrame, bronze_root: str) -> DataFrame:
     """Land every delivered wearable record by sync day; report records per kind and sync."""
     counts = []

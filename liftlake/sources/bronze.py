@@ -5,15 +5,16 @@ their untagged attributes under the original names (keys ``PK`` and ``SK`` upper
 case, every value as text, numbers quoted) plus ``athlete_id``,
 ``_cdc_event_name``, ``_cdc_timestamp`` and ``_cdc_sequence_number``.
 Wearable records land under ``<bronze>/<kind>/year=/month=/day=`` with their
-nested fields and ``_sync_timestamp``.
+nested fields, ``athlete_id`` and ``_sync_timestamp``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from liftlake.functions.tagged import NUMBER
 from liftlake.functions.timefmt import timestamp_to_iso, ymd_parts
 
 PARTITIONS = ["year", "month", "day"]
@@ -131,7 +132,7 @@ def wearable_records(pages: DataFrame, kind: str) -> DataFrame:
 def write_wearable(records: DataFrame, bronze_root: str, kind: str) -> None:
     """Append wearable records of one kind as gzip JSON Lines by sync day (rebalanced as :func:`write_cdc`)."""
     (
-        records.drop("kind", "synced_at").hint("rebalance", *PARTITIONS).write.mode("append")
+        records.drop("kind", "sync_id", "synced_at").hint("rebalance", *PARTITIONS).write.mode("append")
         .partitionBy(*PARTITIONS)
         .option("compression", "gzip")
         .json(f"{bronze_root}/{kind}")
@@ -139,9 +140,9 @@ def write_wearable(records: DataFrame, bronze_root: str, kind: str) -> None:
 
 
 def read_wearable(spark: SparkSession, bronze_root: str, kind: str, element_schema: StructType) -> DataFrame:
-    """Landed wearable records of one kind with ``athlete_id``, ``sync_id`` and ``synced_at``."""
+    """Landed wearable records of one kind with ``athlete_id`` and ``synced_at``."""
     schema = StructType(
-        [StructField("athlete_id", LongType()), StructField("sync_id", StringType())]
+        [StructField("athlete_id", LongType())]
         + list(element_schema.fields)
         + [StructField("_sync_timestamp", StringType())]
         + [StructField(p, StringType()) for p in PARTITIONS]
@@ -150,37 +151,110 @@ def read_wearable(spark: SparkSession, bronze_root: str, kind: str, element_sche
     return rows.withColumn("synced_at", F.to_timestamp("_sync_timestamp"))
 
 
-def bronze_table(
-    spark: SparkSession, bronze_root: str, entity: str, date_from: str | None = None, date_to: str | None = None
-) -> DataFrame:
-    """Landed records of any change entity, typed as the silver models type them.
+# Attributes of each landed change table.
+CHANGE_TABLES = {
+    "equipment": [
+        "equipment_id", "equipment_type", "name", "weight_kg", "quantity", "settings_schema", "is_archived",
+        "created_at", "updated_at",
+    ],
+    "exercises": [
+        "exercise_id", "name", "muscle_group", "default_bar_id", "has_plate_calculator", "is_unilateral", "weak_side",
+        "rest_timer_seconds", "machine_settings", "replacement_exercise_ids", "notes", "is_archived", "created_at",
+        "updated_at",
+    ],
+    "plans": ["plan_id", "name", "split_type", "is_active", "created_at", "updated_at"],
+    "plan_days": ["day_number", "day_name", "exercises"],
+    "sessions": [
+        "session_id", "plan_id", "plan_day_number", "date", "status", "started_at", "completed_at", "notes",
+        "created_at", "deleted_at",
+    ],
+    "sets": [*SET_TEXT_FIELDS, *SET_INT_FIELDS, *SET_DOUBLE_FIELDS, *SET_BOOL_FIELDS],
+    "session_exercise_notes": ["session_id", "exercise_id", "note_text", "created_at"],
+    "corrections": ["correction_id", "set_id", "session_id", "field", "old_value", "new_value", "reason", "created_at"],
+}
+WEARABLE_TABLES = {
+    "recovery": "cycle_id BIGINT, sleep_id STRING, user_id BIGINT, created_at STRING, updated_at STRING, "
+    "score_state STRING, score STRUCT<user_calibrating: BOOLEAN, recovery_score: DOUBLE, resting_heart_rate: DOUBLE, "
+    "hrv_rmssd_milli: DOUBLE, spo2_percentage: DOUBLE, skin_temp_celsius: DOUBLE>",
+    "sleep": "id STRING, cycle_id BIGINT, user_id BIGINT, start STRING, `end` STRING, nap BOOLEAN, score_state STRING, "
+    "created_at STRING, updated_at STRING, score STRUCT<stage_summary: STRUCT<total_in_bed_time_milli: BIGINT, "
+    "total_awake_time_milli: BIGINT, total_no_data_time_milli: BIGINT, total_light_sleep_time_milli: BIGINT, "
+    "total_slow_wave_sleep_time_milli: BIGINT, total_rem_sleep_time_milli: BIGINT, sleep_cycle_count: INT, "
+    "disturbance_count: INT>, respiratory_rate: DOUBLE, sleep_performance_percentage: DOUBLE, "
+    "sleep_consistency_percentage: DOUBLE, sleep_efficiency_percentage: DOUBLE>",
+}
 
-    Keeps the keys, the change envelope and the ingest-day partition; ``date_from`` and
-    ``date_to`` bound the ingest day inclusively through the partition columns.
-    """
-    from liftlake.operators import silver
+# Types of attributes wherever they occur; flags are recognised by their names, all others are text.
+WHOLE_FIELDS = {
+    "INT": ["quantity", "rest_timer_seconds", "plan_day_number", "day_number", "set_order", "reps", "rir"],
+    "BIGINT": ["cycle_id", "user_id"],
+}
+DOUBLE_FIELDS = ["weight_kg", "estimated_1rm"]
+FLAG_FIELDS = "^(is_.*|has_.*|nap)$"
+NESTED_FIELDS = {
+    "exercises": "ARRAY<STRUCT<exercise_id: STRING, `order`: INT, target_sets: INT, target_reps: STRING, set_type: STRING>>",
+    "replacement_exercise_ids": "ARRAY<STRING>",
+    "settings_schema": "MAP<STRING, STRING>",
+    "machine_settings": "MAP<STRING, STRING>",
+}
 
-    columns = {
-        "equipment": silver.equipment_columns, "exercises": silver.exercises_columns, "plans": silver.plans_columns,
-        "sessions": silver.sessions_columns, "sets": silver.sets_columns, "corrections": silver.corrections_columns,
-    }
-    lines = read_lines(spark, bronze_root, [entity])
-    day = F.concat_ws("-", *PARTITIONS)
-    if date_from is not None:
-        lines = lines.filter(day >= date_from)
-    if date_to is not None:
-        lines = lines.filter(day <= date_to)
-    m = F.from_json(F.col("value"), "MAP<STRING, STRING>")
-    rows = lines.select(m.alias("_m"), *PARTITIONS).select(
-        F.col("_m")["athlete_id"].cast("long").alias("athlete_id"),
-        F.col("_m")["PK"].alias("pk"), F.col("_m")["SK"].alias("sk"),
-        F.map_filter("_m", lambda k, _v: ~k.isin(ENVELOPE)).alias("fields"),
-        F.col("_m")["_cdc_event_name"].alias("_cdc_event_name"),
-        F.col("_m")["_cdc_timestamp"].alias("_cdc_timestamp"),
-        F.col("_m")["_cdc_sequence_number"].alias("_cdc_sequence_number"),
-        *PARTITIONS,
+
+def _typed(name: str, value: Column) -> Column:
+    """The landed text of an attribute under its type; null where it doesn't read."""
+    for dtype, fields in WHOLE_FIELDS.items():
+        if name in fields:
+            return F.when(value.rlike(r"^[+-]?\d+$"), value.try_cast(dtype))
+    if name in DOUBLE_FIELDS:
+        return F.when(value.rlike(NUMBER), value.try_cast("double"))
+    if name in NESTED_FIELDS:
+        return F.from_json(value, NESTED_FIELDS[name])
+    return value.try_cast("boolean") if name.startswith(("is_", "has_")) else value
+
+
+def bronze_table(spark: SparkSession, changes_root: str, wearable_root: str, name: str) -> DataFrame:
+    """Any of the ten landed tables by name, typed: lists, settings and scores nested, partition values as text."""
+    if name in WEARABLE_TABLES:
+        schema = StructType.fromDDL(WEARABLE_TABLES[name])
+        return read_wearable(spark, wearable_root, name, schema).drop("synced_at")
+    record = F.from_json("value", "MAP<STRING, STRING>").alias("_m")
+    value = lambda attribute: F.try_element_at("_m", F.lit(attribute))
+    return read_lines(spark, changes_root, [name]).select(record, *PARTITIONS).select(
+        value("athlete_id").cast("long").alias("athlete_id"), value("PK").alias("pk"), value("SK").alias("sk"),
+        *[_typed(a, value(a)).alias(a) for a in CHANGE_TABLES[name]],
+        *[value(a).alias(a) for a in ENVELOPE[1:]], *PARTITIONS,
     )
-    typed = columns[entity]() if entity in columns else [F.col("fields")]
-    return rows.select(
-        "athlete_id", "pk", "sk", *typed, "_cdc_event_name", "_cdc_timestamp", "_cdc_sequence_number", *PARTITIONS
+
+
+def _reads() -> Column:
+    """Whether the text in ``value`` reads as the type of the attribute ``column_name``."""
+    name, value = F.col("column_name"), F.col("value")
+    reads = F.when(name.isin(DOUBLE_FIELDS), value.rlike(NUMBER)).when(
+        name.rlike(FLAG_FIELDS), value.try_cast("boolean").isNotNull()
+    )
+    for dtype, fields in WHOLE_FIELDS.items():
+        reads = reads.when(name.isin(fields), value.rlike(r"^[+-]?\d+$") & value.try_cast(dtype).isNotNull())
+    return reads.otherwise(F.lit(True))
+
+
+def catalog(spark: SparkSession, changes_root: str, wearable_root: str) -> DataFrame:
+    """Per landed table and attribute: its table's records, and the values that read as its type or are lost.
+
+    Attributes are found in the records, so one that no schema names is listed too.  An
+    attribute that is null in every record has no row; an empty text is a value.
+    """
+    lines = read_lines(spark, changes_root).select(F.col("entity").alias("table_name"), "value")
+    for kind in WEARABLE_TABLES:
+        lines = lines.unionByName(spark.read.text(f"{wearable_root}/{kind}").select(F.lit(kind).alias("table_name"), "value"))
+    # Each record also gives one entry without a name, which counts it.
+    entries = F.map_entries(F.from_json("value", "MAP<STRING, STRING>"))
+    record = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    values = lines.select("table_name", F.inline(F.concat(record, F.coalesce(entries, F.array())))).toDF(
+        "table_name", "column_name", "value"
+    )
+    given = F.col("value").isNotNull()
+    counts = values.groupBy("table_name", "column_name").agg(
+        F.count("*").alias("n"), F.count_if(given & _reads()).alias("filled"), F.count_if(given & ~_reads()).alias("lost")
     )
+    records = F.max(F.when(F.col("column_name").isNull(), F.col("n"))).over(Window.partitionBy("table_name"))
+    found = counts.withColumn("records", records).filter("column_name <> 'athlete_id' AND filled + lost > 0")
+    return found.select("table_name", "column_name", "records", "filled", "lost")

@@ -48,7 +48,10 @@ def test_session_detail_nests_sets_in_key_order_and_titles_from_the_day(spark):
     notes = spark.createDataFrame([(1, "s", "e", "Felt good")],
                                   "athlete_id BIGINT, session_id STRING, exercise_id STRING, note_text STRING")
     plans = spark.createDataFrame([(1, "p", "Plan P")], "athlete_id BIGINT, plan_id STRING, name STRING")
-    days = spark.createDataFrame([(1, "p", 2, "Pull")], "athlete_id BIGINT, plan_id STRING, day_number INT, day_name STRING")
+    days = spark.createDataFrame(
+        [(1, "p", "DAY#2", 2, "Push"), (1, "p", "DAY#02", 2, "Pull")],
+        "athlete_id BIGINT, plan_id STRING, sk STRING, day_number INT, day_name STRING",
+    )
     got = {r.session_id: r for r in views.session_detail(sessions, sets, notes, plans, days).collect()}
     assert [s.set_id for s in got["s"].sets] == ["x", "y"]
     assert got["s"].title == "Pull" and got["t"].title == "Plan P"
