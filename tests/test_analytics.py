@@ -67,3 +67,25 @@ def test_export_documents_round_trip_the_export_rows(spark, sf001):
         checked += len(want)
         assert all(set(s) == set(analytics.EXPORT_SET_COLUMNS) for s in doc["sets"])
     assert checked == sessions.count() > 0
+
+
+def test_recovery_pairs_between_dates_and_their_chart(spark):
+    pairs = spark.createDataFrame(
+        [(1, f"2026-01-0{d}", None, 50.0, 60.0, 1000.0 * d, 10, 0, 60) for d in (3, 1, 2)],
+        "athlete_id BIGINT, date STRING, recovery_score DOUBLE, hrv_rmssd DOUBLE, resting_heart_rate DOUBLE, "
+        "session_total_load DOUBLE, total_sets BIGINT, weight_prs BIGINT, duration_minutes INT",
+    )
+    found = analytics.recovery_correlation(pairs, "2026-01-02", "2026-01-03")
+    assert [r.date for r in found.collect()] == ["2026-01-02", "2026-01-03"]
+    assert tuple(analytics.recovery_chart_series(found).first()) == (1, "2026-01-02", 0.0, 2000.0, 50.0)
+    with pytest.raises(ValueError):
+        analytics.recovery_correlation(pairs, "yesterday")
+
+
+def test_progression_chart_shows_missing_measures_as_zero(spark):
+    weeks = spark.createDataFrame(
+        [(1, "e", dt.date(2026, 1, 5), 100.0, None, None, 3)],
+        "athlete_id BIGINT, exercise_id STRING, week_start DATE, max_weight_kg DOUBLE, max_estimated_1rm DOUBLE, "
+        "weekly_total_load DOUBLE, total_sets BIGINT",
+    )
+    assert tuple(analytics.progression_chart_series(weeks).first())[3:] == ("01-05", 100.0, 0.0, 0.0, 3)

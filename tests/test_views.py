@@ -57,3 +57,46 @@ def test_session_detail_nests_sets_in_key_order_and_titles_from_the_day(spark):
     assert got["s"].title == "Pull" and got["t"].title == "Plan P"
     assert got["t"].sets == [] and got["t"].notes == []
     assert got["s"].notes[0].note_text == "Felt good"
+
+
+def test_listings_hide_archived_items_only(spark):
+    items = [(1, "a", "A", "bar", None), (1, "b", "B", "plate", False), (1, "c", "C", "bar", True)]
+    equipment = spark.createDataFrame(
+        [(*i, 20.0, 1) for i in items],
+        "athlete_id BIGINT, equipment_id STRING, name STRING, equipment_type STRING, is_archived BOOLEAN, weight_kg DOUBLE, quantity INT",
+    )
+    assert [r.name for r in views.equipment_listing(equipment).collect()] == ["A", "B"]
+    assert [r.name for r in views.equipment_listing(equipment, "bar").collect()] == ["A"]
+    exercises = spark.createDataFrame(
+        [(*i, 120) for i in items],
+        "athlete_id BIGINT, exercise_id STRING, name STRING, muscle_group STRING, is_archived BOOLEAN, rest_timer_seconds INT",
+    )
+    assert [r.name for r in views.exercise_listing(exercises).collect()] == ["A", "B"]
+    assert [r.name for r in views.exercise_listing(exercises, "plate").collect()] == ["B"]
+
+
+def test_corrections_are_numbered_per_session(spark):
+    rows = [(1, "s", "b", "2"), (1, "s", "a", "2"), (1, "s", "c", "1"), (1, "t", "d", "9")]
+    corrections = spark.createDataFrame(
+        [(*r, "x", "reps", "5", "6", None) for r in rows],
+        "athlete_id BIGINT, session_id STRING, correction_id STRING, created_at STRING, set_id STRING, field STRING, "
+        "old_value STRING, new_value STRING, reason STRING",
+    )
+    found = views.correction_listing(corrections).orderBy("session_id", "position").collect()
+    assert [(r.position, r.correction_id) for r in found] == [(1, "c"), (2, "a"), (3, "b"), (1, "d")]
+
+
+def test_plan_detail_nests_days_in_key_order(spark):
+    plans = spark.createDataFrame(
+        [(1, "p", "P", "full", True), (1, "q", "Q", None, None)],
+        "athlete_id BIGINT, plan_id STRING, name STRING, split_type STRING, is_active BOOLEAN",
+    )
+    days = spark.createDataFrame(
+        [(1, "p", "DAY#02", 2, "Pull", []), (1, "p", "DAY#01", 1, "Push", [("e", 1, 3, "8", "working")]), (1, "gone", "DAY#01", 1, "X", [])],
+        "athlete_id BIGINT, plan_id STRING, sk STRING, day_number INT, day_name STRING, exercises ARRAY<STRUCT<"
+        "exercise_id: STRING, `order`: INT, target_sets: INT, target_reps: STRING, set_type: STRING>>",
+    )
+    found = {r.plan_id: r.days for r in views.plan_detail(plans, days).collect()}
+    assert [d.day_name for d in found["p"]] == ["Push", "Pull"] and found["q"] == [] and len(found) == 2
+    assert found["p"][0].exercises[0].exercise_id == "e"
+    assert [r.plan_id for r in views.plan_detail(plans, days, active_only=True).collect()] == ["p"]
