@@ -7,10 +7,9 @@ kept.  All but the last return the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftlake.llm.decontamination import without_leaks
-from liftlake.llm.line_quality import judge_documents
+from liftlake.llm.line_quality import kept_documents
 from liftlake.llm.near_duplicates import without_near_duplicates
 from liftlake.llm.sharding import add_shards
 from liftlake.llm.source_mixing import mixed_documents
@@ -20,10 +19,7 @@ from liftlake.sources.tables import read_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the boilerplate lines of the others."""
-    kept = judge_documents(docs, clean=True).filter("kept")
-    if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

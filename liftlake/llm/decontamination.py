@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.llm.alignment import Postings, align, dense_bands
+from liftlake.llm.columns import apart
 from liftlake.llm.textarrays import IS_MARK, chunks, mix, text_bytes
 
 #: Bytes of benchmark text that are searched for at once; a larger benchmark takes more passes over the documents.
@@ -121,7 +122,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, **options) -> DataF
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
 
 
+@apart("doc_id", "text")
 def without_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark passage, with their own columns only."""
-    clean = benchmark_matches(documents.withColumnRenamed("leaks", "_leaks"), benchmark, **options).filter(F.size("leaks") == 0)
-    return clean.drop("leaks").withColumnRenamed("_leaks", "leaks")
+    return benchmark_matches(documents, benchmark, **options).filter(F.size("leaks") == 0).drop("leaks")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.llm.columns import apart
 from liftlake.llm.textarrays import IS_MARK, Chunk, chunks, mix
 
 #: The model is fitted on about this many documents of each language, none longer than MAX_TRAINING_BYTES.
@@ -140,7 +141,7 @@ def fit_language_model(labelled: DataFrame) -> Model:
     About TRAINING_DOCUMENTS documents of each language are drawn by hash from those of up to MAX_TRAINING_BYTES.
     The lexicon holds the words found in two or more of them.
     """
-    usable = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").filter(F.octet_length("text") <= MAX_TRAINING_BYTES)
+    usable = labelled.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL").filter(F.octet_length("text") <= MAX_TRAINING_BYTES)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sizes = usable.groupBy("lang").agg(F.count("*").alias("_n"))
     drawn = usable.join(sizes, "lang").filter(draw * F.col("_n") < TRAINING_DOCUMENTS)
@@ -157,6 +158,7 @@ def fit_language_model(labelled: DataFrame) -> Model:
     return model
 
 
+@apart("text")
 def predict_languages(documents: DataFrame, model: Model) -> DataFrame:
     """Add lang_pred and score to the documents: the language of most words of the whole text, and its share.
 

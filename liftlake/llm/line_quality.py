@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from liftlake.llm.columns import apart
 from liftlake.llm.textarrays import Chunk, chunks, mix, sums, windows
 from liftlake.plans.workspace import pin
 
@@ -105,6 +106,7 @@ def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) ->
     return above.groupBy("_host").agg(F.collect_list("line").alias("_frequent"))
 
 
+@apart("doc_id", "text", "source")
 def judge_documents(
     documents: DataFrame, max_share: float = 0.05, min_documents: int = 10, max_removed: float = 0.7, clean: bool = False
 ) -> DataFrame:
@@ -117,7 +119,7 @@ def judge_documents(
     kept; with ``clean``, the text stays, without the removed lines.  A null text counts as
     empty and fails; null is a host of its own; repeated rows stay.
     """
-    own = [c for c in documents.columns if c not in ("text", *COUNTS, "base_failed", "removed_chars", "kept")]
+    own = [c for c in documents.columns if c != "text"]
     line = F.split("text", "\n")
     salt = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int")
     measured = documents.select(
@@ -140,3 +142,13 @@ def judge_documents(
     left = F.array_join(F.filter(line, lambda x: ~is_frequent(line_key(x))), "\n")
     text = [F.when(F.col("removed_chars") > 0, left).otherwise(F.col("text")).alias("text")] if clean else []
     return judged.select(*own, *text, *COUNTS[:-1], "base_failed", "removed_chars", kept.alias("kept"))
+
+
+@apart("doc_id", "text", "source", "n_chars")
+def kept_documents(documents: DataFrame, **options) -> DataFrame:
+    """The documents that the rules keep, without the lines that many others share; ``n_chars``, if there, follows the text."""
+    kept = judge_documents(documents, clean=True, **options).filter("kept")
+    if "n_chars" in documents.columns:
+        length = F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", length.cast(documents.schema["n_chars"].dataType))
+    return kept.select(*documents.columns)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlake.llm.columns import apart
 from liftlake.llm.components import components
 from liftlake.llm.textarrays import chunks, mix, shingles
 from liftlake.plans.workspace import pin
@@ -300,6 +301,7 @@ def duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame
     )
 
 
+@apart("doc_id", "text")
 def without_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents with one left of each group of near copies, the one with the least doc_id."""
     groups = duplicate_groups(documents, similarity)

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.llm.columns import apart
 from liftlake.llm.numbering import number_rows
 from liftlake.plans.workspace import pin
 
@@ -114,9 +115,9 @@ def shard_by_bytes(documents: DataFrame, shards: int = 16) -> DataFrame:
     return number_rows(placed, ["shard"], F.xxhash64("doc_id", "text_crc32"), "slot")
 
 
+@apart("text")
 def add_shards(documents: DataFrame, shards: int = 16) -> DataFrame:
     """The documents with the column ``shard`` added (an own column of this name is replaced)."""
-    own = [c for c in documents.columns if c != "shard"]
-    keyed = documents.select(*own, F.struct(*text_key()).alias("_key"))
+    keyed = documents.select("*", F.struct(*text_key()).alias("_key"))
     to = shard_of_texts(documents.select(*text_key()), shards)
-    return keyed.join(to.select(F.struct(*KEY).alias("_key"), "shard"), "_key").select(*own, "shard")
+    return keyed.join(to.select(F.struct(*KEY).alias("_key"), "shard"), "_key").select(*documents.columns, "shard")

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlake.llm.columns import apart
 from liftlake.llm.numbering import number_rows
 from liftlake.plans.workspace import pin
 
@@ -124,6 +125,7 @@ def mix_sources(
     )
 
 
+@apart("doc_id", "text", "source")
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row as often as ``mix_sources`` takes it, perhaps never."""
     taken = mix_sources(documents, **options).groupBy(F.struct("doc_id", "source", "text_hash").alias("_key"))
