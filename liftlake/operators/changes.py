@@ -294,14 +294,15 @@ def session_admission(requests: DataFrame, sessions: DataFrame, plan_days: DataF
     checked = checked.join(tenth, "athlete_id", "left").withColumn(
         "_newer", F.when(F.col("_tenth") > F.date_format("_day", "yyyy-MM-dd"), F.lit(RECENT_SESSIONS)).otherwise(F.lit(0))
     )
-    ordered = Window.partitionBy("athlete_id").orderBy(*request_order()).rowsBetween(Window.unboundedPreceding, -1)
-    blocking_before = F.max(
-        F.when(F.col("_base").isNull() & (F.coalesce(F.col("_newer"), F.lit(0)) < RECENT_SESSIONS), F.lit(1))
-    ).over(ordered)
+    # One row per athlete: the first request that opens a session which blocks those after it.
+    place = F.struct("received_at", "request_id")
+    opened = checked.filter(F.col("_base").isNull() & (F.col("_newer") < RECENT_SESSIONS))
+    checked = checked.join(opened.groupBy("athlete_id").agg(F.min(place).alias("_opened")), "athlete_id", "left")
+    blocked = F.coalesce(place > F.col("_opened"), F.lit(False))
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("_best").isNotNull(), F.lit("session_in_progress"))
-        .when(blocking_before.isNotNull(), F.lit("session_in_progress"))
+        .when(blocked, F.lit("session_in_progress"))
         .when(F.col("_day_found").isNull(), F.lit("plan_day_not_found"))
     )
     out = checked.withColumn("_reason", reason)
@@ -541,8 +542,14 @@ def activate_plans(requests: DataFrame, plans: DataFrame) -> DataFrame:
     reqs = requests.filter((F.col("http_method") == "PUT") & (F.col("resource") == "/api/plans/{id}/activate")).select(
         "request_id", "athlete_id", "received_at", F.col("path_id").alias("plan_id")
     ).join(known, ["athlete_id", "plan_id"], "inner")
-    w = Window.partitionBy("athlete_id").orderBy(*request_order())
-    reqs = reqs.withColumn("_prev", F.lag("plan_id").over(w)).withColumn("_at", timestamp_to_iso(F.col("received_at")))
+    # An athlete's requests are ordered within days; each day starts from the last target of the days before.
+    reqs = reqs.withColumn("_day", F.to_date("received_at")).withColumn("_at", timestamp_to_iso(F.col("received_at")))
+    of_day = Window.partitionBy("athlete_id", "_day").orderBy(*request_order())
+    last = reqs.groupBy("athlete_id", "_day").agg(F.max_by("plan_id", F.struct("received_at", "request_id")).alias("_last"))
+    days = Window.partitionBy("athlete_id").orderBy("_day")
+    before = last.select("athlete_id", "_day", F.lag("_last").over(days).alias("_before"))
+    reqs = reqs.withColumn("_prev", F.lag("plan_id").over(of_day)).join(before, ["athlete_id", "_day"])
+    reqs = reqs.withColumn("_prev", F.coalesce("_prev", "_before"))
     stored_active = known.filter("_active0").select("athlete_id", F.col("plan_id").alias("_sa"))
     # Effective requests: the target differs from the plan active before it.
     effective = reqs.filter(

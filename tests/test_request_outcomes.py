@@ -113,3 +113,15 @@ def test_a_plan_is_deleted_once(spark):
     rows = [drop(1, 1, "p"), drop(2, 1, "p"), drop(3, 2, "p"), drop(4, 1, "bare")]
     found = changes.delete_plans(_req(spark, rows), plans, days).orderBy("request_id").collect()
     assert [(r.found, r.days_removed) for r in found] == [(True, 2), (False, 0), (False, 0), (True, 0)]
+
+
+def test_the_active_plan_carries_over_to_the_next_day(spark):
+    plans = spark.createDataFrame(
+        [(1, "p", True), (1, "q", None), (1, "r", False)], "athlete_id BIGINT, plan_id STRING, is_active BOOLEAN"
+    )
+    day = 24 * 60
+    put = lambda n, minute, plan: (n, 1, minute, "PUT", "/api/plans/{id}/activate", plan, None, None)
+    rows = [put(1, 0, "p"), put(2, 5, "q"), put(3, 3 * day, "q"), put(4, 4 * day, "r"), put(5, 4 * day, "unknown")]
+    found = {r.plan_id: r for r in changes.activate_plans(_req(spark, rows), plans).collect()}
+    assert {k: r.is_active for k, r in found.items()} == {"p": False, "q": False, "r": True}
+    assert found["p"].updated_at.startswith("2026-06-20T10:05") and found["q"].updated_at.startswith("2026-06-24")
