@@ -11,10 +11,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders of the tables that ``pin`` has written in this process.
+_pinned: list[str] = []
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new private folder only when unset in a local session."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +58,23 @@ def pin(df: DataFrame, name: str = "pinned", partition_by: str | None = None) ->
     # tasks and packs small ones together, instead of every scan task writing a file
     # into every folder.
     writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    _pinned.append(path)
     writer.parquet(path)
     # Read under the written schema: a partitioned write of no rows leaves no files to infer it from.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+@contextmanager
+def pins_removed_after(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that jobs pin inside the block when it ends.
+
+    Results are lazy and read these tables, so use them (write or collect them) inside the block.
+    """
+    before = len(_pinned)
+    try:
+        yield
+    finally:
+        for path in _pinned[before:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _pinned[before:]

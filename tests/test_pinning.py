@@ -42,3 +42,12 @@ def test_pin_keeps_schema_and_rows_including_empty_input(spark, partition_by):
     empty = workspace.pin(df.filter("n < 0"), "pin-test", partition_by=partition_by)
     assert empty.schema == df.schema
     assert empty.count() == 0
+
+
+def test_pinned_tables_go_when_their_block_ends(spark):
+    kept = workspace.pin(spark.range(3))
+    with workspace.pins_removed_after(spark):
+        pinned = workspace.pin(spark.range(5))
+        folder = os.path.dirname(pinned.inputFiles()[0].removeprefix("file://"))
+        assert pinned.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder) and kept.count() == 3
