@@ -18,7 +18,7 @@ WINDOW = 8
 #: Parts into which the documents of one host are dealt when they meet its frequent lines.
 SALTS = 64
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_key"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def by_text(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -63,18 +63,12 @@ def measure(chunk: Chunk) -> list[np.ndarray]:
     np.add.at(steps, again, 1)
     np.add.at(steps, again + WINDOW, -1)
     covered = np.cumsum(steps)[:-1] > 0
-    # The least of a text's window values: near copies mostly share it, other texts don't.
-    key = hashes(chunk.offsets[:-1], chunk.offsets[1:])
-    if len(runs):
-        heads = np.flatnonzero(np.r_[True, texts[1:] != texts[:-1]])
-        key[texts[heads]] = np.minimum.reduceat(runs, heads)
     return [
         chunk.counts,
         sums(letters, chunk.offsets),
         np.diff(np.searchsorted(symbols, chunk.offsets)),
         duplicate_lines(chunk, hashes),
         sums(covered, chunk.word_offsets),
-        key.view(np.int64),
     ]
 
 
@@ -93,9 +87,10 @@ def line_key(line: Column) -> Column:
 def frequent_lines(measured: DataFrame, max_share: float, min_documents: int) -> DataFrame:
     """Per host, the keys of the lines found in too many of its distinct documents: _host and _frequent.
 
-    ``measured`` has a row per document with _host, _content and _lines.  Copies and near copies count as one
-    document, so the lines of a document copied many times don't look like boilerplate.  A line counts once per
-    document.  The keys of a host number at most its lines per document divided by
+    ``measured`` has a row per document with _host, _content and _lines.  Exact copies count as one
+    document, so the lines of a document copied many times don't look like boilerplate.  Texts that differ at all
+    count each: pages that consist mostly of shared lines are nearly alike, and they are what the rule is for.  A
+    line counts once per document.  The keys of a host number at most its lines per document divided by
     ``max_share``, whatever its size.
     """
     filled = F.filter("_lines", lambda x: x["chars"] > 0)
@@ -112,7 +107,7 @@ def judge_documents(
 ) -> DataFrame:
     """Count words, symbols and repetition of every document and say whether it is kept.
 
-    A line is removed if at least ``min_documents`` documents of the host, and more than
+    A line is removed if at least ``min_documents`` different documents of the host, and more than
     ``max_share`` of them, have it.  A document fails with fewer than 20 words, with over 30% of
     its words in repeated 8-word windows, or if over ``max_removed`` of its characters were in removed lines.
     Returns the documents' columns but the text with the counts, base_failed, removed_chars and
@@ -124,10 +119,10 @@ def judge_documents(
     salt = F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int")
     measured = documents.select(
         *own, *(["text"] if clean else []), F.xxhash64("source").alias("_host"), salt.alias("_salt"),
-        text_counts("text").alias("_counts"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("_content"), text_counts("text").alias("_counts"),
         F.transform(line, lambda x: F.struct(line_key(x).alias("key"), F.length(F.trim(x)).alias("chars"))).alias("_lines"),
     )
-    measured = pin(measured.withColumn("_content", F.col("_counts.content_key")), "measured")
+    measured = pin(measured, "measured")
     frequent = frequent_lines(measured, max_share, min_documents).select(
         "_host", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"), "_frequent"
     )
@@ -141,7 +136,7 @@ def judge_documents(
     kept = ~failed & (F.col("removed_chars") <= max_removed * F.col("_chars"))
     left = F.array_join(F.filter(line, lambda x: ~is_frequent(line_key(x))), "\n")
     text = [F.when(F.col("removed_chars") > 0, left).otherwise(F.col("text")).alias("text")] if clean else []
-    return judged.select(*own, *text, *COUNTS[:-1], "base_failed", "removed_chars", kept.alias("kept"))
+    return judged.select(*own, *text, *COUNTS, "base_failed", "removed_chars", kept.alias("kept"))
 
 
 @apart("doc_id", "text", "source", "n_chars")

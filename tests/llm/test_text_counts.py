@@ -93,6 +93,16 @@ def test_shared_lines_are_removed_but_copies_are_not_boilerplate(spark):
     assert notice in found[201]["text"]  # few documents of this host have it
 
 
+def test_pages_made_of_shared_lines_count_each(spark):
+    line = lambda seed: " ".join("".join(w) for w in np.random.default_rng(seed).choice(list("abcdefghijklmnop"), (12, 6)))
+    shared = "\n".join(line(i) for i in range(18))
+    rows = [(i, f"{shared}\n{line(100 + i)}\n{line(200 + i)}", "news") for i in range(40)]
+    rows += [(1000 + i, "\n".join(line(1000 + 5 * i + k) for k in range(5)), "news") for i in range(160)]
+    found = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == set(range(40))
+    assert all(r["removed_chars"] == len(shared.replace("\n", "")) for r in found if r["doc_id"] < 40)
+
+
 def test_language_model_scores_match_a_plain_model(documents):
     rows = [(r["doc_id"], WORD.findall(r["text"] or "")) for r in documents.collect()]
     for order in (1, 2, 3):
