@@ -180,6 +180,8 @@ class Bucket:
 def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     """Pairs of texts that share a band and resemble each other by their sketches: a, b.
 
+    Each text has one link to a text before it, which is enough where that link holds; ``links_between_groups``
+    finds what is missing where it doesn't.
     Rows are sorted by band key over the whole cluster.  A bucket too large for a task continues in
     the next ones; what each task keeps of buckets that touch its borders then meets in a second pass.
     """
@@ -223,6 +225,31 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
 
 
+def links_between_groups(sketches: DataFrame, groups: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different groups that share a band and resemble each other by their sketches: a, b.
+
+    ``groups`` (node, component) come from verified links only, and ``links`` are the pairs already judged.  Texts of one
+    group are not compared again, so only texts that look alike without being copies cost a comparison for each pair.
+    """
+
+    @F.arrow_udf("boolean")
+    def resemble(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, SAMPLES) for x in (left, right))
+        return pa.array((a == b).sum(1) >= least * SAMPLES)
+
+    placed = sketches.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "bands", "sketch")
+    placed = pin(placed, "placed")
+    parts = placed.select("part", F.explode("bands").alias("band")).distinct()
+    mixed = parts.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    parts = pin(parts.join(mixed, "band"), "parts")
+    rows = pin(placed.select("node", "part", "sketch", F.explode("bands").alias("band")).join(parts, ["band", "part"]), "members")
+    pairs = parts.join(parts.select("band", F.col("part").alias("other")), "band").filter("part < other")
+    left = rows.join(pairs, ["band", "part"]).select("band", "other", F.col("node").alias("x"), F.col("sketch").alias("left"))
+    right = rows.select("band", F.col("part").alias("other"), F.col("node").alias("y"), F.col("sketch").alias("right"))
+    near = left.join(right, ["band", "other"]).filter(resemble("left", "right"))
+    return near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
+
+
 def mostly_linked(texts: DataFrame, linked: DataFrame) -> DataFrame:
     """Drop most texts whose node isn't in ``linked``, without moving any text.
 
@@ -287,8 +314,11 @@ def duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame
     sketches = pin(sketch_texts(hashed, weights), "sketches")
     distinct = sketches.filter("bands IS NOT NULL").dropDuplicates(["node"])
     # A sketch estimates similarity to about 0.07; a margin of three such errors keeps nearly all true links.
-    links = pin(candidate_links(distinct, similarity - 0.2), "links")
-    groups = components(verified_links(hashed.select("node", "text"), links, weights, similarity))
+    texts, least = hashed.select("node", "text"), similarity - 0.2
+    links = pin(candidate_links(distinct, least), "links")
+    verified = pin(verified_links(texts, links, weights, similarity), "verified")
+    others = pin(links_between_groups(distinct, components(verified), links, least), "links")
+    groups = components(verified.unionByName(verified_links(texts, others, weights, similarity)))
     rows = sketches.select("doc_id", F.col("node"), F.col("bands").isNotNull().alias("worded"))
     placed = rows.join(groups, "node", "left").withColumn(
         "_group", F.when(F.col("worded"), F.struct(F.coalesce("component", "node").alias("node"), F.lit(None).cast("long").alias("id")))

@@ -71,6 +71,19 @@ def test_near_copies_share_a_group(documents):
     assert duplicate_groups(documents.limit(0)).count() == 0 == without_near_duplicates(documents.limit(0)).count()
 
 
+def test_copies_are_found_among_pages_of_one_template(spark):
+    """Pages of a template are less alike than copies are, but may look closer by their sketches."""
+    template, texts = prose(1, 350), {}
+    for i in range(300):
+        own = prose(100 + i, 50)
+        texts[i] = template + own
+        if i < 60:
+            texts[1000 + i] = template + own[:28] + prose(5000 + i, 22)
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in duplicate_groups(rows).collect()}
+    assert groups == {i: i % 1000 for i in texts}
+
+
 def test_benchmark_passages_are_found_through_edits(spark):
     items = [(i, "  ".join(prose(5000 + i, 20 + 10 * i))) for i in range(5)] + [(9, None), (10, "short"), (11, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
