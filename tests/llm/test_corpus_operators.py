@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from liftlake.llm import warc
+from liftlake.llm import license_scan, warc
 from liftlake.llm.components import components
 from liftlake.llm.decontamination import leaked_items, without_leaks
 from liftlake.llm.license_scan import license_notices
@@ -116,6 +116,26 @@ def test_license_notices_with_their_place(spark):
     assert sorted(x[:3] for x in found[6]) == [("CC-BY-NC-4.0", 0, 6), ("CC-BY-NC-4.0", 7, 13)]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; "
+    later = "either version {} of the License, or (at your option) any later version."
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License v3.0": "GPL-3.0-only",
+        header.format("program", "General Public License") + later.format(2): "GPL-2.0-or-later",
+        header.format("program", "General Public License") + "version 2 of the License.": "GPL-2.0-only",
+        header.format("library", "Lesser General Public License") + later.format("2.1"): "LGPL-2.1-or-later",
+        header.format("program", "Affero General Public License") + later.format(3): "AGPL-3.0-or-later",
+        header.format("program", "General Public License") + later.format(3): "GPL-3.0-or-later",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0", "Licensed under CC0 1.0": "CC0-1.0",
+        license_scan._BSD + "3. " + license_scan._BSD_NAMES: "BSD-3-Clause", license_scan._BSD: "BSD-2-Clause",
+    }
+    rows = spark.createDataFrame([(f"some words. {text} More words",) for text in notices], "text string")
+    found = {r["text"][12:-11]: [x["license"] for x in r["licenses"]] for r in license_notices(rows).collect()}
+    assert found == {text: [name] for text, name in notices.items()}
+
+
 def test_archives_come_back_exactly(spark, scratch_dir):
     pages = [(1, "http://a/", "<p>x</p>"), (2, "http://b/\r\nX: y", "<p>x</p>"), (3, None, None), (4, "u", ""), (5, "u", "é\r\n\r\nWARC/1.1\0"), (None, "n", "<p>x</p>"), (5, "u", "é\r\n\r\nWARC/1.1\0")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("own"))
