@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.llm import decontamination, language_id, license_scan, line_quality, lm_scoring, near_duplicates, sharding, source_mixing, warc
+from liftlake.llm import decontamination, language_id, license_scan, line_quality, lm_scoring, near_duplicates, sharding, source_mixing, subwords, warc
 from liftlake.plans.workspace import new_run_folder
 from liftlake.sources.tables import read_table
 
@@ -68,3 +71,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document is under the n-grams of all others."""
     return lm_scoring.stupid_backoff(read_table(spark, tables, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to.
+
+    The model ``piece_bpe_32k.model`` lies in the folder ``tokenizers``, by default the one that TOKENIZER_DIR names.
+    """
+    model = Path(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    encoded = subwords.add_pieces(read_table(spark, tables, "documents").select("doc_id", "text"), model)
+    decoded = subwords.add_decoded(encoded.drop("text"), model)
+    ids = F.array_join(F.col("pieces").cast("array<string>"), " ")
+    return decoded.select(
+        "doc_id", F.size("pieces").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -56,6 +56,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
+def range_hasher(data: np.ndarray):
+    """A function that hashes the byte ranges ``(starts, ends)`` of ``data``; equal bytes get equal values."""
+    total = np.empty(len(data) + 1, np.uint64)
+    total[0] = 0
+    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=total[1:])
+    inverse = _power_table(_INVERSE, len(data))
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes ``starts[i]`` to ``starts[i] + sizes[i] - 1`` of every i, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 #: Everything but ASCII digits, lower-case ASCII letters and the bytes of other characters.
 IS_MARK = np.ones(256, bool)
 IS_MARK[ord("0") : ord("9") + 1] = IS_MARK[ord("a") : ord("z") + 1] = IS_MARK[128:] = False
@@ -90,11 +105,7 @@ class Chunk:
 
     def hasher(self):
         """A function that hashes the byte ranges ``(starts, ends)`` of the chunk; equal bytes get equal values."""
-        total = np.empty(len(self.data) + 1, np.uint64)
-        total[0] = 0
-        np.cumsum(_BYTE_VALUES[self.data] * _power_table(_BASE, len(self.data))[: len(self.data)], out=total[1:])
-        inverse = _power_table(_INVERSE, len(self.data))
-        return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+        return range_hasher(self.data)
 
     def word_hashes(self) -> np.ndarray:
         return self.hasher()(self.starts, self.ends)
