@@ -90,8 +90,9 @@ class PositionIndex:
             for at in range(0, len(of_size), ASKED):
                 words = of_size[at : at + ASKED]
                 found = self._one_apart(words, size, longer, same, shorter)
-                row, bit = np.nonzero(np.unpackbits(found.view(np.uint8), axis=1, bitorder="little"))
-                pairs.append(np.stack([words[row], bit]))
+                row, part = np.nonzero(found)
+                hit, bit = np.nonzero(np.unpackbits(found[row, part].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+                pairs.append(np.stack([words[row[hit]], part[hit] * 64 + bit]))
         return tuple(np.concatenate(pairs, axis=1))
 
     def _one_apart(self, words: np.ndarray, size: int, longer: np.ndarray, same: np.ndarray, shorter: np.ndarray) -> np.ndarray:
