@@ -17,13 +17,15 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlake.llm.textarrays import chunks, mix, range_hasher, spans, text_bytes
+from liftlake.llm.textarrays import mix, range_hasher, slices, spans, text_bytes
 
 SPACE = "▁"
 #: The rank of two symbols that no piece joins.
 NEVER = np.int32(2**31 - 1)
 #: Neighbours found in some piece are marked in a table of this size; a false mark only makes a word longer.
 MARK_BITS = 22
+#: Piece ids decoded at a time.
+DECODED = 1 << 18
 
 
 def _one_for_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -220,17 +222,28 @@ def spell_out(model: PieceModel, symbols: np.ndarray, words: np.ndarray) -> tupl
 def encode_texts(texts: pa.Array, model: PieceModel) -> pa.Array:
     """The piece ids of every text and the end id; null counts as empty."""
     found, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-    for chunk in chunks(pa.array(model.library.normalize([t or "" for t in texts.to_pylist()]), pa.large_string())):
-        ids, sizes = encode_chunk(model, chunk.data, chunk.offsets)
+    for row, _, offsets in slices(texts):
+        part = texts.slice(row, len(offsets) - 1).to_pylist()
+        ids, sizes = encode_chunk(model, *text_bytes(pa.array(model.library.normalize([t or "" for t in part]), pa.large_string())))
         ends = np.cumsum(sizes + 1) - 1
         closed = np.full(len(ids) + len(sizes), model.end, np.int32)
-        closed[np.delete(np.arange(len(closed)), ends)] = ids
+        inside = np.ones(len(closed), bool)
+        inside[ends] = False
+        closed[inside] = ids
         found.append(closed)
         counts.append(sizes + 1)
     offsets = np.r_[0, np.cumsum(np.concatenate(counts))].astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
 
 
+def decode_lists(ids: pa.Array, model: PieceModel) -> pa.Array:
+    """The text of every list of piece ids, some at a time; see ``decode_ids``."""
+    total = np.cumsum(np.asarray(ids.value_lengths().fill_null(0)).astype(np.int64))
+    heads = np.flatnonzero(np.diff(total // DECODED, prepend=-1)).tolist()
+    parts = [decode_ids(ids.slice(at, end - at), model) for at, end in zip(heads, [*heads[1:], len(ids)])]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def decode_ids(ids: pa.Array, model: PieceModel) -> pa.Array:
     """The text of every list of piece ids; a list that is null gives an empty text, ids that are null or unknown are left out."""
     values = ids.flatten()
@@ -268,7 +281,8 @@ def add_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return encode_texts(texts, piece_model(model))
 
-    return documents.withColumn("pieces", encode("text"))
+    # Spark would encode once more for each use of the column if it took the function for deterministic.
+    return documents.withColumn("pieces", encode.asNondeterministic()("text"))
 
 
 def add_decoded(documents: DataFrame, model: bytes) -> DataFrame:
@@ -276,6 +290,6 @@ def add_decoded(documents: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return decode_ids(ids, piece_model(model))
+        return decode_lists(ids, piece_model(model))
 
     return documents.withColumn("decoded", decode("pieces"))

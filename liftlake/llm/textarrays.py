@@ -111,16 +111,22 @@ class Chunk:
         return self.hasher()(self.starts, self.ends)
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES, breaks: np.ndarray = IS_SPACE) -> Iterator[Chunk]:
-    """The column in chunks of about ``size`` bytes of whole texts."""
+def slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The column in parts of about ``size`` bytes of whole texts: the first row, the bytes and the offsets of each."""
     data, offsets = text_bytes(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = min(rows, max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1))
-        yield Chunk(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], breaks)
+        yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
 
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES, breaks: np.ndarray = IS_SPACE) -> Iterator[Chunk]:
+    """The column in chunks of about ``size`` bytes of whole texts."""
+    for row, data, offsets in slices(texts, size):
+        yield Chunk(row, data, offsets, breaks)
+
+
 def windows(hashes: np.ndarray, word_offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``size`` words inside one text; returns the values and the index of each run's first word."""
     n = len(hashes) - size + 1
