@@ -216,18 +216,21 @@ def apply_patches(requests: DataFrame, state: DataFrame) -> DataFrame:
         if entity != "plans":
             outcome = outcome.when(~useful, F.lit("empty_patch"))
         outcome = outcome.otherwise(F.lit("applied"))
-        patch = F.map_concat(
-            F.map_filter(F.col("_m"), lambda k, _v: k.isin(patchable)),
-            F.create_map(F.lit("updated_at"), timestamp_to_iso(F.col("received_at"))),
-        )
-        rows = joined.withColumn("outcome", outcome).withColumn(
-            "_patch", F.when(F.col("outcome") == "applied", patch)
-        )
+        rows = joined.withColumn("outcome", outcome)
         per_item = Window.partitionBy("athlete_id", "target_id").orderBy(*request_order()).rowsBetween(
             Window.unboundedPreceding, 0
         )
-        history = F.collect_list("_patch").over(per_item)
-        after = F.aggregate(history, F.col("_stored"), lambda acc, p: _override(acc, p))
+        # The last value sent for each field so far; a field that was never sent has no entry.
+        sent = [
+            F.last(F.when(
+                (F.col("outcome") == "applied") & F.map_contains_key("_m", field),
+                F.struct(F.lit(field).alias("key"), _val(F.col("_m"), field).alias("value")),
+            ), ignorenulls=True).over(per_item)
+            for field in patchable
+        ]
+        stamp = F.struct(F.lit("updated_at").alias("key"), timestamp_to_iso(F.col("received_at")).alias("value"))
+        rows = rows.withColumn("_sent", F.filter(F.array(*sent, stamp), lambda entry: entry.isNotNull()))
+        after = _override(F.col("_stored"), F.map_from_entries("_sent"))
         frames.append(rows.select(
             "request_id", "athlete_id", F.lit(entity).alias("entity"), "target_id", "outcome",
             F.when(F.col("outcome") == "applied", after).alias("fields"),

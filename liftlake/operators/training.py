@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlake.functions.tagged import json_object
 from liftlake.functions.timefmt import parse_instant
 from liftlake.functions.training import (
     SNAP_KG,
@@ -78,7 +79,7 @@ def _prefix_max(rows: DataFrame, keys: list[str], order: list[Column], values: d
 BLOCK_LEVELS = 21
 
 
-def _covering_blocks(first: Column, end: Column) -> Column:
+def _covering_blocks(first: Column, end: Column, levels: int = BLOCK_LEVELS) -> Column:
     """The few aligned blocks (level, block number) that together cover the days ``first`` to ``end - 1``."""
     def at(level: Column) -> Column:
         size = F.pow(F.lit(2.0), level)
@@ -87,8 +88,7 @@ def _covering_blocks(first: Column, end: Column) -> Column:
         right = F.when((lo < hi) & (hi.bitwiseAND(1) == 1), hi - 1)
         return F.transform(F.array(left, right), lambda b: F.struct(level.alias("_level"), b.alias("_block")))
 
-    levels = F.sequence(F.lit(0), F.lit(BLOCK_LEVELS - 1))
-    return F.filter(F.flatten(F.transform(levels, at)), lambda b: b["_block"].isNotNull())
+    return F.filter(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), at)), lambda b: b["_block"].isNotNull())
 
 
 def _deleted_history(scored: DataFrame) -> DataFrame:
@@ -635,54 +635,130 @@ def apply_exercise_swaps(prescriptions: DataFrame, exercises: DataFrame) -> Data
     )
 
 
+def number_requests(requests: DataFrame) -> DataFrame:
+    """Number each athlete's requests from 0 in the order they apply (column ``seq``).
+
+    Requests are numbered within days, and the days before are added up, so that a busy athlete is spread over tasks.
+    """
+    order = Window.partitionBy("athlete_id", "_day").orderBy("received_at", "request_id")
+    days = requests.groupBy("athlete_id", F.to_date("received_at").alias("_day")).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("athlete_id").orderBy("_day").rowsBetween(*_UNBOUNDED_BEFORE)
+    days = days.select("athlete_id", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = requests.withColumn("_day", F.to_date("received_at")).join(days, ["athlete_id", "_day"])
+    return numbered.withColumn("seq", (F.row_number().over(order) - 1 + F.col("_before")).cast("int")).drop("_day", "_before")
+
+
+EDITABLE_FIELDS = {"weight_kg": "double", "reps": "int", "rir": "int", "set_type": "string"}
+# Moments are the numbers of an athlete's requests; none reaches the last.
+QUEUE_LEVELS = 31
+END_OF_QUEUE = (1 << (QUEUE_LEVELS - 1)) - 1
+
+
+def set_versions(events: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets after each event that changes their values, in ``seq`` order, each event seeing those before it.
+
+    ``events``: athlete_id, set_id, seq and ``changed``, the new field values as text; a field that is there with
+    null becomes null.  A changed weight or repetition count, and any edit (``is_edit``), computes e1RM anew.
+    """
+    own = Window.partitionBy("athlete_id", "set_id").orderBy("seq")
+    so_far = own.rowsBetween(Window.unboundedPreceding, 0)
+    rows = events.join(sets.select(
+        "athlete_id", "set_id", "session_id", "exercise_id", "estimated_1rm", *EDITABLE_FIELDS
+    ), ["athlete_id", "set_id"])
+
+    def now(field: str, dtype: str) -> Column:
+        sent = F.struct(F.try_element_at("changed", F.lit(field)).try_cast(dtype).alias("value"))
+        last = F.last(F.when(F.map_contains_key("changed", field), sent), ignorenulls=True).over(so_far)
+        return F.coalesce(last, F.struct(F.col(field).alias("value")))["value"].alias(field)
+
+    reloads = F.col("is_edit") | F.map_contains_key("changed", "weight_kg") | F.map_contains_key("changed", "reps")
+    after = rows.select(
+        *events.columns, "session_id", "exercise_id", F.col("estimated_1rm").alias("_stored_e1rm"),
+        *[now(f, t) for f, t in EDITABLE_FIELDS.items()],
+        F.max(reloads).over(so_far).alias("_reloaded"), F.lead("seq").over(own).alias("next_seq"),
+    )
+    e1rm = F.when(F.col("_reloaded"), estimated_1rm(F.col("weight_kg"), F.col("reps"))).otherwise(F.col("_stored_e1rm"))
+    return after.withColumn("estimated_1rm", e1rm).drop("_reloaded", "_stored_e1rm", "changed")
+
+
+def flag_records(points: DataFrame, spans: DataFrame, lasting: DataFrame) -> DataFrame:
+    """Whether each scored set beats every effective set of its exercise that counts at that moment.
+
+    ``points`` have athlete_id, exercise_id, seq, set_type, weight_kg and estimated_1rm.  Values that count only for a while are in
+    ``spans`` (athlete_id, exercise_id, first, end, weight_kg, estimated_1rm): for the moments ``first`` to ``end - 1``.
+    Values that always count are in ``lasting``, which has one maximum for each exercise.  A span is kept
+    as one maximum for each of the few blocks that cover it, so moments and spans never meet in pairs.
+    """
+    key = ["athlete_id", "exercise_id"]
+    best = [F.max("_w").alias("_w"), F.max("_e").alias("_e")]
+    blocks = spans.filter("first < end").select(
+        *key, F.col("weight_kg").alias("_w"), F.col("estimated_1rm").alias("_e"), 
+        F.inline(_covering_blocks(F.col("first"), F.col("end"), QUEUE_LEVELS)),
+    ).groupBy(*key, "_level", "_block").agg(*best)
+    asked = points.select(*key, "seq", F.explode(F.sequence(F.lit(0), F.lit(QUEUE_LEVELS - 1))).alias("_level"))
+    passing = asked.withColumn("_block", F.expr("shiftright(seq, _level)")).join(blocks, [*key, "_level", "_block"])
+    passing = passing.groupBy(*key, "seq").agg(*best)
+    always = lasting.select(*key, F.col("weight_kg").alias("_always_w"), F.col("estimated_1rm").alias("_always_e"))
+    rows = points.join(passing, [*key, "seq"], "left").join(always, key, "left")
+
+    def beats(value: str, *others: str) -> Column:
+        return F.coalesce(is_effective(F.col("set_type")) & (F.col(value) > F.greatest(F.lit(0.0), *others)), F.lit(False))
+
+    return rows.select(
+        *points.columns, beats("weight_kg", "_w", "_always_w").alias("is_weight_pr"),
+        beats("estimated_1rm", "_e", "_always_e").alias("is_e1rm_pr"),
+    )
+
+
+def standing_spans(versions: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """When the values of effective sets count: spans of those that change, and the lasting maxima of all others.
+
+    ``sets`` have ``until``, the request that removes the set (null for none), and ``passing``, true for sets to be listed
+    among the spans in any case.  A request sees the values before it.  So a version that starts with one request and ends
+    with another counts from the next request on, up to and with the other.
+    """
+    value = ["athlete_id", "session_id", "exercise_id", "weight_kg", "estimated_1rm"]
+    first = versions.groupBy("athlete_id", "set_id").agg(F.min("seq").alias("_first"))
+    stored = sets.filter(is_effective(F.col("set_type"))).join(first, ["athlete_id", "set_id"], "left")
+    stored = stored.withColumn("_end", F.least("_first", "until"))
+    lasting = stored.filter("_end IS NULL AND NOT passing").groupBy("athlete_id", "exercise_id").agg(
+        F.max("weight_kg").alias("weight_kg"), F.max("estimated_1rm").alias("estimated_1rm")
+    )
+    end = lambda seq: F.coalesce(seq + 1, F.lit(END_OF_QUEUE)).alias("end")
+    before = stored.filter("_end IS NOT NULL OR passing").select(*value, F.lit(0).alias("first"), end(F.col("_end")))
+    later = versions.filter(is_effective(F.col("set_type"))).join(
+        sets.select("athlete_id", "set_id", "until"), ["athlete_id", "set_id"]
+    ).select(*value, (F.col("seq") + 1).alias("first"), end(F.least("next_seq", "until")))
+    return before.unionByName(later), lasting
+
+
+def set_edits(requests: DataFrame) -> DataFrame:
+    """Numbered edit requests of sets whose body is an object with a field that can be edited, as events."""
+    changed = F.map_filter(json_object(F.col("body"), "MAP<STRING, STRING>"), lambda k, _v: k.isin(list(EDITABLE_FIELDS)))
+    edits = requests.filter((F.col("http_method") == "PUT") & (F.col("resource") == "/api/sessions/{id}/sets/{sid}"))
+    return edits.select(
+        "request_id", "athlete_id", "seq", F.col("path_id").alias("session_id"), F.col("path_sid").alias("set_id"),
+        changed.alias("changed"), F.lit(True).alias("is_edit"),
+    ).filter(F.size("changed") > 0)
+
+
 def set_edit_rescore(requests: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Edits of sets in open sessions, rescored against the exercise's whole stored history.
+    """Sets of open sessions as edit requests leave them, scored against the exercise's history at that moment.
 
-    Requests are ``PUT /api/sessions/{id}/sets/{sid}`` with a JSON object body; the set must
-    be in that session and the session in progress.  Present fields overwrite (explicit
-    nulls too); each request is evaluated against the stored rows and the last request of a
-    set gives its row.  A flag needs the new value above every stored effective set of the
-    exercise in sessions that are not deleted, the set's own old row and later sets included.
+    Requests are ``PUT /api/sessions/{id}/sets/{sid}`` with a JSON object that has any of the editable fields; the set must
+    be in that session and the session in progress.  An athlete's requests apply in order, each seeing all sets as earlier ones
+    left them.  A flag needs the new value above every effective set of the exercise in sessions that are not
+    deleted, later sets and the set itself before the edit included.  One row per edited set, from its last request.
     """
-    body = F.from_json(F.col("body"), "MAP<STRING, STRING>")
-    edits = requests.filter(
-        (F.col("http_method") == "PUT") & (F.col("resource") == "/api/sessions/{id}/sets/{sid}")
-    ).select(
-        "request_id", "athlete_id", "received_at", F.col("path_id").alias("session_id"),
-        F.col("path_sid").alias("set_id"), body.alias("_m"),
-    ).filter(F.col("_m").isNotNull())
     open_sessions = sessions.filter(F.col("status") == "in_progress").select("athlete_id", "session_id")
-    stored = sets.select("athlete_id", "session_id", "set_id", "exercise_id", "weight_kg", "reps", "rir", "set_type")
-    accepted = edits.join(open_sessions, ["athlete_id", "session_id"], "left_semi").join(
-        stored, ["athlete_id", "session_id", "set_id"], "inner"
-    )
-    last = Window.partitionBy("athlete_id", "set_id").orderBy(F.col("received_at").desc(), F.col("request_id").desc())
-    chosen = accepted.withColumn("_n", F.row_number().over(last)).filter(F.col("_n") == 1)
-
-    def new(field: str, dtype: str | None = None) -> Column:
-        sent = F.try_element_at(F.col("_m"), F.lit(field))
-        sent = sent.try_cast(dtype) if dtype else sent
-        return F.when(F.map_contains_key(F.col("_m"), field), sent).otherwise(F.col(field))
-
-    rows = chosen.select(
-        "athlete_id", "set_id", "request_id", "exercise_id",
-        new("weight_kg", "double").alias("weight_kg"), new("reps", "int").alias("reps"),
-        new("rir", "int").alias("rir"), new("set_type").alias("set_type"),
-    )
-    history = (
-        _with_session(sets, sessions)
-        .filter(is_effective(F.col("set_type")) & _not_deleted(F.col("_status")))
-        .groupBy("athlete_id", "exercise_id")
-        .agg(F.max("weight_kg").alias("_top_w"), F.max("estimated_1rm").alias("_top_e"))
-    )
-    scored = rows.join(history, ["athlete_id", "exercise_id"], "left").withColumn(
-        "estimated_1rm", estimated_1rm(F.col("weight_kg"), F.col("reps"))
-    )
-    eff = is_effective(F.col("set_type"))
-    top_w = F.greatest(F.coalesce("_top_w", F.lit(0.0)), F.lit(0.0))
-    top_e = F.greatest(F.coalesce("_top_e", F.lit(0.0)), F.lit(0.0))
-    return scored.select(
-        "athlete_id", "set_id", "request_id", "weight_kg", "reps", "rir", "set_type", "estimated_1rm",
-        F.coalesce(eff & (F.col("weight_kg") > top_w), F.lit(False)).alias("is_weight_pr"),
-        F.coalesce(eff & (F.col("estimated_1rm") > top_e), F.lit(False)).alias("is_e1rm_pr"),
+    edits = set_edits(number_requests(requests)).join(open_sessions, ["athlete_id", "session_id"], "left_semi")
+    edits = edits.join(sets.select("athlete_id", "session_id", "set_id"), ["athlete_id", "session_id", "set_id"], "left_semi")
+    versions = set_versions(edits.drop("session_id"), sets)
+    gone = sessions.filter(F.col("status") == "deleted").select("athlete_id", "session_id")
+    counting = sets.join(gone, ["athlete_id", "session_id"], "left_anti").select(
+        "*", F.lit(None).cast("int").alias("until"), F.lit(False).alias("passing")
+    )
+    last = versions.filter("next_seq IS NULL")
+    return flag_records(last, *standing_spans(versions, counting)).select(
+        "athlete_id", "set_id", "request_id", "weight_kg", "reps", "rir", "set_type", "estimated_1rm", "is_weight_pr", "is_e1rm_pr"
     )
