@@ -13,10 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.operators import analytics, cdc, changes, gold, quality, training, views
+from liftlake.operators import analytics, cdc, changes, gold, quality, request_queue, training, views
 from liftlake.plans import refresh
 from liftlake.plans.lake import MODELS, Lake
-from liftlake.plans.workspace import new_run_folder
+from liftlake.plans.workspace import new_run_folder, pin
 from liftlake.sources import bronze
 from liftlake.sources.tables import table_path
 from liftlake.streaming import alarms, cdc_stream, pr_stream
@@ -455,6 +455,16 @@ def session_admission(spark: SparkSession, root: str) -> DataFrame:
     return changes.session_admission(lake.table("api_requests"), lake.sessions_now, lake.plan_days_now)
 
 
+def apply_request_queue(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every pending request, applied in order; the resulting store is written, by entity."""
+    lake = _branching_lake(spark, root)
+    store = pin(lake.current_state(), "store", partition_by="entity")
+    report, after = request_queue.apply_queue(lake.table("api_requests"), store, lake.table("starter_catalog"), pin)
+    run = new_run_folder(spark, "apply_request_queue")
+    after.hint("rebalance", "entity").write.partitionBy("entity").parquet(f"{run}/store")
+    return report
+
+
 def session_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Complete, delete and note commands on sessions."""
     lake = Lake(spark, root)
