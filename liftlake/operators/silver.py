@@ -5,6 +5,7 @@ athlete and entity id, the change with the greatest change time compared as
 text (nulls lowest), then the greatest sequence number compared as text.
 Removals are dropped *before* ranking, so hard-deleted rows live on in silver.
 The two wearable models keep scored records from their latest sync.
+With ``ordered`` a model keeps the columns that ranked its records, so later ones can be merged in.
 """
 
 from __future__ import annotations
@@ -20,11 +21,19 @@ def key_after(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Latest non-removal change per ``(athlete_id, key)`` by time text, then sequence text."""
-    w = Window.partitionBy("athlete_id", key).orderBy(
-        F.col("cdc_timestamp").desc_nulls_last(), F.col("cdc_sequence_number").desc_nulls_last()
-    )
+# What decides which of an item's records is the latest: its key, and the columns that order them.
+CHANGE_ORDER = ["cdc_timestamp", "cdc_sequence_number"]
+SYNC_ORDER = ["synced_at", "updated_at"]
+VERSIONED = {
+    "stg_equipment": ("equipment_id", CHANGE_ORDER), "stg_exercises": ("exercise_id", CHANGE_ORDER),
+    "stg_plans": ("plan_id", CHANGE_ORDER), "stg_sessions": ("session_id", CHANGE_ORDER), "stg_sets": ("set_id", CHANGE_ORDER),
+    "stg_corrections": ("correction_id", CHANGE_ORDER), "stg_recovery": ("recovery_id", SYNC_ORDER), "stg_sleep": ("sleep_id", SYNC_ORDER),
+}
+
+
+def latest_per_key(rows: DataFrame, key: str, order: list[str] = CHANGE_ORDER, *ties: Column) -> DataFrame:
+    """Latest record per ``(athlete_id, key)`` by the ``order`` columns, nulls lowest; for changes time text, then sequence text."""
+    w = Window.partitionBy("athlete_id", key).orderBy(*[F.col(c).desc_nulls_last() for c in order], *ties)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -36,9 +45,10 @@ def _order_cols() -> list[Column]:
     return [F.col("cdc_timestamp"), F.col("cdc_sequence_number")]
 
 
-def _silver(decoded: DataFrame, entity: str, key: str, columns: list[Column]) -> DataFrame:
+def _silver(decoded: DataFrame, entity: str, key: str, columns: list[Column], ordered: bool) -> DataFrame:
     typed = _entity(decoded, entity).select("athlete_id", *columns, *_order_cols())
-    return latest_per_key(typed, key).drop("cdc_timestamp", "cdc_sequence_number")
+    latest = latest_per_key(typed, key)
+    return latest if ordered else latest.drop(*CHANGE_ORDER)
 
 
 def equipment_columns() -> list[Column]:
@@ -57,9 +67,9 @@ def equipment_columns() -> list[Column]:
     ]
 
 
-def stg_equipment(decoded: DataFrame) -> DataFrame:
+def stg_equipment(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest equipment items with weight, quantity and archive flag typed."""
-    return _silver(decoded, "equipment", "equipment_id", equipment_columns())
+    return _silver(decoded, "equipment", "equipment_id", equipment_columns(), ordered)
 
 
 def exercises_columns() -> list[Column]:
@@ -83,9 +93,9 @@ def exercises_columns() -> list[Column]:
     ]
 
 
-def stg_exercises(decoded: DataFrame) -> DataFrame:
+def stg_exercises(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest exercises, keeping the replacement list and machine settings."""
-    return _silver(decoded, "exercises", "exercise_id", exercises_columns())
+    return _silver(decoded, "exercises", "exercise_id", exercises_columns(), ordered)
 
 
 def plans_columns() -> list[Column]:
@@ -101,9 +111,9 @@ def plans_columns() -> list[Column]:
     ]
 
 
-def stg_plans(decoded: DataFrame) -> DataFrame:
+def stg_plans(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest training plans, active or not."""
-    return _silver(decoded, "plans", "plan_id", plans_columns())
+    return _silver(decoded, "plans", "plan_id", plans_columns(), ordered)
 
 
 def sessions_columns() -> list[Column]:
@@ -122,9 +132,9 @@ def sessions_columns() -> list[Column]:
     ]
 
 
-def stg_sessions(decoded: DataFrame) -> DataFrame:
+def stg_sessions(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest training sessions; every status, deleted included, stays."""
-    return _silver(decoded, "sessions", "session_id", sessions_columns())
+    return _silver(decoded, "sessions", "session_id", sessions_columns(), ordered)
 
 
 def sets_columns() -> list[Column]:
@@ -147,9 +157,9 @@ def sets_columns() -> list[Column]:
     ]
 
 
-def stg_sets(decoded: DataFrame) -> DataFrame:
+def stg_sets(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest logged sets with typed columns; hard deletes are ignored."""
-    return _silver(decoded, "sets", "set_id", sets_columns())
+    return _silver(decoded, "sets", "set_id", sets_columns(), ordered)
 
 
 def corrections_columns() -> list[Column]:
@@ -167,19 +177,17 @@ def corrections_columns() -> list[Column]:
     ]
 
 
-def stg_corrections(decoded: DataFrame) -> DataFrame:
+def stg_corrections(decoded: DataFrame, ordered: bool = False) -> DataFrame:
     """Latest correction audit records, values left as text."""
-    return _silver(decoded, "corrections", "correction_id", corrections_columns())
+    return _silver(decoded, "corrections", "correction_id", corrections_columns(), ordered)
 
 
-def _latest_sync(records: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy("athlete_id", key).orderBy(
-        F.col("synced_at").desc_nulls_last(), F.col("updated_at").desc_nulls_last()
-    )
-    return records.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def _latest_sync(records: DataFrame, key: str, ordered: bool) -> DataFrame:
+    latest = latest_per_key(records, key, SYNC_ORDER)
+    return latest if ordered else latest.drop(*SYNC_ORDER)
 
 
-def stg_recovery(recovery_records: DataFrame) -> DataFrame:
+def stg_recovery(recovery_records: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per scored recovery cycle from its latest sync, five scores flattened, dated by creation.
 
     Input: one row per delivered recovery record with ``athlete_id``, ``synced_at`` and
@@ -198,7 +206,7 @@ def stg_recovery(recovery_records: DataFrame) -> DataFrame:
         F.col("score.skin_temp_celsius").alias("skin_temp_celsius"),
         "created_at",
     )
-    return _latest_sync(scored, "recovery_id").drop("synced_at", "updated_at")
+    return _latest_sync(scored, "recovery_id", ordered)
 
 
 def _minutes(milli: Column) -> Column:
@@ -206,7 +214,7 @@ def _minutes(milli: Column) -> Column:
     return (milli / F.lit(60000)).cast("long").cast("int")
 
 
-def stg_sleep(sleep_records: DataFrame) -> DataFrame:
+def stg_sleep(sleep_records: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per scored night sleep from its latest sync; stages in whole minutes, efficiency a fraction.
 
     Each stage is truncated to minutes before the subtraction that gives total sleep.
@@ -228,4 +236,4 @@ def stg_sleep(sleep_records: DataFrame) -> DataFrame:
         F.col("score.respiratory_rate").alias("respiratory_rate"),
         "created_at",
     )
-    return _latest_sync(scored, "sleep_id").drop("synced_at", "updated_at")
+    return _latest_sync(scored, "sleep_id", ordered)

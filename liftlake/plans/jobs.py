@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake.operators import analytics, cdc, changes, gold, quality, request_queue, training, views
-from liftlake.plans import refresh
+from liftlake.plans import incremental, refresh
 from liftlake.plans.lake import MODELS, Lake
 from liftlake.plans.workspace import new_run_folder, pin
 from liftlake.sources import bronze
@@ -403,6 +403,16 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh(Lake(spark, root), new_run_folder(spark, "warehouse_refresh"))
 
 
+def incremental_refresh(spark: SparkSession, root: str, since: str = "2026-06-22") -> DataFrame:
+    """Gold tables of everything that arrived before a day, brought up to date with the rest; what became of each month."""
+    lake = Lake(spark, root)
+    split = F.to_date(F.lit(since))
+    parts = [(lake.changes, "arrived_at"), (lake.table("recovery_pages"), "synced_at"), (lake.table("sleep_pages"), "synced_at")]
+    before = incremental.build(spark, *[rows.filter(F.to_date(at) < split) for rows, at in parts])
+    after = incremental.refresh(before, *[rows.filter(F.to_date(at) >= split) for rows, at in parts])
+    return incremental.compare(before, after)
+
+
 def current_state_merge(
     spark: SparkSession, root: str, cutoff: dt.datetime | None = None, snapshot: str | None = None
 ) -> DataFrame:
