@@ -42,21 +42,13 @@ _TOKENS = "|".join([
 def json_object(text: Column, schema: str) -> Column:
     """``text`` parsed under a map schema; null unless the whole text is one JSON object.
 
-    Spark's JSON reader stops at the end of the first value and ignores what follows.  So the
-    text is read as the first element of a list, followed by an element keyed by the text's own
-    hash: anything after the object breaks the list or changes its length.
+    Spark's JSON reader stops at the end of the first value and ignores what follows.  So the text is also put into
+    a list, alone and before another element, and the elements are counted, which reads no values.  Text after the object
+    changes one of the counts: a further element the first, a bracket that closes the list early the second.
     """
-    mark = F.xxhash64(text).cast("string")
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":null}]')), f"ARRAY<{schema}>")
-    # The lambda's variable keeps the parsed list a single evaluation.
-    whole = F.transform(
-        F.array(listed),
-        lambda items: F.when(
-            (F.size(items) == 2) & F.map_contains_key(F.try_element_at(items, F.lit(2)), mark),
-            F.try_element_at(items, F.lit(1)),
-        ),
-    )
-    return whole[0]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone & followed, F.from_json(text, schema))
 
 
 def parse_image(image: Column) -> Column:

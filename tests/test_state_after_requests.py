@@ -116,7 +116,7 @@ def test_tags_go_at_any_depth_and_attributes_named_like_tags_stay(spark):
 def test_text_after_an_object_is_refused(spark):
     # Deliberately damaged texts, made up for the test.
     good = ['{"a":"1"}', ' {"a":"1"} ', "{}"]
-    bad = ['{"a":"1"}x', '{"a":"1"}}', '{"a":"1"}]', '{"a":"1"},{}', '{"a":"1"} {"b":"2"}', '{"a":"1"', "[]", "", None]
+    bad = ['{"a":"1"}x', '{"a":"1"}}', '{"a":"1"}]', '{"a":"1"},{}', '{"a":"1"} {"b":"2"}', '{"a":"1"},0] x', '{"a":"1"}] {}', '{"a":"1"},{"b":"2"}] x', '{"a":"1"', "[]", "", None]
     df = spark.createDataFrame([(t,) for t in good + bad], "text STRING")
     read = df.select("text", tagged.json_object(F.col("text"), "MAP<STRING, STRING>").alias("m")).collect()
     assert {r.text for r in read if r.m is not None} == set(good)
