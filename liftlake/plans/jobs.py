@@ -617,7 +617,10 @@ def _alarms(spark: SparkSession, root: str, job: str, build) -> DataFrame:
     Lake(spark, root)
     run = new_run_folder(spark, job)
     hits = build(_stream_of(spark, root, "invocations"))
-    _drain(alarms.start_alarm_stream(hits, f"{run}/alarms", f"{run}/checkpoint"))
+    _drain(
+        alarms.start_breach_stream(hits, f"{run}/breaches", f"{run}/breach_checkpoint"),
+        alarms.start_alarm_stream(hits, f"{run}/alarms", f"{run}/checkpoint"),
+    )
     return alarms.current_alarms(spark, f"{run}/alarms")
 
 

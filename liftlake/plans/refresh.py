@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -126,26 +127,28 @@ def is_partitioned(name: str) -> bool:
 
 
 def write_model(spark: SparkSession, df: DataFrame, name: str, lake_root: str, register: bool = True) -> DataFrame:
-    """Replace one model's table as Snappy Parquet, register it under its layer's schema, read it back.
+    """Write a model to a new folder as Snappy Parquet, then make it the one that readers of its name see; read it back.
 
+    The name under the layer's schema is a view of the newest version's table.  It is switched in one step after the write,
+    so readers never meet a missing or half-written table, and a failed write leaves the old version in place.
     With ``register=False`` the table is a plain, unpartitioned working copy.
     """
-    layer = layer_of(name)
-    path = f"{lake_root}/{layer}/{name}"
-    writer = df.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "static")
+    layer, version = layer_of(name), f"{name}_{uuid.uuid4().hex[:12]}"
+    path = f"{lake_root}/{layer}/{version if register else name}"
+    writer = df.write.option("compression", "snappy")
     if register and is_partitioned(name):
         writer = writer.partitionBy("year", "month")
     writer.parquet(path)
     if not register:
         return spark.read.schema(df.schema).parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{lake_root}/{layer}'")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     # The model's own schema: partition values stay zero-padded text, and a model without rows has its columns.
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     partitioned = "PARTITIONED BY (year, month)" if is_partitioned(name) else ""
-    spark.sql(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {layer}.{version} ({columns}) USING parquet {partitioned} LOCATION '{path}'")
     if is_partitioned(name):
-        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {layer}.{version} RECOVER PARTITIONS")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM {layer}.{version}")
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

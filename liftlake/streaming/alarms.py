@@ -1,9 +1,10 @@
 """Error and throttle alarms over the function invocation log, in five-minute windows.
 
-Windows are 300-second tumbling intervals of ``started_at`` aligned to the epoch.
-The stream keeps no state and has no watermark: each micro-batch writes its own
-counts under its batch id, and reading adds them up.  So a log row counts however
-late it arrives, and a replayed batch replaces its own counts.
+Windows are 300-second tumbling intervals of ``started_at`` aligned to the epoch.  Two streams
+read the log.  One raises an alarm for every window as it closes, once the log has moved on by the time
+that rows are usually late; it keeps only open windows as state.  The other keeps the exact counts: it has no state
+and no watermark, each micro-batch writes its own counts under its batch id, and reading adds them up.  So a
+log row counts however late it arrives, and a replayed batch replaces its own counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 WINDOW = "5 minutes"
+# How late log rows may be and still count in the alarm raised when their window closes.
+LATENESS = "10 minutes"
 ERROR_OUTCOMES = ["error", "timeout"]
 THROTTLE_OUTCOMES = ["throttled"]
 
@@ -46,6 +49,19 @@ def start_alarm_stream(
     return writer.start()
 
 
+def start_breach_stream(
+    hits: DataFrame, out_root: str, checkpoint: str, lateness: str = LATENESS, available_now: bool = True, interval: str = "60 seconds"
+) -> StreamingQuery:
+    """Append every window with hits once, with its count, as soon as it closes; the file sink keeps this exact across stops."""
+    *keys, name = [c for c in hits.columns if c not in ("window_start", "window_end")]
+    window = F.window("window_start", WINDOW)
+    closed = hits.withWatermark("window_start", lateness).groupBy(*keys, window.alias("window")).agg(F.sum(name).alias(name))
+    rows = closed.select(*keys, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), name)
+    writer = rows.writeStream.format("parquet").outputMode("append").option("path", out_root).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def current_alarms(spark: SparkSession, out_root: str) -> DataFrame:
     """The counts of every window over all batches written so far."""
     return add_up(spark.read.parquet(out_root).drop("batch_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftlake.operators import cdc
@@ -52,8 +53,18 @@ def test_refresh_from_bronze_equals_models_from_landable_records(spark, sf001, s
     for name in MODELS:
         assert report[("model", name)] == direct.model(name).count(), name
     assert sum(1 for k in report if k[0] == "test") == 91
-    published = spark.read.parquet(os.path.join(scratch_dir, "lake", "gold", "fact_sets"))
-    assert {"year", "month"} <= set(published.columns)
-    assert spark.catalog.tableExists("gold.fact_sets")
+    assert {"year", "month"} <= set(spark.table("gold.fact_sets").columns)
     got = spark.table("silver.stg_sets")
     assert _rows(got.select(*sorted(got.columns))) == _rows(direct.stg_sets.select(*sorted(got.columns)))
+
+
+def test_a_failed_write_leaves_the_old_table_readable(spark, scratch_dir):
+    old = spark.createDataFrame([(1, "2025", "07"), (2, "2025", "08")], "athlete_id long, year string, month string")
+    refresh.write_model(spark, old, "fact_sessions", scratch_dir)
+    reader = spark.table("gold.fact_sessions")
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.write_model(spark, old.withColumn("athlete_id", F.raise_error(F.lit("made to fail")).cast("long")), "fact_sessions", scratch_dir)
+    assert _rows(spark.table("gold.fact_sessions")) == _rows(old)
+    refresh.write_model(spark, old.limit(1), "fact_sessions", scratch_dir)
+    assert spark.table("gold.fact_sessions").count() == 1
+    assert _rows(reader) == _rows(old)

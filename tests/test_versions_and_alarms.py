@@ -50,6 +50,25 @@ def test_rows_days_late_still_count(spark, scratch_dir):
     assert sorted(found.values()) == [1, 1, 3] and found[min(found)] == 3
 
 
+def test_breaches_are_raised_while_the_log_goes_on(spark, scratch_dir):
+    """A made-up log in four files: errors at noon, later ones, a late row for noon, and the end."""
+    start, folder = dt.datetime(2026, 1, 1, 12, 1), os.path.join(scratch_dir, "log")
+    seen = []
+    for minutes in ((0, 1), (60,), (2,), (180,)):
+        rows = [("sets", start + dt.timedelta(minutes=m), "error") for m in minutes]
+        spark.createDataFrame(rows, "function_name string, started_at timestamp, outcome string").coalesce(1).write.mode("append").parquet(folder)
+        hits = alarms.error_alarms(cdc_stream.file_stream(spark, folder, "*.parquet"))
+        alarms.start_breach_stream(hits, f"{scratch_dir}/breaches", f"{scratch_dir}/checkpoint").awaitTermination()
+        alarms.start_alarm_stream(hits, f"{scratch_dir}/counts", f"{scratch_dir}/counted").awaitTermination()
+        schema = "function_name string, window_start timestamp, window_end timestamp, errors long"
+        raised = spark.read.schema(schema).parquet(f"{scratch_dir}/breaches").orderBy("window_start").collect()
+        seen.append([r["errors"] for r in raised])
+    # Noon's window is raised when the log has moved on, before its late row; the last window is still open.
+    assert seen == [[], [2], [2], [2, 1]]
+    exact = alarms.current_alarms(spark, f"{scratch_dir}/counts").orderBy("window_start").collect()
+    assert [r["errors"] for r in exact] == [3, 1, 1]
+
+
 def test_weights_off_the_grid_keep_their_precision(spark):
     rows = spark.createDataFrame([(61.235, 5), (100.0, 5), (0.0, 5)], "w double, r int")
     assert [r[0] for r in rows.select(estimated_1rm(F.col("w"), F.col("r"))).collect()] == [71.44, 116.67, 0.0]
