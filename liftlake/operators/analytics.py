@@ -225,3 +225,24 @@ def export_json(
         F.transform(F.coalesce("_t", empty_t), lambda x: x["row"]).alias("sets"),
     )
     return joined.select("athlete_id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("document"))
+
+
+RECOVERY_MEASURES = ["recovery_score", "hrv_rmssd", "resting_heart_rate"]
+TRAINING_MEASURES = ["session_total_load", "total_sets", "weight_prs", "duration_minutes"]
+
+
+def recovery_load_coefficients(pairs: DataFrame) -> DataFrame:
+    """Pearson's correlation of each recovery measure with each training measure, for every athlete.
+
+    Only rows with both values count.  The coefficient is null for fewer than two of them and for a measure that never varies.
+    """
+    both = F.array(*[
+        F.struct(F.lit(r).alias("recovery_measure"), F.lit(t).alias("training_measure"), F.col(r).cast("double").alias("x"), F.col(t).cast("double").alias("y"))
+        for r in RECOVERY_MEASURES for t in TRAINING_MEASURES
+    ])
+    x, y = (F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col(c)) for c in "xy")
+    varies = (F.max(x) > F.min(x)) & (F.max(y) > F.min(y))
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return pairs.select("athlete_id", F.inline(both)).groupBy("athlete_id", "recovery_measure", "training_measure").agg(
+        F.count(x).alias("pairs"), F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("coefficient")
+    )

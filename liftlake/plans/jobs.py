@@ -17,7 +17,7 @@ from liftlake.operators import analytics, cdc, changes, gold, quality, request_q
 from liftlake.plans import incremental, refresh
 from liftlake.plans.lake import MODELS, Lake
 from liftlake.plans.workspace import new_run_folder, pin
-from liftlake.sources import bronze
+from liftlake.sources import bronze, wearable
 from liftlake.sources.tables import table_path
 from liftlake.streaming import alarms, cdc_stream, pr_stream
 
@@ -145,6 +145,11 @@ def recovery_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return analytics.recovery_chart_series(recovery_correlation(spark, root))
 
 
+def recovery_load_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each athlete's recovery and training go together."""
+    return analytics.recovery_load_coefficients(Lake(spark, root).agg_recovery_performance)
+
+
 def _export_args(lake: Lake, date_from: str | None, date_to: str | None, today: dt.date | None) -> tuple[str, str]:
     return analytics.export_range(date_from, date_to, today or data_today(lake))
 
@@ -368,6 +373,12 @@ def wearable_ingest(spark: SparkSession, root: str) -> DataFrame:
     return refresh.ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), f"{run}/bronze")
 
 
+def wearable_window_misses(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Wearable records that a daily sync of the last ``hours`` never asks for."""
+    lake = Lake(spark, root)
+    return wearable.window_misses(lake.table("recovery_pages"), lake.table("sleep_pages"), hours)
+
+
 def bronze_scan(spark: SparkSession, root: str, date_from: str | None = None, date_to: str | None = None) -> DataFrame:
     """Land the change log, then read the landed sets back under their fixed schema."""
     run = new_run_folder(spark, "bronze_scan")
