@@ -16,8 +16,9 @@ from liftlake.llm.textarrays import IS_MARK, chunks, mix, text_bytes
 #: Bytes of benchmark text that are searched for at once; a larger benchmark takes more passes over the documents.
 BLOCK_BYTES = 2 << 20
 Q = 12
-#: Long items are searched in passages of this many bytes, each half over the next.
-PASSAGE = 200
+#: Long items are searched in passages of this many bytes, one beginning every STEP bytes.  So every verbatim stretch of
+#: PASSAGE + STEP - 1 bytes holds a whole passage.
+PASSAGE, STEP = 80, 20
 
 
 def grams(data: np.ndarray) -> np.ndarray:
@@ -39,14 +40,14 @@ class Passages:
         for i, item in enumerate(items):
             letters = data[offsets[i] : offsets[i + 1]]
             letters = letters[~IS_MARK[letters]]
-            if len(letters) < min_bytes:
+            if len(letters) < Q:
                 continue
-            for at in range(0, max(1, len(letters) - PASSAGE // 2), PASSAGE // 2):
+            for at in range(0, max(1, len(letters) - PASSAGE + STEP), STEP):
                 at = max(0, min(at, len(letters) - PASSAGE))
                 self.items.append(item)
                 self.letters.append(letters[at : at + PASSAGE])
         sizes = np.array([len(x) for x in self.letters], np.int64)
-        self.budgets = (sizes * max_edits).astype(np.int64)
+        self.budgets = np.where(sizes < min_bytes, 0, sizes * max_edits).astype(np.int64)
         # One edit spoils at most Q of the q-grams that a passage shares with its copy.
         self.least = np.maximum(1, sizes - Q + 1 - self.budgets * Q)
         held = [grams(x) for x in self.letters]
@@ -86,12 +87,12 @@ class Passages:
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.05, min_bytes: int = 40) -> DataFrame:
     """Add the column ``leaks`` to the documents: benchmark items found in the text, with their edits.
 
-    Only letters and digits count, in lower case.  An item is found if a passage of it, up to 200 bytes long,
-    lies in the text with at most ``max_edits`` edits a byte.  The q-gram lemma picks the regions worth
-    aligning and misses none.  Items under ``min_bytes`` bytes are too short to tell from
-    chance and are never found; null texts match nothing; an empty benchmark leaves every
-    list empty.  Repeated items and documents are reported each.  The benchmark is searched in blocks of
-    bounded size, one pass over the documents for each.
+    Only letters and digits count, in lower case.  An item is found if a passage of it, 80 bytes long or the whole item if that is
+    shorter, lies in the text with at most ``max_edits`` edits a byte.  So every verbatim excerpt of 99 bytes is found.  The
+    q-gram lemma picks the regions worth aligning and misses none.  Items under ``min_bytes`` bytes must match without an
+    edit, and those under 12 bytes are too short to tell from chance and are never found; null texts match nothing; an empty
+    benchmark leaves every list empty.  Repeated items and documents are reported each.  The benchmark is searched in blocks of
+    bounded size.
     """
     items = benchmark.filter("text IS NOT NULL").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

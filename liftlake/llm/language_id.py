@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from liftlake.llm.columns import apart
 from liftlake.llm.textarrays import IS_MARK, Chunk, chunks, mix
+from liftlake.plans.workspace import pin
 
 #: The model is fitted on about this many documents of each language, none longer than MAX_TRAINING_BYTES.
 TRAINING_DOCUMENTS = 150
@@ -135,6 +136,10 @@ class Model:
         return total
 
 
+#: So many language names are sent to all tasks, rather than all texts to the tasks of their language.
+MAX_BROADCAST_LANGUAGES = 100_000
+
+
 def fit_language_model(labelled: DataFrame) -> Model:
     """Fit the field on a bounded, repeatable sample of rows with text and lang.
 
@@ -143,8 +148,10 @@ def fit_language_model(labelled: DataFrame) -> Model:
     """
     usable = labelled.select("text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL").filter(F.octet_length("text") <= MAX_TRAINING_BYTES)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("_n"))
-    drawn = usable.join(sizes, "lang").filter(draw * F.col("_n") < TRAINING_DOCUMENTS)
+    sizes = pin(usable.groupBy("lang").agg(F.count("*").alias("_n")), "languages")
+    if sizes.count() <= MAX_BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)
+    drawn = usable.join(sizes, "lang").filter(draw * F.col("_n") < TRAINING_DOCUMENTS).distinct()
     rows = sorted(drawn.select(F.lower("text").alias("text"), "lang").collect())
     labels = sorted({r["lang"] for r in rows})
     if not labels:

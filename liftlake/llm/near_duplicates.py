@@ -300,15 +300,8 @@ def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, simi
     return both.filter(alike("left", "right")).select("a", "b")
 
 
-def duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Put every document in a group of near copies: doc_id, text_hash, group_id and group_size.
-
-    Texts are alike if the weighted Jaccard similarity of their five-word shingles, each weighing its count
-    times its inverse document frequency, is at least ``similarity``.  Groups are the connected components of
-    alike texts; equal texts are always together.  group_id is the least doc_id of the group.  A text of one to four
-    words is one shingle.  Null texts and those without words are copies of nothing and form
-    groups of their own; repeated rows share a group.
-    """
+def grouped_texts(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """The group of near copies of every document: doc_id, text_hash and the group's key; see ``duplicate_groups``."""
     weights = shingle_weights(document_frequencies(documents))
     hashed = documents.select("doc_id", F.xxhash64("text").alias("node"), "text")
     sketches = pin(sketch_texts(hashed, weights), "sketches")
@@ -324,21 +317,32 @@ def duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame
         "_group", F.when(F.col("worded"), F.struct(F.coalesce("component", "node").alias("node"), F.lit(None).cast("long").alias("id")))
         .otherwise(F.struct(F.col("node"), F.coalesce("doc_id", F.lit(-1)).alias("id")))
     )
-    heads = placed.groupBy("_group").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
-    heads = heads.select(F.xxhash64("_group").alias("_key"), "group_id", "group_size")
-    return placed.withColumn("_key", F.xxhash64("_group")).join(heads, "_key").select(
-        "doc_id", F.col("node").alias("text_hash"), "group_id", "group_size"
-    )
+    return placed.select("doc_id", F.col("node").alias("text_hash"), F.xxhash64("_group").alias("group_key"))
+
+
+def duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Put every document in a group of near copies: doc_id, text_hash, group_id and group_size.
+
+    Texts are alike if the weighted Jaccard similarity of their five-word shingles, each weighing its count
+    times its inverse document frequency, is at least ``similarity``.  Groups are the connected components of
+    alike texts; equal texts are always together.  group_id is the least doc_id of the group.  A text of one to four
+    words is one shingle.  Null texts and those without words are copies of nothing and form
+    groups of their own; repeated rows share a group.
+    """
+    placed = grouped_texts(documents, similarity)
+    heads = placed.groupBy("group_key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
+    return placed.join(heads, "group_key").select("doc_id", "text_hash", "group_id", "group_size")
 
 
 @apart("doc_id", "text")
 def without_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents with one left of each group of near copies, the one with the least doc_id."""
-    groups = duplicate_groups(documents, similarity)
-    head = F.struct("doc_id", "text_hash").alias("_key")
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy("group_id").agg(F.min("text_hash").alias("text_hash"))
-    lone = groups.filter("doc_id IS NULL").select("doc_id", "text_hash")
-    keys = kept.select(F.col("group_id").alias("doc_id"), "text_hash").unionByName(lone).select(head).distinct()
+    """The documents with one left of each group of near copies, the one with the least doc_id.
+
+    Different texts that share a doc_id are documents of their own.  A document without a doc_id stays only if all its copies have none.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("_first")
+    heads = grouped_texts(documents, similarity).groupBy("group_key").agg(first)
+    keys = heads.select(F.struct("_first.doc_id", "_first.text_hash").alias("_key")).distinct()
     once = Window.partitionBy("_key").orderBy(F.lit(0))
     keyed = documents.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     return keyed.join(keys, "_key").withColumn("_row", F.row_number().over(once)).filter("_row = 1").select(*documents.columns)

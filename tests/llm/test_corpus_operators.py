@@ -101,6 +101,25 @@ def test_benchmark_passages_are_found_through_edits(spark):
     assert without_leaks(rows, benchmark.limit(0)).count() == len(texts)
 
 
+def test_excerpts_and_short_items_are_found(spark):
+    """Every verbatim stretch of 99 letters of a long item, and whole items too short for edits."""
+    long, short = "".join(prose(900, 90)), "what is the answer to it"
+    benchmark = spark.createDataFrame([(1, long), (2, short), (3, "tiny")], "item_id long, text string")
+    around = lambda text: " ".join(prose(1, 30)) + " " + text + " " + " ".join(prose(2, 30))
+    texts = [around(long[at : at + 99]) for at in range(0, len(long) - 99, 7)]
+    plain = [around(t) for t in ("What is the answer, to it?", "what is the answer to us", "tiny", long[:50])]
+    rows = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in leaked_items(rows, benchmark).collect()}
+    assert found == {(i, 1) for i in range(len(texts))} | {(len(texts), 2)}
+
+
+def test_copies_without_ids_and_shared_ids(spark):
+    a, b = (" ".join(prose(s, 60)) for s in (1, 2))
+    rows = [(7, a), (7, b), (None, a), (8, a), (None, "words of its own"), (None, "words of its own")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, a), (7, b), (None, "words of its own")], key=str)
+
+
 def test_license_notices_with_their_place(spark):
     texts = [
         "some words first. Licensed under the Apache License, Version 2.0. More words", "Released, under THE MIT license!", None, "",
