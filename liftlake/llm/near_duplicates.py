@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlake.llm.columns import apart
@@ -23,6 +23,10 @@ BUCKET_BITS = 20
 PARTS = 16
 #: Texts of one band bucket compared with each other at a time.
 BLOCK = 256
+#: Most texts of a block that meets another, and about the most bytes of their features.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 1 << 22
+#: Shingles in a matrix when texts are compared exactly.
+COLUMNS = 2048
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _UNIFORM = (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -225,31 +229,6 @@ def candidate_links(sketches: DataFrame, least: float) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a <> b").distinct()
 
 
-def links_between_groups(sketches: DataFrame, groups: DataFrame, links: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts of different groups that share a band and resemble each other by their sketches: a, b.
-
-    ``groups`` (node, component) come from verified links only, and ``links`` are the pairs already judged.  Texts of one
-    group are not compared again, so only texts that look alike without being copies cost a comparison for each pair.
-    """
-
-    @F.arrow_udf("boolean")
-    def resemble(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, SAMPLES) for x in (left, right))
-        return pa.array((a == b).sum(1) >= least * SAMPLES)
-
-    placed = sketches.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "bands", "sketch")
-    placed = pin(placed, "placed")
-    parts = placed.select("part", F.explode("bands").alias("band")).distinct()
-    mixed = parts.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    parts = pin(parts.join(mixed, "band"), "parts")
-    rows = pin(placed.select("node", "part", "sketch", F.explode("bands").alias("band")).join(parts, ["band", "part"]), "members")
-    pairs = parts.join(parts.select("band", F.col("part").alias("other")), "band").filter("part < other")
-    left = rows.join(pairs, ["band", "part"]).select("band", "other", F.col("node").alias("x"), F.col("sketch").alias("left"))
-    right = rows.select("band", F.col("part").alias("other"), F.col("node").alias("y"), F.col("sketch").alias("right"))
-    near = left.join(right, ["band", "other"]).filter(resemble("left", "right"))
-    return near.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
-
-
 def mostly_linked(texts: DataFrame, linked: DataFrame) -> DataFrame:
     """Drop most texts whose node isn't in ``linked``, without moving any text.
 
@@ -265,12 +244,11 @@ def mostly_linked(texts: DataFrame, linked: DataFrame) -> DataFrame:
     return placed.join(bitmap, "_bucket").filter(is_set).select(*texts.columns)
 
 
-def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """The links (a, b) whose texts have at least the given weighted Jaccard similarity."""
+def text_features(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Node and features of the texts that ``nodes`` names: the upper halves of all shingle values in order, repeated as often as they occur."""
 
     @F.arrow_udf("binary")
     def features(column: pa.Array) -> pa.Array:
-        """The upper halves of all shingle values in order, repeated as often as they occur."""
         found: list[bytes] = []
         for chunk in chunks(column):
             values, owners = shingles(chunk.word_hashes(), chunk.word_offsets, WORDS)
@@ -279,6 +257,15 @@ def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, simi
             found += [np.sort(upper[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])]
         return pa.array(found, pa.binary())
 
+    near = mostly_linked(texts, nodes)
+    # An inner join, as Spark would move a semi join ahead of the bitmap.
+    held = near.join(nodes, "node").dropDuplicates(["node"]).select("node", features("text").alias("features"))
+    return pin(held, "features")
+
+
+def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """The links (a, b) whose texts have at least the given weighted Jaccard similarity."""
+
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         def one(a: bytes, b: bytes) -> bool:
@@ -290,16 +277,101 @@ def verified_links(texts: DataFrame, links: DataFrame, weights: np.ndarray, simi
 
         return pa.array([one(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
-    linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    near = mostly_linked(texts, linked)
-    # An inner join, as Spark would move a semi join ahead of the bitmap.
-    held = near.join(linked, "node").dropDuplicates(["node"]).select("node", features("text").alias("features"))
-    held = pin(held, "features")
+    held = text_features(texts, links.select(F.col("a").alias("node")).union(links.select("b")).distinct())
     left = links.join(held.select(F.col("node").alias("a"), F.col("features").alias("left")), "a")
     both = left.join(held.select(F.col("node").alias("b"), F.col("features").alias("right")), "b")
     return both.filter(alike("left", "right")).select("a", "b")
 
 
+def connected(features: list[bytes], near: np.ndarray, weights: np.ndarray, similarity: float) -> np.ndarray:
+    """The place of the first text that each text is connected with through alike texts; its own if none comes before it.
+
+    Texts marked in ``near`` are compared with all, exactly: what two texts share is a product of matrices whose columns are the
+    shingles found in several texts.
+    """
+    sizes = np.array([len(x) // 4 for x in features])
+    values, owners = np.frombuffer(b"".join(features), np.uint32), np.repeat(np.arange(len(sizes)), sizes)
+    weight = weights[values >> np.uint32(32 - BUCKET_BITS)]
+    total = np.bincount(owners, weight, len(sizes)).astype(np.float32)
+    # Two texts share a repeated shingle as often as both have it, so its occurrences are numbered.
+    runs = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]) | (owners[1:] != owners[:-1])])
+    occurrence = np.arange(len(values)) - np.repeat(runs, np.diff(np.r_[runs, len(values)]))
+    names = values.astype(np.uint64) << np.uint64(32) | occurrence.astype(np.uint64)
+    order = np.argsort(names, kind="stable")
+    names, owners, weight = names[order], owners[order], weight[order]
+    new = np.r_[True, names[1:] != names[:-1]]
+    several = ~(new & np.r_[new[1:], True])
+    owners, weight, column = owners[several], weight[several], np.cumsum(new[several]) - 1
+    shared = np.zeros((int(near.sum()), len(sizes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((len(sizes), COLUMNS), np.float32)
+        has[owners[part], column[part] - start] = 1
+        weighs = np.zeros(COLUMNS, np.float32)
+        weighs[column[part] - start] = weight[part]
+        shared += (has[near] * weighs) @ has.T
+    one, other = np.nonzero(shared >= similarity * (total[near][:, None] + total - shared))
+    one, first = np.flatnonzero(near)[one], np.arange(len(sizes))
+    while True:
+        least = first.copy()
+        np.minimum.at(least, one, first[other])
+        np.minimum.at(least, other, first[one])
+        if (least == first).all():
+            return first
+        first = least[least]
+
+
+def links_between_groups(sketches: DataFrame, texts: DataFrame, groups: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all alike texts of different groups that share a band.
+
+    ``groups`` (node, component) come from verified links.  In each band the largest group isn't compared with itself again, only
+    the other texts are, with each other and with it.  Both are dealt into blocks of bounded size, and a task compares two
+    blocks at a time.  It returns at most one link for each text, however many texts are alike or nearly so.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(cell: pa.Table) -> pa.RecordBatch:
+            nodes = cell["node"].to_numpy()
+            first = connected(cell["features"].to_pylist(), cell["near"].to_numpy(), weights, similarity)
+            later = first != np.arange(len(first))
+            return pa.RecordBatch.from_pydict({"a": nodes[first[later]], "b": nodes[later]})
+
+        open_cell: list[pa.RecordBatch] = []
+        for batch in batches:
+            cells = batch["cell"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]])[: len(cells)]
+            for start, end in zip(starts, np.r_[starts[1:], len(cells)]):
+                if open_cell and open_cell[0]["cell"][0].as_py() != cells[start]:
+                    yield links(pa.Table.from_batches(open_cell))
+                    open_cell = []
+                open_cell.append(batch.slice(start, end - start))
+        if open_cell:
+            yield links(pa.Table.from_batches(open_cell))
+
+    placed = sketches.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("part"), F.explode("bands").alias("band"))
+    placed = pin(placed, "placed")
+    parts = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
+    mixed = parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
+    members = pin(placed.join(mixed.select("band", "largest"), "band").select("band", "node", (F.col("part") != F.col("largest")).alias("other")), "members")
+    held = text_features(texts, members.select("node").distinct())
+    sized = members.join(held.select("node", F.length("features").alias("bytes")), "node")
+
+    def blocks(of: Column) -> Column:
+        size = F.greatest(F.count_if(of) / BLOCK_TEXTS, F.sum(F.when(of, F.col("bytes"))) / BLOCK_BYTES)
+        return F.ceil(size).cast("int")
+
+    dealt = sized.groupBy("band").agg(blocks(F.col("other")).alias("others"), blocks(~F.col("other")).alias("rest"))
+    # Blocks of other texts are numbered first, then those of the largest group.
+    block = "if(other, pmod(hash(node), others), others + pmod(hash(node), rest))"
+    met = members.join(dealt, "band").withColumn("block", F.expr(block))
+    met = met.withColumn("with", F.explode(F.expr("sequence(0, if(other, others + rest, others) - 1)")))
+    cells = met.select(
+        F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("cell"), "node", (F.col("other") & (F.col("block") <= F.col("with"))).alias("near")
+    )
+    rows = cells.join(held, "node").select("cell", "node", "near", "features")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long").distinct()
+
+
 def grouped_texts(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The group of near copies of every document: doc_id, text_hash and the group's key; see ``duplicate_groups``."""
     weights = shingle_weights(document_frequencies(documents))
@@ -310,8 +382,8 @@ def grouped_texts(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts, least = hashed.select("node", "text"), similarity - 0.2
     links = pin(candidate_links(distinct, least), "links")
     verified = pin(verified_links(texts, links, weights, similarity), "verified")
-    others = pin(links_between_groups(distinct, components(verified), links, least), "links")
-    groups = components(verified.unionByName(verified_links(texts, others, weights, similarity)))
+    others = links_between_groups(distinct, texts, components(verified), weights, similarity)
+    groups = components(verified.unionByName(others))
     rows = sketches.select("doc_id", F.col("node"), F.col("bands").isNotNull().alias("worded"))
     placed = rows.join(groups, "node", "left").withColumn(
         "_group", F.when(F.col("worded"), F.struct(F.coalesce("component", "node").alias("node"), F.lit(None).cast("long").alias("id")))
