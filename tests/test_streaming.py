@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,63 @@ def test_record_stream_does_not_depend_on_stops(spark, data_dir, tables, scratch
     assert len(restarted) == len({(r[0], r[1]) for r in restarted})
 
 
+class _State:
+    """The state of one group, as a streaming query hands it to its function."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _flags(rows, batches):
+    """Flags of made-up changes of one athlete's exercises, given to the two steps in some batches."""
+    arriving, scoring, flags = _State(), _State(), {}
+    size = -(-len(rows) // batches)
+    for start in range(0, len(rows), size):
+        batch = pd.DataFrame(rows[start:start + size], columns=pr_stream.ARRIVAL_COLUMNS)
+        new = list(pr_stream.first_arrivals((1, 0), iter([batch]), arriving))
+        for out in pr_stream.score_new_sets((1, 0), iter(new), scoring):
+            flags |= {r.set_id: (r.exercise_id, r.is_weight_pr, r.is_e1rm_pr) for r in out.itertuples()}
+    return flags
+
+
+def _set(at, set_id, session_id, exercise_id, weight, reps=5, kind="working"):
+    return (1, at, f"e{at:06}", "sets", set_id, session_id, exercise_id, kind, weight, reps, None)
+
+
+def test_records_match_brute_force_when_sessions_are_deleted_and_revived():
+    rng, rows, want, deleted, judged = random.Random(5), [], {}, set(), []
+    for at in range(3000):
+        session = f"s{rng.randrange(40)}"
+        if rng.random() < 0.2:
+            status = rng.choice(["deleted", "completed", None])
+            (deleted.add if status == "deleted" else deleted.discard)(session)
+            rows.append((1, at, f"e{at:06}", "sessions", "", session, None, None, None, None, status))
+            continue
+        # Some sets arrive again, changed or under another exercise.
+        set_id, exercise = f"x{rng.randrange(2500)}", rng.choice(["squat", "press", None])
+        weight, reps, kind = rng.choice([None, -5.0, 0.0, *range(20, 100 + at)]), rng.choice([None, 1, 5, 8]), rng.choice(["working", "backoff", "warmup_50"])
+        rows.append(_set(at, set_id, session, exercise, weight, reps, kind))
+        if set_id in want:
+            continue
+        score, effective = float(pr_stream.e1rm(weight, reps)), kind != "warmup_50"
+        live = [(w or 0, e) for x, s, w, e in judged if x == exercise and s not in deleted]
+        best_w, best_e = (max([0, *values]) for values in (zip(*live) if live else ((), ())))
+        want[set_id] = (exercise, effective and (weight or 0) > best_w, effective and score > best_e)
+        if effective:
+            judged.append((exercise, session, weight, score))
+    assert sum(w for _, w, _ in want.values()) > 20
+    assert _flags(rows, 1) == want
+    assert _flags(rows, 7) == want
+
+
+def test_long_history_of_one_exercise_is_scored_in_step_with_its_length():
+    # Comparing each set with every earlier session would take hours.
+    flags = _flags([_set(at, f"x{at}", f"s{at}", "squat", 20.0 + at % 100) for at in range(100_000)], 2)
+    assert sum(weight for _, weight, _ in flags.values()) == 100
+
+
 def test_error_alarms_count_every_error_once(spark, sf001, scratch_dir):
     invocations = spark.read.parquet(os.path.join(sf001, "invocations.parquet"))
     source = cdc_stream.file_stream(spark, sf001, "invocations.parquet")
