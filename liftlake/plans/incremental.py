@@ -69,10 +69,16 @@ class Warehouse:
     gold: dict[str, dict[Month, tuple[str, int]]] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
 
-    def versions(self, name: str) -> DataFrame:
-        """The latest row of every item of a silver table, with the columns that order versions."""
+    def versions(self, name: str, items: DataFrame | None = None) -> DataFrame:
+        """The latest row of every item of a silver table, or of some ``items``, with the columns that order versions.
+
+        Other items are left out before versions are ranked, so looking up a few doesn't shuffle the table.
+        """
+        key, order = silver.VERSIONED[name]
         rows = self.spark.read.schema(self.schemas[name]).parquet(*self.silver[name])
-        return rows if len(self.silver[name]) == 1 else silver.latest_per_key(rows, *silver.VERSIONED[name])
+        if items is not None:
+            rows = matching(rows, items, ["athlete_id", key])
+        return rows if len(self.silver[name]) == 1 else silver.latest_per_key(rows, key, order)
 
     def table(self, name: str, months: list[Month] | None = None) -> DataFrame:
         """A gold table, or some of its months."""
@@ -96,10 +102,16 @@ class Warehouse:
 
 
 def silver_rows(changes: DataFrame, recovery_pages: DataFrame, sleep_pages: DataFrame) -> dict[str, DataFrame]:
-    """The latest version of every item in some raw records, for each silver table."""
-    decoded = pin(cdc.cdc_decode(changes), "decoded", partition_by="entity")
-    pages = {"stg_recovery": wearable.recovery_records(recovery_pages), "stg_sleep": wearable.sleep_records(sleep_pages)}
-    return {name: getattr(silver, name)(pages.get(name, decoded), ordered=True) for name in silver.VERSIONED}
+    """The latest version of every item in some raw records, for each silver table.
+
+    Most changes are of sets.  They are decoded as they are read; the others are decoded once for all their tables.
+    """
+    decoded = pin(cdc.cdc_decode(changes, ["equipment", "exercises", "plans", "sessions", "corrections"]), "decoded", partition_by="entity")
+    apart = {
+        "stg_sets": cdc.cdc_decode(changes, ["sets"]),
+        "stg_recovery": wearable.recovery_records(recovery_pages), "stg_sleep": wearable.sleep_records(sleep_pages),
+    }
+    return {name: getattr(silver, name)(apart.get(name, decoded), ordered=True) for name in silver.VERSIONED}
 
 
 def build(spark: SparkSession, changes: DataFrame, recovery_pages: DataFrame, sleep_pages: DataFrame) -> Warehouse:
@@ -128,7 +140,8 @@ def build(spark: SparkSession, changes: DataFrame, recovery_pages: DataFrame, sl
 def _merge_silver(house: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Add the rows that are later than the stored versions to a silver table; returns the versions replaced and those that replace them."""
     key, order = silver.VERSIONED[name]
-    stored = matching(house.versions(name), rows, ["athlete_id", key]).withColumn("_new", F.lit(0))
+    rows = pin(rows, name)
+    stored = house.versions(name, rows).withColumn("_new", F.lit(0))
     both = pin(stored.unionByName(rows.withColumn("_new", F.lit(1))), name)
     # A repeated record ties with its stored version, which then stays.
     later = pin(silver.latest_per_key(both, key, order, F.col("_new")).filter("_new = 1").drop("_new"), name)
@@ -159,7 +172,7 @@ def refresh(before: Warehouse, changes: DataFrame, recovery_pages: DataFrame, sl
     """The warehouse with new records merged in: the same tables as one built from all records.  Merging records again changes nothing."""
     house = before.copy()
     new = {name: _merge_silver(house, name, rows) for name, rows in silver_rows(changes, recovery_pages, sleep_pages).items()}
-    sets, sessions, corrections, exercises = (house.versions(f"stg_{n}") for n in ("sets", "sessions", "corrections", "exercises"))
+    sessions, corrections, exercises = (house.versions(f"stg_{n}") for n in ("sessions", "corrections", "exercises"))
     key_of = {name: ["athlete_id", silver.VERSIONED[name][0]] for name in silver.VERSIONED}
 
     def ids(*frames: DataFrame, names: list[str]) -> DataFrame:
@@ -167,12 +180,12 @@ def refresh(before: Warehouse, changes: DataFrame, recovery_pages: DataFrame, sl
 
     of_set = GROUPS["fact_sets"]
     changed_sets = _renew(house, "fact_sets", ids(new["stg_sets"], new["stg_corrections"], names=of_set), lambda touched: gold.fact_sets(
-        matching(sets, touched, of_set), gold.latest_corrections(matching(corrections, touched, of_set))
+        house.versions("stg_sets", touched), gold.latest_corrections(matching(corrections, touched, of_set))
     ))
     of_session = GROUPS["fact_sessions"]
     touched_sessions = ids(new["stg_sessions"], changed_sets, names=of_session)
     changed_sessions = _renew(house, "fact_sessions", touched_sessions, lambda touched: gold.fact_sessions(
-        matching(sessions, touched, of_session), matching(house.table("fact_sets"), touched, of_session)
+        house.versions("stg_sessions", touched), matching(house.table("fact_sets"), touched, of_session)
     ))
     day = GROUPS["fact_recovery"]
     changed_recovery = _renew(house, "fact_recovery", ids(new["stg_recovery"], new["stg_sleep"], names=day), lambda touched: gold.fact_recovery(

@@ -44,3 +44,16 @@ def test_refreshed_tables_equal_a_full_build(spark, lake, whole, since):
 def test_models_are_the_published_ones(lake, whole):
     for name in incremental.GROUPS:
         assert as_multiset(whole.table(name).collect()) == as_multiset(lake.model(name).collect()), name
+
+
+def test_some_items_are_looked_up_in_their_latest_version(spark, scratch_dir):
+    columns = "athlete_id long, set_id string, weight_kg double, cdc_timestamp string, cdc_sequence_number string"
+    batches = [[(1, "a", 50.0, "t1", "1"), (1, "b", 60.0, "t1", "2"), (2, None, 70.0, "t1", "3")], [(1, "a", 55.0, "t2", "4"), (1, "b", 65.0, "t2", "5")]]
+    house = incremental.Warehouse(spark)
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, columns)
+        table.write.parquet(f"{scratch_dir}/{i}")
+        house.silver.setdefault("stg_sets", []).append(f"{scratch_dir}/{i}")
+        house.schemas["stg_sets"] = table.schema
+    some = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "b")], "athlete_id long, set_id string")
+    assert as_multiset(house.versions("stg_sets", some).collect()) == as_multiset([batches[1][0], batches[0][2]])
