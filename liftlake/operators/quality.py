@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns each model requires to be filled.
@@ -76,21 +76,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def dq_not_null(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls per required column: one row per rule; one aggregation pass per model."""
+def model_counts(models: Mapping[str, DataFrame]) -> DataFrame:
+    """What a single pass over each model can count, one row per count (``table_name, counted, name, n``).
+
+    ``counted`` is 'rows' for the model's rows, 'nulls' for those of the required column ``name``, and 'out_of_bounds' for
+    the sets that break the rule ``name``.  Reports that need several of these write this small table once and share it.
+    """
     frames = []
-    for table, columns in NOT_NULL_RULES.items():
-        counts = models[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        stacked = counts.select(
-            F.explode(F.array(*[
-                F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("violations"))
-                for c in columns
-            ])).alias("r")
-        ).select("r.*")
-        frames.append(stacked)
+    for table, rows in models.items():
+        counts = [("rows", table, F.lit(True))]
+        counts += [("nulls", column, F.col(column).isNull()) for column in NOT_NULL_RULES[table]]
+        if table == "fact_sets":
+            counts += [("out_of_bounds", rule, broken) for rule, broken in _broken_bounds().items()]
+        found = rows.agg(*[F.count_if(condition).alias(f"n{i}") for i, (_, _, condition) in enumerate(counts)])
+        frames.append(found.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(counted).alias("counted"), F.lit(name).alias("name"), F.col(f"n{i}").alias("n"))
+            for i, (counted, name, _) in enumerate(counts)
+        ]))))
     return _union(frames)
 
 
+def dq_not_null(models: Mapping[str, DataFrame], counts: DataFrame | None = None) -> DataFrame:
+    """Nulls per required column: one row per rule, from the models' ``counts`` where they are known."""
+    found = model_counts(models) if counts is None else counts
+    return found.filter("counted = 'nulls'").select(
+        "table_name", F.col("name").alias("column_name"), F.col("n").alias("violations")
+    )
+
+
 def dq_unique(models: Mapping[str, DataFrame]) -> DataFrame:
     """Key values occurring more than once per athlete (nulls are never duplicates)."""
     frames = []
@@ -122,13 +135,18 @@ def dq_accepted_values(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dq_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
-    """Orphaned references within each athlete, with the rule's severity (null children pass)."""
+    """Orphaned references within each athlete, with the rule's severity (null children pass).
+
+    References are counted before they are looked up, so the join meets each one once.
+    """
     frames = []
     for rule, child, column, parent, parent_column, severity in RELATIONSHIP_RULES:
-        keys = models[parent].select("athlete_id", F.col(parent_column).alias(column)).distinct()
-        orphans = models[child].filter(F.col(column).isNotNull()).join(keys, ["athlete_id", column], "left_anti")
+        keys = models[parent].select("athlete_id", F.col(parent_column).alias(column))
+        references = models[child].filter(F.col(column).isNotNull()).groupBy("athlete_id", column).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
         frames.append(
-            orphans.groupBy("athlete_id", column).agg(F.count(F.lit(1)).alias("rows")).select(
+            references.join(keys, ["athlete_id", column], "left_anti").select(
                 F.lit(rule).alias("rule"), F.lit(severity).alias("severity"), "athlete_id",
                 F.col(column).alias("orphan_value"), "rows",
             )
@@ -136,16 +154,20 @@ def dq_relationships(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def _broken_bounds() -> dict[str, Column]:
+    """Per rule on the load and weight of a set, whether the set breaks it; null passes."""
+    weight = F.col("weight_kg")
+    return {"non_negative_load": F.col("total_load") < 0, "weight_range": (weight < 0) | (weight > MAX_WEIGHT_KG)}
+
+
 def dq_non_negative_load(fact_sets: DataFrame) -> DataFrame:
     """Sets whose total load is negative; zero and null pass."""
-    return fact_sets.filter(F.col("total_load") < 0).select("athlete_id", "set_id", "total_load")
+    return fact_sets.filter(_broken_bounds()["non_negative_load"]).select("athlete_id", "set_id", "total_load")
 
 
 def dq_weight_range(fact_sets: DataFrame) -> DataFrame:
     """Sets weighing below 0 or above 500 kg; null passes."""
-    return fact_sets.filter((F.col("weight_kg") < 0) | (F.col("weight_kg") > MAX_WEIGHT_KG)).select(
-        "athlete_id", "set_id", "weight_kg"
-    )
+    return fact_sets.filter(_broken_bounds()["weight_range"]).select("athlete_id", "set_id", "weight_kg")
 
 
 def rule_catalog(spark: SparkSession) -> DataFrame:
@@ -158,9 +180,13 @@ def rule_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "rule STRING, severity STRING")
 
 
-def dq_report(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One line per data test with its violations, severity and pass flag; never raises."""
-    not_null = dq_not_null(models).select(
+def dq_report(models: Mapping[str, DataFrame], counts: DataFrame | None = None) -> DataFrame:
+    """One line per data test with its violations, severity and pass flag; never raises.
+
+    ``counts`` are the :func:`model_counts` of the models, if a caller has written them already.
+    """
+    counts = model_counts(models) if counts is None else counts
+    not_null = dq_not_null(models, counts).select(
         F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("rule"), "violations"
     )
     unique = dq_unique(models).groupBy(
@@ -172,16 +198,9 @@ def dq_report(models: Mapping[str, DataFrame]) -> DataFrame:
     relations = dq_relationships(models).groupBy(
         F.concat(F.lit("relationships:"), "rule").alias("rule")
     ).agg(F.sum("rows").alias("violations"))
-    fact_sets = models["fact_sets"]
-    singles = fact_sets.agg(
-        F.count_if(F.col("total_load") < 0).alias("non_negative_load"),
-        F.count_if((F.col("weight_kg") < 0) | (F.col("weight_kg") > MAX_WEIGHT_KG)).alias("weight_range"),
-    ).select(F.explode(F.array(
-        F.struct(F.lit("non_negative_load").alias("rule"), F.col("non_negative_load").alias("violations")),
-        F.struct(F.lit("weight_range").alias("rule"), F.col("weight_range").alias("violations")),
-    )).alias("r")).select("r.*")
-    found = _union([not_null, unique, accepted, relations, singles])
-    spark = fact_sets.sparkSession
+    bounds = counts.filter("counted = 'out_of_bounds'").select(F.col("name").alias("rule"), F.col("n").alias("violations"))
+    found = _union([not_null, unique, accepted, relations, bounds])
+    spark = models["fact_sets"].sparkSession
     report = rule_catalog(spark).join(found, "rule", "left")
     violations = F.coalesce(F.col("violations"), F.lit(0)).cast("long")
     return report.select("rule", "severity", violations.alias("violations"), (violations == 0).alias("passed"))

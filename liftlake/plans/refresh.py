@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,19 +203,21 @@ def publish(
     return out
 
 
-def publish_report(published: dict[str, DataFrame]) -> DataFrame:
-    """One row per published table with its layer, partitioning and row count."""
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(layer_of(name)).alias("layer"),
-            F.lit(is_partitioned(name)).alias("partitioned"), "rows",
-        )
-        for name, df in published.items()
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def publish_report(published: dict[str, DataFrame], counts: DataFrame | None = None) -> DataFrame:
+    """One row per published table with its layer, partitioning and row count.
+
+    Rows are taken from the :func:`quality.model_counts` of the tables where a caller has them.
+    """
+    if counts is None:
+        tables = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in published.items()]
+        rows = reduce(DataFrame.unionByName, tables)
+    else:
+        rows = counts.filter("counted = 'rows'").select("table_name", F.col("n").alias("rows"))
+    silver_tables = [name for name in published if layer_of(name) == "silver"]
+    return rows.select(
+        "table_name", F.when(F.col("table_name").isin(silver_tables), "silver").otherwise("gold").alias("layer"),
+        F.col("table_name").isin([name for name in published if is_partitioned(name)]).alias("partitioned"), "rows",
+    )
 
 
 def refresh(lake: Lake, run_root: str) -> DataFrame:
@@ -225,10 +227,12 @@ def refresh(lake: Lake, run_root: str) -> DataFrame:
     ingest_changes(lake.changes, changes_root, f"{run_root}/dead_letter")
     ingest_wearable(lake.table("recovery_pages"), lake.table("sleep_pages"), wearable_root)
     published = publish(BronzeLake(spark, lake.root, changes_root, wearable_root), f"{run_root}/lake")
-    models = publish_report(published).select(
+    # Written once: row counts and data tests both read them, and neither passes over the tables again for them.
+    counts = pin(quality.model_counts(published), "model_counts")
+    models = publish_report(published, counts).select(
         F.lit("model").alias("kind"), F.col("table_name").alias("name"), F.col("rows").alias("count")
     )
-    tests = quality.dq_report(published).select(
+    tests = quality.dq_report(published, counts).select(
         F.lit("test").alias("kind"), F.col("rule").alias("name"), F.col("violations").alias("count")
     )
     return models.unionByName(tests)

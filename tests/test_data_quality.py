@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlake.operators import quality
+from liftlake.plans import refresh
+from liftlake.plans.workspace import pin
 from liftlake.streaming import alarms
 
 FAULTY = {
@@ -69,3 +71,25 @@ def test_throttled_calls_are_counted_over_all_functions(spark):
     )
     found = alarms.add_up(alarms.throttle_alarms(calls)).orderBy("window_start").collect()
     assert [(r.window_start.minute, r.window_end.minute, r.throttles) for r in found] == [(0, 5, 2), (5, 10, 1)]
+
+
+def test_reports_count_rows_nulls_and_bounds_in_one_pass(spark, models):
+    """Each table is scanned once for these counts, however many reports show them."""
+    tables = {name: pin(rows, name) for name, rows in models.items()}
+    scans = lambda report: report._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+    counts = pin(quality.model_counts(tables), "counts")
+    assert scans(quality.model_counts(tables)) == len(tables)
+    assert scans(quality.dq_not_null(tables, counts)) == scans(refresh.publish_report(tables, counts)) == 1
+    found = {r.table_name: r["rows"] for r in refresh.publish_report(tables, counts).collect()}
+    assert found == {name: len(FAULTY.get(name, [])) for name in tables}
+    assert _rows(refresh.publish_report(tables, counts), "*") == _rows(refresh.publish_report(tables), "*")
+    assert _rows(quality.dq_report(tables, counts), "*") == _rows(quality.dq_report(models), "*")
+
+
+def test_references_without_an_athlete_or_repeated_parents(spark, models):
+    """Null keys refer to nothing, and a parent that is there twice counts as one."""
+    rows = [(1, "s"), (1, "s"), (1, "t"), (None, "s"), (1, None)]
+    children = spark.createDataFrame(rows, "athlete_id BIGINT, session_id STRING").withColumn("exercise_id", F.lit(None).cast("string"))
+    parents = spark.createDataFrame([(1, "s"), (1, "s"), (None, "s")], "athlete_id BIGINT, session_id STRING").withColumn("plan_id", F.lit(None).cast("string"))
+    found = quality.dq_relationships({**models, "fact_sets": children, "fact_sessions": parents})
+    assert {tuple(r) for r in found.select("athlete_id", "orphan_value", "rows").collect()} == {(1, "t", 1), (None, "s", 1)}
