set_edit_rescore: work out stored sets and sessions once

Symptom: Current sets and sessions were worked out from the change log anew for every place that reads them, so the log was scanned and its images parsed several times.
Evidence: On a small input (0.01 GB) the run read 392,471 rows with 59 exchanges, wrote 36 MB of shuffle data and used 2942 CPU seconds a GB.
Fix: The needed columns of sets and sessions are written once, as are the edit requests and the sets they edit. Only edited exercises are searched for rivals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2242 -> 722 s, shuffle 5.35 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.51 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 219 -> 218 MB; at 6 GB of input CPU 10927 -> 2730 s, shuffle 32.98 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 9.88 GB, longest task 50 -> 62 s, peak JVM execution memory of a task 292 -> 319 MB; with hot keys, at 1 GB of input CPU 2416 -> 809 s, shuffle 5.53 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.58 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 219 -> 218 MB.

@@ -9,6 +9,8 @@ one athlete holding a large share of all sets never lands in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -742,23 +744,36 @@ def set_edits(requests: DataFrame) -> DataFrame:
     ).filter(F.size("changed") > 0)
 
 
-def set_edit_rescore(requests: DataFrame, sets: DataFrame, sessions: DataFrame) -> DataFrame:
+def set_edit_rescore(
+    requests: DataFrame, sets: DataFrame, sessions: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = lambda rows, _name: rows
+) -> DataFrame:
     """Sets of open sessions as edit requests leave them, scored against the exercise's history at that moment.
 
     Requests are ``PUT /api/sessions/{id}/sets/{sid}`` with a JSON object that has any of the editable fields; the set must
     be in that session and the session in progress.  An athlete's requests apply in order, each seeing all sets as earlier ones
     left them.  A flag needs the new value above every effective set of the exercise in sessions that are not
     deleted, later sets and the set itself before the edit included.  One row per edited set, from its last request.
+    ``keep`` may write a table that is read in several places, under a name, and return it read back.
     """
+    sets = keep(sets.select("athlete_id", "session_id", "set_id", "exercise_id", "estimated_1rm", *EDITABLE_FIELDS), "sets")
+    sessions = keep(sessions.select("athlete_id", "session_id", "status"), "sessions")
     open_sessions = sessions.filter(F.col("status") == "in_progress").select("athlete_id", "session_id")
-    edits = set_edits(number_requests(requests)).join(open_sessions, ["athlete_id", "session_id"], "left_semi")
-    edits = edits.join(sets.select("athlete_id", "session_id", "set_id"), ["athlete_id", "session_id", "set_id"], "left_semi")
-    versions = set_versions(edits.drop("session_id"), sets)
+    edits = keep(set_edits(number_requests(requests)).join(open_sessions, ["athlete_id", "session_id"], "left_semi"), "edits")
+    edited = keep(sets.join(edits.select("athlete_id", "set_id"), ["athlete_id", "set_id"], "left_semi"), "edited_sets")
+    edits = edits.join(edited.select("athlete_id", "session_id", "set_id"), ["athlete_id", "session_id", "set_id"], "left_semi")
+    versions = keep(set_versions(edits.drop("session_id"), edited), "set_versions")
     gone = sessions.filter(F.col("status") == "deleted").select("athlete_id", "session_id")
-    counting = sets.join(gone, ["athlete_id", "session_id"], "left_anti").select(
-        "*", F.lit(None).cast("int").alias("until"), F.lit(False).alias("passing")
-    )
+
+    def counting(rows: DataFrame) -> DataFrame:
+        return rows.join(gone, ["athlete_id", "session_id"], "left_anti").select(
+            "*", F.lit(None).cast("int").alias("until"), F.lit(False).alias("passing")
+        )
+
+    # Only edited sets have values that pass; lasting ones matter for the exercises of edited sets alone.
+    rivals = sets.join(versions.select("athlete_id", "exercise_id"), ["athlete_id", "exercise_id"], "left_semi")
+    spans, _ = standing_spans(versions, counting(edited))
+    _, lasting = standing_spans(versions, counting(rivals))
     last = versions.filter("next_seq IS NULL")
-    return flag_records(last, *standing_spans(versions, counting)).select(
+    return flag_records(last, spans, lasting).select(
         "athlete_id", "set_id", "request_id", "weight_kg", "reps", "rir", "set_type", "estimated_1rm", "is_weight_pr", "is_e1rm_pr"
     )

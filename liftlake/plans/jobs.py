@@ -649,4 +649,4 @@ def stream_throttle_alarms(spark: SparkSession, root: str) -> DataFrame:
 def set_edit_rescore(spark: SparkSession, root: str) -> DataFrame:
     """Set edit requests applied to open sessions and rescored against stored history."""
     lake = Lake(spark, root)
-    return training.set_edit_rescore(lake.table("api_requests"), lake.sets_now, lake.sessions_now)
+    return training.set_edit_rescore(lake.table("api_requests"), lake.sets_now, lake.sessions_now, pin)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from liftlake.operators import training
+from liftlake.plans.workspace import pin
 from test_changes import _req
 from test_state_after_requests import SETS
 
@@ -53,3 +54,32 @@ def test_edits_add_up_and_see_each_other(spark):
     got = {r.set_id: (r.request_id, r.weight_kg, r.reps, r.rir, r.set_type, r.estimated_1rm, r.is_weight_pr, r.is_e1rm_pr) for r in found}
     assert got == expected and len(found) == len(expected)
     assert any(v[6] for v in expected.values()) and any(v[7] for v in expected.values())
+
+
+def test_stored_sets_are_worked_out_once(spark):
+    """Rows are the same with working copies, and sets and sessions are each evaluated a single time."""
+    stored = [(1, "s1", "a", "e1", 50.0), (1, "s2", "a", "e1", 60.0), (1, "s3", "a", None, 40.0), (1, "s4", "gone", "e1", 90.0), (2, "s1", "a", "e1", 70.0)]
+    rows = [(athlete, k, session, ex, None, "working", 1, w, 3, 1, False, False, e1rm(w, 3), "2026-06-01T10:00:00+00:00")
+            for athlete, k, session, ex, w in stored]
+    requests = [(i, 1, i, "PUT", "/api/sessions/{id}/sets/{sid}", "a", name, {"weight_kg": w})
+                for i, (name, w) in enumerate([("s1", 65.0), ("s3", 45.0), ("s2", 62.0), ("none", 80.0)])]
+    evaluated = {"sets": spark.sparkContext.accumulator(0), "sessions": spark.sparkContext.accumulator(0)}
+
+    def counted(name, df):
+        seen = evaluated[name]
+
+        def pass_on(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(pass_on, df.schema)
+
+    sets = spark.createDataFrame(rows, SETS)
+    sessions = spark.createDataFrame(
+        [(1, "a", "in_progress"), (1, "gone", "deleted"), (2, "a", "in_progress")], "athlete_id BIGINT, session_id STRING, status STRING"
+    )
+    found = training.set_edit_rescore(_req(spark, requests), counted("sets", sets), counted("sessions", sessions), pin).collect()
+    assert {name: seen.value for name, seen in evaluated.items()} == {"sets": 5, "sessions": 3}
+    assert {(r.set_id, r.weight_kg, r.is_weight_pr) for r in found} == {("s1", 65.0, True), ("s2", 62.0, False), ("s3", 45.0, True)}
+    assert sorted(found) == sorted(training.set_edit_rescore(_req(spark, requests), sets, sessions).collect())
